@@ -37,14 +37,16 @@ def trade_sides(trades: DataFrame) -> DataFrame:
 
 
 def weth_minute_prices(prices: DataFrame, chain: str = CHAIN) -> DataFrame:
-    """(minute, eth_usd_price) rows of the chain's WETH quotes, as stored.
+    """(price_minute, eth_usd_price, price_contract) rows of the chain's WETH
+    quotes, as stored.
 
     A minute quoted by several contracts under the symbol keeps every row;
     callers that join on the minute get one row per quote.
     """
     return (on_chain(prices, chain)
             .where(F.col("symbol") == ETH_PRICE_SYMBOL)
-            .select(F.col("minute").alias("price_minute"), F.col("price").alias("eth_usd_price")))
+            .select(F.col("minute").alias("price_minute"), F.col("price").alias("eth_usd_price"),
+                    F.col("contract_address").alias("price_contract")))
 
 
 def with_minute_price(trades: DataFrame, prices: DataFrame) -> DataFrame:

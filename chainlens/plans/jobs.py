@@ -332,3 +332,109 @@ def ambiguous_symbols_job(spark, tables_dir):
 
 def price_coverage_daily_job(spark, tables_dir):
     return quality.price_coverage_daily(_tables(spark, tables_dir).prices)
+
+
+# --- ingest ----------------------------------------------------------------
+
+def _ingest_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    from chainlens.sources.ingest import ingest, read_clean
+    from chainlens.sources.tables import table_path
+
+    configure(spark)
+    result = ingest(spark, table_path(tables_dir, name, spark), name,
+                    run_folder(spark, f"ingest/{name}"))
+    return read_clean(spark, result, name)
+
+
+def ingest_transactions_job(spark, tables_dir):
+    return _ingest_job(spark, tables_dir, "transactions")
+
+
+def ingest_traces_job(spark, tables_dir):
+    return _ingest_job(spark, tables_dir, "traces")
+
+
+def ingest_erc20_transfers_job(spark, tables_dir):
+    return _ingest_job(spark, tables_dir, "erc20_transfers")
+
+
+def ingest_erc721_transfers_job(spark, tables_dir):
+    return _ingest_job(spark, tables_dir, "erc721_transfers")
+
+
+def ingest_erc1155_single_job(spark, tables_dir):
+    return _ingest_job(spark, tables_dir, "erc1155_single")
+
+
+def ingest_erc1155_batch_job(spark, tables_dir):
+    return _ingest_job(spark, tables_dir, "erc1155_batch")
+
+
+def ingest_nft_trades_job(spark, tables_dir):
+    return _ingest_job(spark, tables_dir, "nft_trades")
+
+
+def ingest_prices_job(spark, tables_dir):
+    return _ingest_job(spark, tables_dir, "prices")
+
+
+def ingest_erc20_tokens_job(spark, tables_dir):
+    return _ingest_job(spark, tables_dir, "erc20_tokens")
+
+
+def ingest_nft_collections_job(spark, tables_dir):
+    return _ingest_job(spark, tables_dir, "nft_collections")
+
+
+# --- streams and merges ------------------------------------------------------
+
+def _stream_paths(spark, tables_dir, *names):
+    from chainlens.sources.tables import table_path
+    return [table_path(tables_dir, n, spark) for n in names]
+
+
+def stream_daily_gas_job(spark, tables_dir):
+    """Per-wallet daily gas kept current from the streamed transaction files."""
+    from chainlens.streaming.jobs import stream_daily_gas
+    configure(spark)
+    (path,) = _stream_paths(spark, tables_dir, "transactions")
+    return stream_daily_gas(spark, path, run_folder(spark, "streams/daily_gas"))
+
+
+def stream_nft_outflow_job(spark, tables_dir):
+    """Per-address daily outbound NFT transfers kept current from two streams."""
+    from chainlens.streaming.jobs import stream_nft_outflow
+    configure(spark)
+    a, b = _stream_paths(spark, tables_dir, "erc721_transfers", "erc1155_single")
+    return stream_nft_outflow(spark, a, b, run_folder(spark, "streams/nft_outflow"))
+
+
+def stream_activity_counts_job(spark, tables_dir):
+    """Per-address daily activity by kind kept current from six streams."""
+    from chainlens.streaming.jobs import ACTIVITY_STREAMS, stream_activity_counts
+    configure(spark)
+    names = [s[0] for s in ACTIVITY_STREAMS]
+    paths = dict(zip(names, _stream_paths(spark, tables_dir, *names)))
+    return stream_activity_counts(spark, paths, run_folder(spark, "streams/activity"))
+
+
+def stream_trade_valuation_job(spark, tables_dir):
+    """Base trades valued once each as they stream in."""
+    from chainlens.streaming.jobs import stream_trade_valuation
+    t = _tables(spark, tables_dir)
+    (path,) = _stream_paths(spark, tables_dir, "nft_trades")
+    return stream_trade_valuation(spark, path, t.prices, t.erc20_tokens,
+                                  run_folder(spark, "streams/trade_valuation"))
+
+
+def daily_gas_merge_job(spark, tables_dir):
+    """Merge the transaction files one batch (file) at a time into a stored
+    per-wallet daily gas table, and return the table after the last merge."""
+    from chainlens.streaming.jobs import merge_daily_gas
+    configure(spark)
+    (path,) = _stream_paths(spark, tables_dir, "transactions")
+    store = run_folder(spark, "merges/daily_gas")
+    out = None
+    for file in sorted(spark.read.parquet(path).inputFiles()):
+        out = merge_daily_gas(spark, [file], store)
+    return out
