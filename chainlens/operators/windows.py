@@ -27,8 +27,9 @@ def running_sums(df: DataFrame, keys: Sequence[str], time_col: str,
     range. Keys must not be NULL.
     """
     keys = list(keys)
-    base = df.withColumn(_DAY, F.to_date(time_col)).withColumn(
-        _T, F.unix_micros(F.col(time_col)))
+    base = (df.withColumn(_DAY, F.to_date(time_col))
+            .withColumn(_T, F.unix_micros(F.col(time_col)))
+            .repartition(*keys, _DAY))
     daily_aggs = []
     for out, value in values.items():
         daily_aggs += [F.sum(value).alias(f"__ds_{out}"), F.count(value).alias(f"__dn_{out}")]

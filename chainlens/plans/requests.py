@@ -37,13 +37,7 @@ VALIDATION_COLUMNS = ["request_id", "wallet", "valid", "as_of_used", "calendar_s
                       "fixed_start", "top_n_ok"]
 
 
-def request_validation(requests: DataFrame, today: dt.date | None = None) -> DataFrame:
-    """Parse every request; invalid ones stay visible with ``valid`` false.
-
-    The wallet text loses surrounding spaces and tabs and one leading
-    ``0x``/``0X``; the rest must be exactly 40 hex digits. ``as_of_used`` is
-    ``as_of`` or ``today``; both period starts follow from the label.
-    """
+def _parsed(requests: DataFrame, today: dt.date | None) -> DataFrame:
     today = today or today_utc()
     wallet = wallet_from_text(F.col("wallet_text"))
     as_of = F.coalesce(F.col("as_of"), F.lit(today))
@@ -52,13 +46,22 @@ def request_validation(requests: DataFrame, today: dt.date | None = None) -> Dat
         as_of.alias("as_of_used"),
         calendar_start_col(F.col("period"), as_of).alias("calendar_start"),
         fixed_start_col(F.col("period"), as_of).alias("fixed_start"),
-        (F.col("top_n").isNotNull() & (F.col("top_n") >= 0)).alias("top_n_ok"))
+        (F.col("top_n").isNotNull() & (F.col("top_n") >= 0)).alias("top_n_ok"), "top_n")
+
+
+def request_validation(requests: DataFrame, today: dt.date | None = None) -> DataFrame:
+    """Parse every request; invalid ones stay visible with ``valid`` false.
+
+    The wallet text loses surrounding spaces and tabs and one leading
+    ``0x``/``0X``; the rest must be exactly 40 hex digits. ``as_of_used`` is
+    ``as_of`` or ``today``; both period starts follow from the label.
+    """
+    return _parsed(requests, today).select(*VALIDATION_COLUMNS)
 
 
 def valid_requests(requests: DataFrame, today: dt.date | None = None) -> DataFrame:
     """Valid requests with their parsed wallet, starts and ``top_n``."""
-    parsed = request_validation(requests, today).where("valid")
-    return parsed.join(requests.select("request_id", "top_n"), "request_id")
+    return _parsed(requests, today).where("valid")
 
 
 def _wallet_set(scope: DataFrame) -> DataFrame:
