@@ -21,7 +21,7 @@ from chainlens.functions.addresses import address_text
 from chainlens.functions.periods import today_utc
 from chainlens.operators.activity import nft_transfer_events
 from chainlens.operators.scope import on_chain
-from chainlens.plans import network, quality, reports, requests, wallets
+from chainlens.plans import holdings, network, quality, reports, requests, wallets
 from chainlens.session import configure, shared_dir
 from chainlens.sources.tables import load_tables
 
@@ -192,6 +192,18 @@ def daily_activity_by_wallet_job(spark, tables_dir):
     return wallets.daily_activity_by_wallet(_tables(spark, tables_dir))
 
 
+def wallet_first_seen_job(spark, tables_dir):
+    return wallets.wallet_first_seen(_tables(spark, tables_dir))
+
+
+def token_flows_by_wallet_job(spark, tables_dir):
+    return holdings.token_flows_by_wallet(_tables(spark, tables_dir).erc20_transfers)
+
+
+def collection_holders_job(spark, tables_dir):
+    return holdings.collection_holders(_tables(spark, tables_dir))
+
+
 def wallet_activity_events_job(spark, tables_dir):
     return wallets.wallet_activity_events(_tables(spark, tables_dir))
 

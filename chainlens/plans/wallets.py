@@ -55,6 +55,26 @@ def daily_activity_by_wallet(tables) -> DataFrame:
     return out.withColumn("daily_total", sum(F.col(n) for n in names))
 
 
+def wallet_first_seen(tables) -> DataFrame:
+    """First and last activity of every address, and on how many UTC days it was active.
+
+    Activity is any row of the activity report's sources (transactions,
+    successful traces, ERC-20, ERC-721 and ERC-1155 transfers) naming the
+    address as sender or recipient; ``activity_rows`` counts such rows,
+    repeats included. Rows are first combined per address and day, so the
+    busiest address reaches the final shuffle as one row per day.
+    """
+    ev = activity_events(tables)
+    daily = ev.groupBy("wallet", "day").agg(
+        F.min("time").alias("__first"), F.max("time").alias("__last"),
+        F.count(F.lit(1)).alias("__rows"))
+    return daily.groupBy("wallet").agg(
+        F.min("__first").alias("first_time"), F.max("__last").alias("last_time"),
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.sum("__rows").cast("long").alias("activity_rows"))
+
+
 def wallet_activity_events(tables) -> DataFrame:
     """Every activity row of every wallet, tagged by kind and direction."""
     return activity_events(tables)
