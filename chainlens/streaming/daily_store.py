@@ -52,15 +52,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds at least one ``name=value`` partition folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    return any(st.isDirectory() and "=" in st.getPath().getName() for st in fs.listStatus(hpath))
+
+
 def apply_batch(batch: DataFrame, version: int, store: str, spec: DailySpec) -> None:
     """Fold one batch of raw rows into the store at ``store``.
 
-    The days a batch touches are collected to the driver to prune the stored
-    events by partition; a batch spans at most the chain's history in days.
+    The batch's events are computed once: later steps read back the files
+    just written rather than recomputing the batch. The days a batch touches
+    are collected to the driver to prune the stored events by partition; a
+    batch spans at most the chain's history in days.
     """
     spark = batch.sparkSession
-    events = spec.events(batch).dropDuplicates(list(spec.event_key))
-    events.write.mode("append").partitionBy("day").parquet(f"{store}/events/version={version}")
+    written = f"{store}/events/version={version}"
+    spec.events(batch).dropDuplicates(list(spec.event_key)).write.mode("append") \
+        .partitionBy("day").parquet(written)
+    if not has_partitions(spark, written):
+        return
+    events = spark.read.parquet(written)
     days = [r["day"] for r in events.select("day").distinct().collect()]
     if not days:
         return

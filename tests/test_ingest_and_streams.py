@@ -116,3 +116,12 @@ def test_stream_outflow_and_valuation(spark, data_dir, scratch_dir):
     distinct_trades = (t.nft_trades.where(F.col("blockchain") == "base")
                        .dropDuplicates(["blockchain", "tx_hash", "sub_tx_trade_id"]).count())
     assert valued.select("tx_hash", "sub_tx_trade_id").distinct().count() == distinct_trades
+
+
+def test_empty_batch_leaves_store_unchanged(spark, scratch_dir):
+    from chainlens.streaming.daily_store import apply_batch, current
+    from chainlens.streaming.jobs import gas_spec
+    store = os.path.join(scratch_dir, "store")
+    empty = spark.createDataFrame([], SCHEMAS["transactions"])
+    apply_batch(empty, 0, store, gas_spec())
+    assert current(spark, store, gas_spec()).count() == 0
