@@ -159,10 +159,14 @@ def period_gas_totals(tables, requests: DataFrame, today: dt.date | None = None)
 
 # --- trades ----------------------------------------------------------------
 
-def _request_sides(tables, scope: DataFrame, start_col: str) -> DataFrame:
-    """Side rows of base trades for every request, from its start on."""
+def _request_sides(tables, scope: DataFrame, start_col: str,
+                   wallets: DataFrame | None = None) -> DataFrame:
+    """Side rows of base trades for every request, from its start on.
+
+    ``wallets`` is the requested-wallet set when the caller already built it.
+    """
     sides = trade_sides(on_chain(tables.nft_trades))
-    sides = _requested(sides, "wallet", _wallet_set(scope))
+    sides = _requested(sides, "wallet", wallets if wallets is not None else _wallet_set(scope))
     joined = sides.join(scope, "wallet")
     start = F.to_timestamp(F.col(start_col))
     return joined.where(F.col("block_time") >= start).withColumn("__start", start)
@@ -176,8 +180,9 @@ def trade_ledger_by_request(tables, requests: DataFrame, today: dt.date | None =
     active wallet neither lands in one task nor touches other requests' rows.
     """
     scope = valid_requests(requests, today).select("request_id", "wallet", "calendar_start")
-    sides = _request_sides(tables, scope, "calendar_start")
-    txs = _requested(tables.transactions, "from", _wallet_set(scope))
+    wallets = _wallet_set(scope)
+    sides = _request_sides(tables, scope, "calendar_start", wallets)
+    txs = _requested(tables.transactions, "from", wallets)
     txs = txs.join(sides.select("tx_hash").distinct(), F.col("hash") == F.col("tx_hash"),
                    "left_semi")
     rows = ledger_rows(sides, tables.prices, tables.erc20_tokens, txs, ["request_id"],
