@@ -1,13 +1,13 @@
 """Holdings: where fungible tokens flow and who holds each NFT collection now.
 
-=====================  ======================================================
-token_flows_by_wallet  per wallet, token and UTC day: ERC-20 units received,
-                       sent and the net, with transfer counts
-collection_holders     per NFT collection: how many addresses hold at least
-                       one of its tokens after the last known transfer
-=====================  ======================================================
-
-Both count money and ownership, so a repeated event row (same transaction
+* ``token_flows_by_wallet``: per wallet, token and UTC day, the ERC-20 units
+  received, sent and the net, with transfer counts;
+* ``collection_holders``: per NFT collection, how many addresses hold at
+  least one of its tokens after the last known transfer;
+* ``collection_holder_concentration``: per NFT collection, the units held,
+  the largest holding, its share and the Herfindahl index of holdings.
+
+They count money and ownership, so a repeated event row (same transaction
 hash and log index) counts once: repeats are dropped before anything is
 summed. Every aggregate is grouped on a high-cardinality key and combined
 map-side before its shuffle, so a hot wallet, token or collection shrinks to
@@ -31,6 +31,8 @@ DEAD_ADDRESS = bytes.fromhex("000000000000000000000000000000000000dead")
 FLOW_COLUMNS = ["wallet", "contract_address", "day", "transfers_in", "transfers_out",
                 "amount_in", "amount_out", "net_amount"]
 HOLDER_COLUMNS = ["nft_contract_address", "collection_name", "holders"]
+CONCENTRATION_COLUMNS = ["nft_contract_address", "collection_name", "holders", "units_held",
+                         "largest_holding", "largest_share", "hhi"]
 
 _UNITS = "decimal(38,0)"
 
@@ -118,20 +120,29 @@ def erc1155_balances(single: DataFrame, batch: DataFrame) -> DataFrame:
             .agg(F.sum("delta").alias("balance")))
 
 
-def current_holdings(erc721: DataFrame, single: DataFrame, batch: DataFrame) -> DataFrame:
-    """(contract_address, holder) rows, one per token (or token id) held.
+def held_units(erc721: DataFrame, single: DataFrame, batch: DataFrame) -> DataFrame:
+    """(contract_address, holder, units) rows, one per token (or token id) held.
 
-    A holder is the owner of an ERC-721 token, or an address whose ERC-1155
-    balance of an id is above zero. Burn addresses hold nothing; ``holder``
-    is NULL where a token is burnt, so its collection still shows.
+    A holder is the owner of an ERC-721 token (1 unit), or an address whose
+    ERC-1155 balance of an id is above zero (that many units). Burn addresses
+    hold nothing; ``holder`` is NULL and ``units`` 0 where a token is burnt or
+    a balance is spent, so its collection still shows.
     """
-    owners = erc721_owners(erc721).select("contract_address", "holder")
-    held = (erc1155_balances(single, batch)
-            .select("contract_address", F.when(F.col("balance") > 0, F.col("holder"))
-                    .alias("holder")))
-    burn = F.col("holder").isin(F.lit(ZERO_ADDRESS), F.lit(DEAD_ADDRESS))
+    owners = erc721_owners(erc721).select("contract_address", "holder",
+                                          F.lit(1).cast("long").alias("units"))
+    balances = erc1155_balances(single, batch)
+    positive = F.col("balance") > 0
+    held = balances.select("contract_address", F.when(positive, F.col("holder")).alias("holder"),
+                           F.when(positive, F.col("balance")).otherwise(0).alias("units"))
+    live = ~F.col("holder").isin(F.lit(ZERO_ADDRESS), F.lit(DEAD_ADDRESS))
     return owners.unionByName(held).select(
-        "contract_address", F.when(~burn, F.col("holder")).alias("holder"))
+        "contract_address", F.when(live, F.col("holder")).alias("holder"),
+        F.when(live, F.col("units")).otherwise(0).cast("long").alias("units"))
+
+
+def current_holdings(erc721: DataFrame, single: DataFrame, batch: DataFrame) -> DataFrame:
+    """(contract_address, holder) rows of :func:`held_units`."""
+    return held_units(erc721, single, batch).select("contract_address", "holder")
 
 
 def collection_holders(tables) -> DataFrame:
@@ -147,3 +158,31 @@ def collection_holders(tables) -> DataFrame:
     counts = pairs.groupBy(F.col("contract_address").alias("nft_contract_address")).agg(
         F.count("holder").alias("holders"))
     return named(counts, tables.nft_collections).select(*HOLDER_COLUMNS)
+
+
+def collection_holder_concentration(tables) -> DataFrame:
+    """How concentrated the current holdings of every collection are.
+
+    Per collection: ``holders``, ``units_held`` (ERC-721 tokens plus ERC-1155
+    units), ``largest_holding`` (units of the biggest holder),
+    ``largest_share`` (that over ``units_held``) and ``hhi``, the sum of the
+    squared shares of all holders (1.0 when one address holds everything,
+    near 0 when holdings are spread). All are plain aggregates, so a
+    collection with millions of holders is never ranked inside one task.
+    Collections with nothing held show 0 holders and NULL shares.
+    """
+    units = held_units(tables.erc721_transfers, tables.erc1155_single, tables.erc1155_batch)
+    per = units.groupBy("contract_address", "holder").agg(F.sum("units").alias("units"))
+    held = F.col("holder").isNotNull()
+    u = F.when(held, F.col("units"))
+    agg = per.groupBy(F.col("contract_address").alias("nft_contract_address")).agg(
+        F.count("holder").alias("holders"),
+        F.coalesce(F.sum(u), F.lit(0)).cast("long").alias("units_held"),
+        F.max(u).alias("largest_holding"),
+        F.sum(u.cast("double") * u.cast("double")).alias("__sq"))
+    total = F.nullif(F.col("units_held"), F.lit(0)).cast("double")
+    out = agg.select(
+        "nft_contract_address", "holders", "units_held", "largest_holding",
+        (F.col("largest_holding") / total).alias("largest_share"),
+        (F.col("__sq") / (total * total)).alias("hhi"))
+    return named(out, tables.nft_collections).select(*CONCENTRATION_COLUMNS)

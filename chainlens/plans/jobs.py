@@ -204,6 +204,18 @@ def collection_holders_job(spark, tables_dir):
     return holdings.collection_holders(_tables(spark, tables_dir))
 
 
+def collection_holder_concentration_job(spark, tables_dir):
+    return holdings.collection_holder_concentration(_tables(spark, tables_dir))
+
+
+def nft_holding_periods_job(spark, tables_dir):
+    return wallets.nft_holding_periods(_tables(spark, tables_dir).nft_trades)
+
+
+def failed_gas_by_wallet_job(spark, tables_dir):
+    return wallets.failed_gas_by_wallet(_tables(spark, tables_dir).transactions)
+
+
 def wallet_activity_events_job(spark, tables_dir):
     return wallets.wallet_activity_events(_tables(spark, tables_dir))
 

@@ -166,6 +166,57 @@ def fifo_realized_pnl(trades: DataFrame) -> DataFrame:
     return fifo_matches(trade_sides(on_chain(trades).distinct()))
 
 
+def nft_holding_periods(trades: DataFrame, quick_flip_hours: float = 24.0) -> DataFrame:
+    """How long each wallet held the NFTs it sold, from FIFO-matched sales.
+
+    Every sale of :func:`fifo_realized_pnl` that found an earlier purchase
+    is one holding, from that purchase to the sale. Per wallet:
+    ``matched_sales`` and ``unmatched_sales`` (sales with nothing bought
+    before, such as mints or transfers in), the mean, shortest and longest
+    holding in hours, ``quick_flips`` (holdings shorter than
+    ``quick_flip_hours``) and ``realized_profit``, the sum of sell minus buy
+    amounts over matched sales with both amounts (unconverted, NULL if none).
+    """
+    m = fifo_realized_pnl(trades)
+    matched = F.col("buy_time").isNotNull()
+    hours = F.when(matched, (F.unix_micros("sell_time") - F.unix_micros("buy_time"))
+                   / F.lit(3_600_000_000.0))
+    return m.groupBy("wallet").agg(
+        F.count(hours).alias("matched_sales"),
+        F.sum(F.when(matched, 0).otherwise(1)).cast("long").alias("unmatched_sales"),
+        F.avg(hours).alias("avg_hold_hours"),
+        F.min(hours).alias("min_hold_hours"),
+        F.max(hours).alias("max_hold_hours"),
+        F.sum(F.when(hours < F.lit(quick_flip_hours), 1).otherwise(0)).cast("long")
+        .alias("quick_flips"),
+        F.sum("profit").alias("realized_profit"))
+
+
+def failed_gas_by_wallet(transactions: DataFrame) -> DataFrame:
+    """Gas fees every sender paid for transactions that failed.
+
+    Failed transactions still pay their fee. Per sender: distinct
+    transactions and failed ones, the exact fee sums in wei for both, the
+    failed fee rounded to six ETH decimals and the failed share of all fees
+    (NULL when the sender paid nothing). A repeated transaction row counts
+    once; only ``success = false`` counts as failed.
+    """
+    tx = transactions.select("hash", "from", "gas_used", "gas_price", "success").distinct()
+    fee = fee_wei(F.col("gas_used"), F.col("gas_price"))
+    failed = F.col("success") == F.lit(False)
+    per = tx.groupBy(F.col("from").alias("wallet")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum(F.when(failed, 1).otherwise(0)).cast("long").alias("failed_transactions"),
+        F.sum(fee).alias("fee_wei"),
+        F.coalesce(F.sum(F.when(failed, fee)), F.lit(0).cast("decimal(38,0)"))
+        .alias("failed_fee_wei"))
+    share = F.col("failed_fee_wei").cast("double") / F.nullif(
+        F.col("fee_wei").cast("double"), F.lit(0.0))
+    return per.select("wallet", "transactions", "failed_transactions", "fee_wei",
+                      "failed_fee_wei", wei_to_eth_6dp(F.col("failed_fee_wei"))
+                      .alias("failed_gas_eth"), share.alias("failed_fee_share"))
+
+
 def wallet_pnl_summary(tables) -> DataFrame:
     """Lifetime ('All Time') NFT cash flow of every trading wallet, as the
     trade ledger totals it."""

@@ -1,4 +1,5 @@
-"""Token flows, collection holders and first-seen days on small invented rows.
+"""Token flows, holders, holder concentration, failed gas and first-seen days
+on small invented rows.
 
 All rows here are made up for the tests. Each case carries the awkward rows
 the jobs must handle: repeated events, self-transfers, rows arriving out of
@@ -94,6 +95,48 @@ def test_collection_holders_follow_chain_order_burns_and_balances(spark):
                    g.C3: ("Unknown Collection", 2)}
 
 
+def test_concentration_weighs_units_and_skips_burnt_holdings(spark):
+    W, X, Y = g.W, g.X, g.Y
+    erc721 = [transfer(1, g.C1, ZERO, W, "2024-03-01 10:00:00", 1, token_id="1"),
+              transfer(2, g.C1, ZERO, W, "2024-03-01 10:00:00", 1, token_id="2"),
+              transfer(3, g.C1, ZERO, X, "2024-03-01 10:00:00", 1, token_id="3"),
+              transfer(4, g.C2, ZERO, W, "2024-03-01 10:00:00", 1, token_id="1"),
+              transfer(5, g.C2, W, DEAD, "2024-03-02 10:00:00", 2, token_id="1")]
+    single = [transfer(6, g.C3, ZERO, Y, "2024-03-01 10:00:00", 1, operator=Y, id="1", value=9),
+              transfer(7, g.C3, ZERO, X, "2024-03-01 10:00:00", 1, operator=X, id="2", value=1)]
+    t = bundle(spark, erc721_transfers=erc721, erc1155_single=single)
+    got = {r["nft_contract_address"]: (r["holders"], r["units_held"], r["largest_holding"],
+                                       r["largest_share"], r["hhi"])
+           for r in holdings.collection_holder_concentration(t).collect()}
+    assert got[g.C1][:3] == (2, 3, 2)
+    assert got[g.C1][3] == pytest.approx(2 / 3) and got[g.C1][4] == pytest.approx(5 / 9)
+    assert got[g.C2] == (0, 0, None, None, None)
+    assert got[g.C3][:3] == (2, 10, 9)
+    assert got[g.C3][4] == pytest.approx(0.82)
+
+
+def test_failed_gas_counts_each_transaction_once(spark):
+    W, X = g.W, g.X
+
+    def tx(i, sender, success, gas_price):
+        t = g.ts("2024-03-01 10:00:00")
+        return dict(hash=g.H(i), block_number=i, block_time=t, block_date=t.date(), nonce=i,
+                    **{"from": sender, "to": X}, value=Decimal(0), gas_limit=50000,
+                    gas_used=40000, gas_price=gas_price, success=success, type="legacy")
+
+    rows = [tx(1, W, True, 10 ** 9), tx(2, W, False, 3 * 10 ** 9), tx(2, W, False, 3 * 10 ** 9),
+            tx(3, X, True, 0), tx(4, X, None, 5)]
+    t = bundle(spark, transactions=rows)
+    got = {r["wallet"]: r.asDict() for r in wallets.failed_gas_by_wallet(t.transactions).collect()}
+    w = got[W]
+    assert (w["transactions"], w["failed_transactions"]) == (2, 1)
+    assert (w["fee_wei"], w["failed_fee_wei"]) == (160_000 * 10 ** 9, 120_000 * 10 ** 9)
+    assert w["failed_gas_eth"] == Decimal("0.000120") and w["failed_fee_share"] == 0.75
+    x = got[X]
+    assert (x["transactions"], x["failed_transactions"], x["failed_fee_wei"]) == (2, 0, 0)
+    assert x["failed_fee_share"] == 0.0
+
+
 def test_first_seen_skips_failed_traces_and_counts_self_sends_once(spark):
     W, X = g.W, g.X
     txs = [dict(hash=g.H(1), block_number=1, block_time=g.ts("2024-03-01 10:00:00"),

@@ -75,3 +75,41 @@ def test_pair_totals_match_explicit_pairs(spark, data_dir):
         pb, nb, mb = b[k]
         assert (na, ma) == (nb, mb)
         assert (pa is None and pb is None) or abs(pa - pb) <= 1e-9 * max(1.0, abs(pb))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_holding_periods_match_python_queue(spark, data_dir, folder):
+    t = load_tables(spark, os.path.join(data_dir, folder))
+    sides = trade_sides(t.nft_trades.where(F.col("blockchain") == "base").distinct()).collect()
+    rows = [r.asDict() for r in sides]
+    matched = fifo_by_hand(rows)
+    sells = {(r["wallet"], r["tx_hash"], r["sub_tx_trade_id"]): r for r in rows
+             if r["direction"] == "SELL"}
+    want = defaultdict(lambda: {"hours": [], "unmatched": 0, "profit": None})
+    for key, (buy_time, buy_amount) in matched.items():
+        sell = sells[key]
+        acc = want[key[0]]
+        if buy_time is None:
+            acc["unmatched"] += 1
+            continue
+        acc["hours"].append((sell["block_time"] - buy_time).total_seconds() / 3600)
+        if buy_amount is not None and sell["amount_original"] is not None:
+            acc["profit"] = (acc["profit"] or 0.0) + sell["amount_original"] - buy_amount
+    got = wallets.nft_holding_periods(t.nft_trades).collect()
+    assert len(got) == len(want)
+    for r in got:
+        w = want[r["wallet"]]
+        hours = w["hours"]
+        assert r["matched_sales"] == len(hours)
+        assert r["unmatched_sales"] == w["unmatched"]
+        assert r["quick_flips"] == sum(h < 24 for h in hours)
+        if hours:
+            assert r["min_hold_hours"] == pytest.approx(min(hours))
+            assert r["max_hold_hours"] == pytest.approx(max(hours))
+            assert r["avg_hold_hours"] == pytest.approx(sum(hours) / len(hours))
+        else:
+            assert r["avg_hold_hours"] is None
+        if w["profit"] is None:
+            assert r["realized_profit"] is None
+        else:
+            assert r["realized_profit"] == pytest.approx(w["profit"])
