@@ -433,6 +433,14 @@ def stream_nft_outflow_job(spark, tables_dir):
     return stream_nft_outflow(spark, a, b, run_folder(spark, "streams/nft_outflow"))
 
 
+def stream_token_flows_job(spark, tables_dir):
+    """Per-wallet daily ERC-20 flows kept current from the streamed transfer files."""
+    from chainlens.streaming.jobs import stream_token_flows
+    configure(spark)
+    (path,) = _stream_paths(spark, tables_dir, "erc20_transfers")
+    return stream_token_flows(spark, path, run_folder(spark, "streams/token_flows"))
+
+
 def stream_activity_counts_job(spark, tables_dir):
     """Per-address daily activity by kind kept current from six streams."""
     from chainlens.streaming.jobs import ACTIVITY_STREAMS, stream_activity_counts

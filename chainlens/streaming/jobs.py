@@ -65,6 +65,44 @@ def activity_spec() -> DailySpec:
                                     T.StructField("events", T.LongType())]))
 
 
+def token_flow_spec() -> DailySpec:
+    """Per wallet, token and day: distinct ERC-20 transfer legs in and out.
+
+    Each transfer is two legs, ``in`` for the recipient and ``out`` for the
+    sender, so a self-transfer keeps both and nets to zero.
+    """
+    units = T.DecimalType(38, 0)
+
+    def events(batch: DataFrame) -> DataFrame:
+        value = F.col("value").cast(units)
+        legs = F.array(F.struct(F.lit("in").alias("leg"), F.col("to").alias("wallet")),
+                       F.struct(F.lit("out").alias("leg"), F.col("from").alias("wallet")))
+        return (batch.select("evt_tx_hash", "evt_index", "contract_address",
+                             F.to_date("evt_block_time").alias("day"), value.alias("value"),
+                             F.inline(legs))
+                .where(F.col("wallet").isNotNull()))
+
+    def aggregates() -> list:
+        is_in = F.col("leg") == "in"
+        amount_in = F.try_sum(F.when(is_in, F.col("value")).otherwise(F.lit(0).cast(units)))
+        amount_out = F.try_sum(F.when(~is_in, F.col("value")).otherwise(F.lit(0).cast(units)))
+        return [F.sum(F.when(is_in, 1).otherwise(0)).cast("long").alias("transfers_in"),
+                F.sum(F.when(is_in, 0).otherwise(1)).cast("long").alias("transfers_out"),
+                amount_in.alias("amount_in"), amount_out.alias("amount_out"),
+                F.try_subtract(amount_in, amount_out).cast(units).alias("net_amount")]
+
+    return DailySpec(
+        events, ["evt_tx_hash", "evt_index", "leg"], ["wallet", "contract_address", "day"],
+        aggregates,
+        T.StructType([T.StructField("wallet", T.BinaryType()),
+                      T.StructField("contract_address", T.BinaryType()),
+                      T.StructField("day", T.DateType()),
+                      T.StructField("transfers_in", T.LongType()),
+                      T.StructField("transfers_out", T.LongType()),
+                      T.StructField("amount_in", units), T.StructField("amount_out", units),
+                      T.StructField("net_amount", units)]))
+
+
 def read_stream(spark: SparkSession, path: str, name: str,
                 files_per_batch: int = 1) -> DataFrame:
     """Stream the raw files of table ``name`` at ``path`` in file order.
@@ -114,6 +152,19 @@ def stream_nft_outflow(spark: SparkSession, erc721_path: str, erc1155_single_pat
     return run_daily_stream(a.unionByName(b), store, outflow_spec())
 
 
+def stream_token_flows(spark: SparkSession, erc20_path: str, store: str,
+                       files_per_batch: int = 1) -> DataFrame:
+    """Per-wallet daily ERC-20 flows kept current from streamed transfer files.
+
+    The result equals the batch table of
+    :func:`chainlens.plans.holdings.token_flows_by_wallet` over every file
+    seen so far, whatever order the files came in and however often a row
+    was delivered.
+    """
+    return run_daily_stream(read_stream(spark, erc20_path, "erc20_transfers", files_per_batch),
+                            store, token_flow_spec())
+
+
 # Streamed activity sources: table, kind, time column and event key columns.
 ACTIVITY_STREAMS = (
     ("transactions", "tx", "block_time", ("hash", None)),

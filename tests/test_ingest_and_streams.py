@@ -125,3 +125,25 @@ def test_empty_batch_leaves_store_unchanged(spark, scratch_dir):
     empty = spark.createDataFrame([], SCHEMAS["transactions"])
     apply_batch(empty, 0, store, gas_spec())
     assert current(spark, store, gas_spec()).count() == 0
+
+
+def test_stream_token_flows_equal_batch_flows_despite_redelivery(spark, data_dir, scratch_dir):
+    from chainlens.plans.holdings import token_flows_by_wallet
+    from chainlens.streaming.jobs import stream_token_flows
+    src = os.path.join(data_dir, "odd", "erc20_transfers.parquet")
+    folders = _split_files(spark, src, os.path.join(scratch_dir, "split"), 3)
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    store = os.path.join(scratch_dir, "store")
+    # The last pass delivers the first file a second time under a new name.
+    for i, folder in enumerate(folders[::-1] + folders[2:]):
+        for f in os.listdir(folder):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(folder, f), os.path.join(inbox, f"{i}-{f}"))
+        out = stream_token_flows(spark, inbox, store)
+    key = ["wallet", "contract_address", "day"]
+    got = {tuple(r[k] for k in key): tuple(r) for r in out.collect()}
+    want = {tuple(r[k] for k in key): tuple(r)
+            for r in token_flows_by_wallet(load_tables(spark, os.path.join(data_dir, "odd"))
+                                           .erc20_transfers).collect()}
+    assert got == want
