@@ -4,6 +4,8 @@
   received, sent and the net, with transfer counts;
 * ``collection_holders``: per NFT collection, how many addresses hold at
   least one of its tokens after the last known transfer;
+* ``daily_collection_holders``: per NFT collection and UTC day, how many
+  addresses hold at least one of its tokens at the end of that day;
 * ``collection_holder_concentration``: per NFT collection, the units held,
   the largest holding, its share and the Herfindahl index of holdings.
 
@@ -16,7 +18,7 @@ a few partial rows per task instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.plans.reports import named
@@ -31,6 +33,8 @@ DEAD_ADDRESS = bytes.fromhex("000000000000000000000000000000000000dead")
 FLOW_COLUMNS = ["wallet", "contract_address", "day", "transfers_in", "transfers_out",
                 "amount_in", "amount_out", "net_amount"]
 HOLDER_COLUMNS = ["nft_contract_address", "collection_name", "holders"]
+DAILY_HOLDER_COLUMNS = ["nft_contract_address", "collection_name", "day", "holders",
+                        "holder_change"]
 CONCENTRATION_COLUMNS = ["nft_contract_address", "collection_name", "holders", "units_held",
                          "largest_holding", "largest_share", "hhi"]
 
@@ -91,21 +95,23 @@ def erc721_owners(erc721: DataFrame) -> DataFrame:
     return last.select("contract_address", "token_id", F.col("__last.to").alias("holder"))
 
 
-def erc1155_movements(single: DataFrame, batch: DataFrame) -> DataFrame:
-    """(contract_address, id, from, to, value): one row per token id moved.
+def erc1155_movements(single: DataFrame, batch: DataFrame, *extra: str) -> DataFrame:
+    """(contract_address, id, from, to, value, *extra): one row per token id moved.
 
     Batch rows carry parallel comma-separated ``ids`` and ``values``; they are
     zipped and exploded in the JVM. A value that is not a whole number, or an
-    id without a value, moves nothing.
+    id without a value, moves nothing. ``extra`` names event columns carried
+    along unchanged (such as ``evt_block_time``).
     """
-    s = distinct_events(single, "contract_address", "id", "from", "to", "value").select(
-        "contract_address", "id", "from", "to", F.col("value").cast("long").alias("value"))
+    s = distinct_events(single, "contract_address", "id", "from", "to", "value", *extra).select(
+        "contract_address", "id", "from", "to", F.col("value").cast("long").alias("value"),
+        *extra)
     pairs = F.arrays_zip(F.split(F.col("ids"), ",").alias("id"),
                          F.split(F.col("values"), ",").alias("value"))
-    b = (distinct_events(batch, "contract_address", "from", "to", "ids", "values")
-         .select("contract_address", "from", "to", F.explode(pairs).alias("__p"))
+    b = (distinct_events(batch, "contract_address", "from", "to", "ids", "values", *extra)
+         .select("contract_address", "from", "to", *extra, F.explode(pairs).alias("__p"))
          .select("contract_address", F.trim(F.col("__p.id")).alias("id"), "from", "to",
-                 F.trim(F.col("__p.value")).try_cast("long").alias("value")))
+                 F.trim(F.col("__p.value")).try_cast("long").alias("value"), *extra))
     return s.unionByName(b).where(F.col("id").isNotNull())
 
 
@@ -186,3 +192,99 @@ def collection_holder_concentration(tables) -> DataFrame:
         (F.col("largest_holding") / total).alias("largest_share"),
         (F.col("__sq") / (total * total)).alias("hhi"))
     return named(out, tables.nft_collections).select(*CONCENTRATION_COLUMNS)
+
+
+def _turns(before: Column, after: Column) -> Column:
+    """+1 where a count turns positive, -1 where it stops being positive, else 0."""
+    return (F.when((before <= 0) & (after > 0), 1)
+            .when((before > 0) & (after <= 0), -1)
+            .otherwise(0))
+
+
+def daily_collection_holders(tables) -> DataFrame:
+    """Holders of every NFT collection at the end of each UTC day.
+
+    The count on day D is what ``collection_holders`` returns over the
+    transfers of days up to D: an ERC-721 token belongs to the recipient of
+    its latest transfer so far in chain order, an ERC-1155 id to every
+    address whose balance so far is above zero, burn addresses hold nothing.
+    Each collection has one row per day from its first transfer to the last
+    transfer day of the tables, with ``holder_change`` the net change that
+    day.
+
+    Every table is first reduced to one row per key and day (token, id and
+    holder, holder, collection), combined map-side, and the running windows
+    then see at most one row per day of their key, so a hot collection or
+    token never lands whole in one task. Only the final daily series is
+    expanded, after names are joined to the far smaller change rows.
+    """
+    day = F.to_date("evt_block_time").alias("day")
+    tip = F.struct("evt_block_number", "evt_index", "evt_tx_hash", "to")
+    last_of_day = (tables.erc721_transfers
+                   .groupBy("contract_address", "token_id", day)
+                   .agg(F.max(tip).alias("__last")))
+    token = Window.partitionBy("contract_address", "token_id").orderBy("day")
+    owners = last_of_day.select(
+        "contract_address", "token_id", "day",
+        F.max("__last").over(token.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .getField("to").alias("owner"))
+    handovers = (owners.select("contract_address", "day", "owner",
+                               F.lag("owner").over(token).alias("before"))
+                 .where(~F.col("owner").eqNullSafe(F.col("before")))
+                 .select("contract_address", "day", F.inline(F.array(
+                     F.struct(F.col("owner").alias("holder"), F.lit(1).alias("delta")),
+                     F.struct(F.col("before").alias("holder"), F.lit(-1).alias("delta"))))))
+
+    legs = F.array(
+        F.struct(F.col("to").alias("holder"), F.col("value").alias("delta")),
+        F.struct(F.col("from").alias("holder"), (-F.col("value")).alias("delta")))
+    moved = (erc1155_movements(tables.erc1155_single, tables.erc1155_batch, "evt_block_time")
+             .select("contract_address", "id", day, F.inline(legs))
+             .where(F.col("holder").isNotNull())
+             .groupBy("contract_address", "id", "holder", "day")
+             .agg(F.sum("delta").alias("delta")))
+    balance_window = (Window.partitionBy("contract_address", "id", "holder").orderBy("day")
+                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    balance = F.coalesce(F.sum("delta").over(balance_window), F.lit(0))
+    balances = moved.select("contract_address", "holder", "day", F.col("delta"),
+                            balance.alias("__after"))
+    spent_or_filled = balances.select(
+        "contract_address", "holder", "day",
+        _turns(F.col("__after") - F.coalesce(F.col("delta"), F.lit(0)), F.col("__after"))
+        .alias("delta")).where(F.col("delta") != 0)
+
+    live = F.col("holder").isNotNull() & ~F.col("holder").isin(F.lit(ZERO_ADDRESS),
+                                                               F.lit(DEAD_ADDRESS))
+    positions = (handovers.unionByName(spent_or_filled).where(live)
+                 .groupBy("contract_address", "holder", "day")
+                 .agg(F.sum("delta").alias("delta")))
+    holder_window = (Window.partitionBy("contract_address", "holder").orderBy("day")
+                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    held = F.sum("delta").over(holder_window)
+    holder_turns = (positions.select("contract_address", "day", held.alias("__after"), "delta")
+                    .select("contract_address", "day",
+                            _turns(F.col("__after") - F.col("delta"), F.col("__after"))
+                            .alias("change"))
+                    .where(F.col("change") != 0))
+
+    seen = (last_of_day.select("contract_address", "day")
+            .unionByName(moved.select("contract_address", "day")))
+    first_days = seen.groupBy("contract_address").agg(F.min("day").alias("day"))
+    last_day = seen.agg(F.max("day")).scalar()
+    changes = (holder_turns
+               .unionByName(first_days.select("contract_address", "day", F.lit(0).alias("change")))
+               .groupBy(F.col("contract_address").alias("nft_contract_address"), "day")
+               .agg(F.sum("change").cast("long").alias("holder_change")))
+    series = Window.partitionBy("nft_contract_address").orderBy("day")
+    spans = changes.select(
+        "nft_contract_address", F.col("day").alias("__from"), "holder_change",
+        F.sum("holder_change").over(series.rowsBetween(Window.unboundedPreceding,
+                                                       Window.currentRow)).alias("holders"),
+        F.coalesce(F.date_sub(F.lead("day").over(series), 1), last_day).alias("__to"))
+    out = named(spans, tables.nft_collections).select(
+        "nft_contract_address", "collection_name", "holders", "holder_change", "__from",
+        F.explode(F.sequence("__from", "__to")).alias("day"))
+    return out.select(
+        "nft_contract_address", "collection_name", "day", "holders",
+        F.when(F.col("day") == F.col("__from"), F.col("holder_change"))
+        .otherwise(F.lit(0).cast("long")).alias("holder_change"))

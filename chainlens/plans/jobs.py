@@ -204,6 +204,10 @@ def collection_holders_job(spark, tables_dir):
     return holdings.collection_holders(_tables(spark, tables_dir))
 
 
+def daily_collection_holders_job(spark, tables_dir):
+    return holdings.daily_collection_holders(_tables(spark, tables_dir))
+
+
 def collection_holder_concentration_job(spark, tables_dir):
     return holdings.collection_holder_concentration(_tables(spark, tables_dir))
 

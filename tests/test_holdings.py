@@ -178,3 +178,124 @@ def test_token_flows_match_python_ledger(spark, data_dir, folder):
         assert r["net_amount"] == a_in - a_out
     total = holdings.token_flows_by_wallet(t.erc20_transfers).agg(F.sum("net_amount")).first()[0]
     assert total == 0
+
+
+def test_daily_holders_follow_chain_order_and_fill_every_day(spark):
+    W, X, Y = g.W, g.X, g.Y
+    erc721 = [
+        # Token 1 of C1 goes W -> X -> Y, rows out of order.
+        transfer(12, g.C1, X, Y, "2024-03-03 10:00:00", 30, token_id="1"),
+        transfer(10, g.C1, ZERO, W, "2024-03-01 10:00:00", 10, token_id="1"),
+        transfer(11, g.C1, W, X, "2024-03-02 10:00:00", 20, token_id="1"),
+        # Token 2 of C1 is minted to Y (repeated). A row with an earlier block but a
+        # later day must not take it from Y; on the last day Y passes it to X.
+        transfer(13, g.C1, ZERO, Y, "2024-03-01 11:00:00", 11, token_id="2"),
+        transfer(13, g.C1, ZERO, Y, "2024-03-01 11:00:00", 11, token_id="2"),
+        transfer(16, g.C1, ZERO, W, "2024-03-03 09:00:00", 5, token_id="2"),
+        transfer(17, g.C1, Y, X, "2024-03-04 08:00:00", 41, token_id="2"),
+        # The only token of C2 is burnt on the last day.
+        transfer(14, g.C2, ZERO, W, "2024-03-01 12:00:00", 12, token_id="9"),
+        transfer(15, g.C2, W, DEAD, "2024-03-04 12:00:00", 40, token_id="9"),
+    ]
+    single = [
+        transfer(20, g.C3, ZERO, W, "2024-03-01 10:00:00", 10, operator=W, id="5", value=3),
+        transfer(20, g.C3, ZERO, W, "2024-03-01 10:00:00", 10, operator=W, id="5", value=3),
+        transfer(21, g.C3, W, X, "2024-03-02 10:00:00", 20, operator=W, id="5", value=3),
+    ]
+    batch = [
+        transfer(30, g.C3, ZERO, Y, "2024-03-01 10:00:00", 10, operator=Y,
+                 ids="6, 7,8", values="1,2,x"),
+        transfer(31, g.C3, Y, X, "2024-03-02 10:00:00", 20, operator=Y, ids="6", values="1"),
+    ]
+    collections = [dict(blockchain="base", contract_address=g.C1, name="Alpha", standard="erc721")]
+    t = bundle(spark, erc721_transfers=erc721, erc1155_single=single, erc1155_batch=batch,
+               nft_collections=collections)
+    got = {(r["nft_contract_address"], r["day"].day): (r["collection_name"], r["holders"],
+                                                      r["holder_change"])
+           for r in holdings.daily_collection_holders(t).collect()}
+    alpha, unknown = "Alpha", "Unknown Collection"
+    assert got == {
+        # C1: {W, Y}, {X, Y}, {Y}, {X, Y}.
+        (g.C1, 1): (alpha, 2, 2), (g.C1, 2): (alpha, 2, 0),
+        (g.C1, 3): (alpha, 1, -1), (g.C1, 4): (alpha, 2, 1),
+        (g.C2, 1): (unknown, 1, 1), (g.C2, 2): (unknown, 1, 0),
+        (g.C2, 3): (unknown, 1, 0), (g.C2, 4): (unknown, 0, -1),
+        # C3: W (id 5) and Y (ids 6, 7); then X (ids 5, 6) and Y (id 7).
+        (g.C3, 1): (unknown, 2, 2), (g.C3, 2): (unknown, 2, 0),
+        (g.C3, 3): (unknown, 2, 0), (g.C3, 4): (unknown, 2, 0),
+    }
+
+
+def _utc_day(ts):
+    return ts.astimezone(dt.timezone.utc).date() if ts.tzinfo else ts.date()
+
+
+def _holders_by_day(t):
+    """Holders of every collection at the end of every day, recomputed from scratch per day."""
+    e721 = {(r["evt_tx_hash"], r["evt_index"]): r for r in t.erc721_transfers.collect()}
+    moves = []
+    for r in {(r["evt_tx_hash"], r["evt_index"]): r for r in t.erc1155_single.collect()}.values():
+        if r["id"] is not None:
+            moves.append((r["contract_address"], r["id"], r["from"], r["to"], r["value"],
+                          _utc_day(r["evt_block_time"])))
+    for r in {(r["evt_tx_hash"], r["evt_index"]): r for r in t.erc1155_batch.collect()}.values():
+        if r["ids"] is None:
+            continue
+        values = (r["values"] or "").split(",") if r["values"] is not None else []
+        for k, token in enumerate(r["ids"].split(",")):
+            v = values[k].strip() if k < len(values) else None
+            moves.append((r["contract_address"], token.strip(), r["from"], r["to"],
+                          int(v) if v is not None and v.lstrip("-").isdigit() else None,
+                          _utc_day(r["evt_block_time"])))
+    days = sorted({_utc_day(r["evt_block_time"]) for r in e721.values()} | {m[5] for m in moves})
+    first = {}
+    for r in e721.values():
+        d = _utc_day(r["evt_block_time"])
+        first[r["contract_address"]] = min(first.get(r["contract_address"], d), d)
+    for m in moves:
+        first[m[0]] = min(first.get(m[0], m[5]), m[5])
+    burn = {ZERO, DEAD, None}
+    want = {}
+    for day in days:
+        last = {}
+        for r in e721.values():
+            if _utc_day(r["evt_block_time"]) <= day:
+                key = (r["contract_address"], r["token_id"])
+                order = (r["evt_block_number"], r["evt_index"], r["evt_tx_hash"], r["to"] or b"")
+                if key not in last or order > last[key][0]:
+                    last[key] = (order, r["to"])
+        held = defaultdict(set)
+        for (contract, _), (_, owner) in last.items():
+            if owner not in burn:
+                held[contract].add(owner)
+        balance = defaultdict(int)
+        for contract, token, frm, to, value, d in moves:
+            if d <= day and value is not None:
+                balance[(contract, token, to)] += value
+                balance[(contract, token, frm)] -= value
+        for (contract, _, who), units in balance.items():
+            if units > 0 and who not in burn:
+                held[contract].add(who)
+        for contract, d in first.items():
+            if d <= day:
+                want[(contract, day)] = len(held[contract])
+    return want, days[-1]
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_daily_holders_match_per_day_recount(spark, data_dir, folder):
+    t = load_tables(spark, os.path.join(data_dir, folder))
+    want, last_day = _holders_by_day(t)
+    rows = holdings.daily_collection_holders(t).collect()
+    got = {(r["nft_contract_address"], r["day"]): r["holders"] for r in rows}
+    assert len(got) == len(rows)
+    assert max(d for _, d in got) == last_day
+    assert not set(want) - set(got)
+    assert {k: got[k] for k in want} == want
+    change = {(r["nft_contract_address"], r["day"]): r["holder_change"] for r in rows}
+    for (contract, day), n in got.items():
+        before = got.get((contract, day - dt.timedelta(days=1)))
+        if (contract, day) not in want:
+            # No transfer that day: the count carries over.
+            assert before is not None and n == before
+        assert change[(contract, day)] == n - (before or 0)
