@@ -53,3 +53,30 @@ def running_sums(df: DataFrame, keys: Sequence[str], time_col: str,
         cols.append(F.when(pn + n > 0, ps + F.coalesce(s, F.lit(0))).alias(out))
     drop = [_DAY, _T] + [f"__{p}_{out}" for out in values for p in ("ps", "pn")]
     return joined.select("*", *cols).drop(*drop)
+
+
+def next_rows(df: DataFrame, keys: Sequence[str], time_col: str, tiebreak: Sequence[str],
+              carry: Sequence[str], prefix: str = "next_") -> DataFrame:
+    """Add ``prefix + c`` for each ``c`` in ``carry``: that column of the next
+    row of the same ``keys`` in order of ``time_col``, then ``tiebreak``
+    (NULL on a key's last row). The order must be unique within a key, and
+    keys must not be NULL.
+
+    Split by UTC day like :func:`running_sums`: a window partitioned by
+    (keys, day) finds the next row within a day, and the last row of a day
+    takes the first row of the key's next active day from a per-day minimum
+    and a window over days, so a busy key is never ordered in one task.
+    """
+    keys = list(keys)
+    order = [time_col, *tiebreak]
+    fields = list(dict.fromkeys([*order, *carry]))
+    row = F.struct(*fields)
+    base = df.withColumn(_DAY, F.to_date(time_col)).repartition(*keys, _DAY)
+    firsts = base.groupBy(*keys, _DAY).agg(F.min(row).alias("__first"))
+    later_days = Window.partitionBy(*keys).orderBy(_DAY)
+    next_day = firsts.select(*keys, _DAY, F.lead("__first").over(later_days).alias("__next_day"))
+    in_day = Window.partitionBy(*keys, _DAY).orderBy(*order)
+    nxt = F.coalesce(F.lead(row).over(in_day), F.col("__next_day"))
+    joined = base.join(next_day, on=[*keys, _DAY], how="inner").select("*", nxt.alias("__next"))
+    return joined.select(*df.columns, *[F.col("__next").getField(c).alias(prefix + c)
+                                        for c in carry])

@@ -274,6 +274,10 @@ def self_trades_job(spark, tables_dir):
     return wallets.self_trades(_tables(spark, tables_dir).nft_trades)
 
 
+def round_trip_trades_job(spark, tables_dir):
+    return wallets.round_trip_trades(_tables(spark, tables_dir).nft_trades)
+
+
 def wallet_counterparties_job(spark, tables_dir):
     return wallets.wallet_counterparties(_tables(spark, tables_dir).transactions)
 

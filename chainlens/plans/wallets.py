@@ -20,6 +20,7 @@ from chainlens.operators.activity import activity_events
 from chainlens.operators.ledger import ledger_rows
 from chainlens.operators.pairs import all_pairs, fifo_matches, pair_totals, sell_pair_stats
 from chainlens.operators.scope import on_chain, since
+from chainlens.operators.windows import next_rows
 from chainlens.operators.trades import (
     trade_sides, usd_to_eth, weth_minute_prices, with_currency, with_minute_price)
 from chainlens.plans.reports import named
@@ -278,6 +279,40 @@ def self_trades(trades: DataFrame) -> DataFrame:
         F.min("block_time").alias("first_time"), F.max("block_time").alias("last_time"))
 
 
+ROUND_TRIP_COLUMNS = ["nft_contract_address", "token_id", "seller", "buyer", "project",
+                      "block_time", "tx_hash", "amount_usd", "return_project", "return_time",
+                      "return_tx_hash", "return_amount_usd", "hours_apart"]
+
+
+def round_trip_trades(trades: DataFrame) -> DataFrame:
+    """Base NFT trades that the token's very next trade reverses.
+
+    A sells a token to B and the next trade of that token (by time, block,
+    transaction hash, trade id) is B selling it back to A: the token ends
+    where it started and both sides show volume, a wash-trading signal
+    beside self-trades (which are left out here). Each row is the outgoing
+    trade with the returning one beside it and the hours between them.
+    Repeated trade rows count once; the next trade is found with a day-split
+    window, so a heavily traded token is not ordered in one task.
+    """
+    rows = (on_chain(trades)
+            .select("tx_hash", "sub_tx_trade_id", "block_time", "block_number", "project",
+                    "nft_contract_address", "token_id", "seller", "buyer", "amount_usd")
+            .distinct())
+    carry = ["seller", "buyer", "project", "block_time", "tx_hash", "amount_usd"]
+    paired = next_rows(rows, ["nft_contract_address", "token_id"], "block_time",
+                       ["block_number", "tx_hash", "sub_tx_trade_id"], carry, prefix="__n_")
+    back = ((F.col("seller") != F.col("buyer")) & (F.col("__n_seller") == F.col("buyer"))
+            & (F.col("__n_buyer") == F.col("seller")))
+    hours = (F.unix_micros("__n_block_time") - F.unix_micros("block_time")) / F.lit(3.6e9)
+    return paired.where(back).select(
+        "nft_contract_address", "token_id", "seller", "buyer", "project", "block_time",
+        "tx_hash", "amount_usd", F.col("__n_project").alias("return_project"),
+        F.col("__n_block_time").alias("return_time"),
+        F.col("__n_tx_hash").alias("return_tx_hash"),
+        F.col("__n_amount_usd").alias("return_amount_usd"), hours.alias("hours_apart"))
+
+
 def _directed_parties(transactions: DataFrame) -> DataFrame:
     """(wallet, other) both ways for every transaction with two distinct parties."""
     tx = transactions.where(F.col("to").isNotNull() & (F.col("from") != F.col("to")))
