@@ -6,6 +6,8 @@
   least one of its tokens after the last known transfer;
 * ``daily_collection_holders``: per NFT collection and UTC day, how many
   addresses hold at least one of its tokens at the end of that day;
+* ``collection_supply_daily``: per NFT collection and UTC day, the units
+  minted and burnt and the supply they leave;
 * ``collection_holder_concentration``: per NFT collection, the units held,
   the largest holding, its share and the Herfindahl index of holdings.
 
@@ -288,3 +290,39 @@ def daily_collection_holders(tables) -> DataFrame:
         "nft_contract_address", "collection_name", "day", "holders",
         F.when(F.col("day") == F.col("__from"), F.col("holder_change"))
         .otherwise(F.lit(0).cast("long")).alias("holder_change"))
+
+
+SUPPLY_COLUMNS = ["nft_contract_address", "collection_name", "day", "minted", "burnt",
+                  "supply"]
+
+
+def collection_supply_daily(tables) -> DataFrame:
+    """Units of every NFT collection minted and burnt per UTC day, and the
+    supply they leave.
+
+    A mint is a transfer from the all-zero address, a burn one to the
+    all-zero or the 0x…dead address; an ERC-721 transfer moves one unit, an
+    ERC-1155 transfer its value (batch rows per id). ``supply`` is all mints
+    minus all burns up to and including the day, counted from the first
+    transfer in the tables. Only days with a mint or a burn have a row.
+    Repeated events count once. Rows are summed per collection and day
+    (combined map-side) before the running window, which then sees at most
+    one row per day of a collection.
+    """
+    day = F.to_date("evt_block_time").alias("day")
+    t721 = distinct_events(tables.erc721_transfers, "contract_address", "evt_block_time",
+                           "from", "to").select("contract_address", day, "from", "to",
+                                                F.lit(1).cast("long").alias("units"))
+    t1155 = erc1155_movements(tables.erc1155_single, tables.erc1155_batch,
+                              "evt_block_time").select(
+        "contract_address", day, "from", "to", F.col("value").alias("units"))
+    burn = F.col("to").isin(F.lit(ZERO_ADDRESS), F.lit(DEAD_ADDRESS))
+    mint = F.col("from") == F.lit(ZERO_ADDRESS)
+    moves = t721.unionByName(t1155).where(mint | burn)
+    daily = moves.groupBy(F.col("contract_address").alias("nft_contract_address"), "day").agg(
+        F.coalesce(F.sum(F.when(mint, F.col("units"))), F.lit(0)).cast("long").alias("minted"),
+        F.coalesce(F.sum(F.when(burn, F.col("units"))), F.lit(0)).cast("long").alias("burnt"))
+    upto = (Window.partitionBy("nft_contract_address").orderBy("day")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = daily.withColumn("supply", F.sum(F.col("minted") - F.col("burnt")).over(upto))
+    return named(out, tables.nft_collections).select(*SUPPLY_COLUMNS)

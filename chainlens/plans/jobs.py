@@ -208,6 +208,10 @@ def daily_collection_holders_job(spark, tables_dir):
     return holdings.daily_collection_holders(_tables(spark, tables_dir))
 
 
+def collection_supply_daily_job(spark, tables_dir):
+    return holdings.collection_supply_daily(_tables(spark, tables_dir))
+
+
 def collection_holder_concentration_job(spark, tables_dir):
     return holdings.collection_holder_concentration(_tables(spark, tables_dir))
 

@@ -299,3 +299,24 @@ def test_daily_holders_match_per_day_recount(spark, data_dir, folder):
             # No transfer that day: the count carries over.
             assert before is not None and n == before
         assert change[(contract, day)] == n - (before or 0)
+
+
+def test_supply_counts_mints_and_burns_once(spark):
+    W, X = g.W, g.X
+    erc721 = [
+        transfer(1, g.C1, ZERO, W, "2024-03-01 10:00:00", 1, token_id="1"),
+        transfer(1, g.C1, ZERO, W, "2024-03-01 10:00:00", 1, token_id="1"),  # repeat
+        transfer(2, g.C1, ZERO, X, "2024-03-01 11:00:00", 2, token_id="2"),
+        transfer(3, g.C1, W, X, "2024-03-02 10:00:00", 3, token_id="1"),     # neither
+        transfer(4, g.C1, X, DEAD, "2024-03-04 10:00:00", 4, token_id="2"),
+        transfer(5, g.C1, ZERO, DEAD, "2024-03-04 11:00:00", 5, token_id="3"),  # both
+    ]
+    single = [transfer(6, g.C3, ZERO, W, "2024-03-01 10:00:00", 1, operator=W, id="5", value=10),
+              transfer(7, g.C3, W, ZERO, "2024-03-03 10:00:00", 3, operator=W, id="5", value=4)]
+    batch = [transfer(8, g.C3, ZERO, X, "2024-03-03 12:00:00", 4, operator=X,
+                      ids="6,7", values="2,x")]
+    t = bundle(spark, erc721_transfers=erc721, erc1155_single=single, erc1155_batch=batch)
+    got = {(r["nft_contract_address"], r["day"].day): (r["minted"], r["burnt"], r["supply"])
+           for r in holdings.collection_supply_daily(t).collect()}
+    assert got == {(g.C1, 1): (2, 0, 2), (g.C1, 4): (1, 2, 1),
+                   (g.C3, 1): (10, 0, 10), (g.C3, 3): (2, 4, 8)}
