@@ -6,6 +6,8 @@
   least one of its tokens after the last known transfer;
 * ``daily_collection_holders``: per NFT collection and UTC day, how many
   addresses hold at least one of its tokens at the end of that day;
+* ``wallet_nft_holdings``: per wallet and NFT collection, the tokens and
+  units held now;
 * ``collection_supply_daily``: per NFT collection and UTC day, the units
   minted and burnt and the supply they leave;
 * ``collection_holder_concentration``: per NFT collection, the units held,
@@ -326,3 +328,26 @@ def collection_supply_daily(tables) -> DataFrame:
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = daily.withColumn("supply", F.sum(F.col("minted") - F.col("burnt")).over(upto))
     return named(out, tables.nft_collections).select(*SUPPLY_COLUMNS)
+
+
+WALLET_HOLDING_COLUMNS = ["wallet", "nft_contract_address", "collection_name", "tokens_held",
+                          "units_held"]
+
+
+def wallet_nft_holdings(tables) -> DataFrame:
+    """What every wallet holds now, per NFT collection.
+
+    The same ownership as ``collection_holders``: ERC-721 tokens by their
+    latest transfer in chain order and ERC-1155 ids with a positive balance;
+    burn addresses hold nothing. ``tokens_held`` counts distinct tokens (or
+    ids), ``units_held`` adds ERC-1155 amounts. Rows are grouped per wallet
+    and collection with map-side combining, so a wallet holding a third of a
+    collection is a few partial rows per task.
+    """
+    units = held_units(tables.erc721_transfers, tables.erc1155_single, tables.erc1155_batch)
+    per = (units.where(F.col("holder").isNotNull())
+           .groupBy(F.col("holder").alias("wallet"),
+                    F.col("contract_address").alias("nft_contract_address"))
+           .agg(F.count(F.lit(1)).alias("tokens_held"),
+                F.sum("units").cast("long").alias("units_held")))
+    return named(per, tables.nft_collections).select(*WALLET_HOLDING_COLUMNS)

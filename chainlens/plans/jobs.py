@@ -212,6 +212,10 @@ def collection_supply_daily_job(spark, tables_dir):
     return holdings.collection_supply_daily(_tables(spark, tables_dir))
 
 
+def wallet_nft_holdings_job(spark, tables_dir):
+    return holdings.wallet_nft_holdings(_tables(spark, tables_dir))
+
+
 def collection_holder_concentration_job(spark, tables_dir):
     return holdings.collection_holder_concentration(_tables(spark, tables_dir))
 

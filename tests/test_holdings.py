@@ -320,3 +320,37 @@ def test_supply_counts_mints_and_burns_once(spark):
            for r in holdings.collection_supply_daily(t).collect()}
     assert got == {(g.C1, 1): (2, 0, 2), (g.C1, 4): (1, 2, 1),
                    (g.C3, 1): (10, 0, 10), (g.C3, 3): (2, 4, 8)}
+
+
+def test_wallet_holdings_count_tokens_and_units(spark):
+    W, X, Y = g.W, g.X, g.Y
+    erc721 = [transfer(1, g.C1, ZERO, W, "2024-03-01 10:00:00", 1, token_id="1"),
+              transfer(2, g.C1, ZERO, W, "2024-03-01 10:00:00", 2, token_id="2"),
+              transfer(2, g.C1, ZERO, W, "2024-03-01 10:00:00", 2, token_id="2"),  # repeat
+              transfer(3, g.C1, W, X, "2024-03-02 10:00:00", 3, token_id="2"),
+              transfer(4, g.C2, ZERO, Y, "2024-03-01 10:00:00", 1, token_id="7"),
+              transfer(5, g.C2, Y, DEAD, "2024-03-03 10:00:00", 5, token_id="7")]
+    single = [transfer(6, g.C3, ZERO, W, "2024-03-01 10:00:00", 1, operator=W, id="1", value=5),
+              transfer(7, g.C3, W, X, "2024-03-02 10:00:00", 3, operator=W, id="1", value=5)]
+    batch = [transfer(8, g.C3, ZERO, X, "2024-03-01 10:00:00", 1, operator=X,
+                      ids="2,3", values="4,1")]
+    collections = [dict(blockchain="base", contract_address=g.C1, name="Alpha", standard="erc721")]
+    t = bundle(spark, erc721_transfers=erc721, erc1155_single=single, erc1155_batch=batch,
+               nft_collections=collections)
+    got = {(r["wallet"], r["nft_contract_address"]): (r["collection_name"], r["tokens_held"],
+                                                      r["units_held"])
+           for r in holdings.wallet_nft_holdings(t).collect()}
+    # C2's only token is burnt; W's ERC-1155 balance went to X.
+    assert got == {(W, g.C1): ("Alpha", 1, 1), (X, g.C1): ("Alpha", 1, 1),
+                   (X, g.C3): ("Unknown Collection", 3, 10)}
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_wallet_holdings_agree_with_holder_counts(spark, data_dir, folder):
+    t = load_tables(spark, os.path.join(data_dir, folder))
+    per_collection = defaultdict(int)
+    for r in holdings.wallet_nft_holdings(t).collect():
+        per_collection[r["nft_contract_address"]] += 1
+    counts = {r["nft_contract_address"]: r["holders"]
+              for r in holdings.collection_holders(t).collect() if r["holders"]}
+    assert dict(per_collection) == counts
