@@ -205,6 +205,20 @@ def _turns(before: Column, after: Column) -> Column:
             .otherwise(0))
 
 
+def _last_transfer_day(tables) -> Column:
+    """Scalar subquery: the latest UTC day of an NFT transfer that moves a token.
+
+    The same rows as the holder series counts (every ERC-721 transfer, ERC-1155
+    rows with an id), read straight from the scans so the maximum needs no
+    shuffle beyond combining one partial per task.
+    """
+    day = F.to_date("evt_block_time").alias("day")
+    days = (tables.erc721_transfers.select(day)
+            .unionByName(tables.erc1155_single.where(F.col("id").isNotNull()).select(day))
+            .unionByName(tables.erc1155_batch.where(F.col("ids").isNotNull()).select(day)))
+    return days.agg(F.max("day")).scalar()
+
+
 def daily_collection_holders(tables) -> DataFrame:
     """Holders of every NFT collection at the end of each UTC day.
 
@@ -274,7 +288,7 @@ def daily_collection_holders(tables) -> DataFrame:
     seen = (last_of_day.select("contract_address", "day")
             .unionByName(moved.select("contract_address", "day")))
     first_days = seen.groupBy("contract_address").agg(F.min("day").alias("day"))
-    last_day = seen.agg(F.max("day")).scalar()
+    last_day = _last_transfer_day(tables)
     changes = (holder_turns
                .unionByName(first_days.select("contract_address", "day", F.lit(0).alias("change")))
                .groupBy(F.col("contract_address").alias("nft_contract_address"), "day")
