@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chainlens.functions.addresses import address_text, explorer_link, marketplace_link
 from chainlens.functions.fees import fee_wei, wei_to_eth, wei_to_eth_6dp
 from chainlens.operators.scope import on_chain, parties
+from chainlens.plans.reports import named
 from chainlens.plans.wallets import _directed_parties
 
 # log2 of the HLL sketch's register count: 2^14 registers give about 0.8%
@@ -68,6 +69,32 @@ def collection_daily_volume(trades: DataFrame) -> DataFrame:
         .alias("self_trade_rows"))
 
 
+def collection_daily_prices(trades: DataFrame, collections: DataFrame) -> DataFrame:
+    """Per base collection and UTC day: sales, items and the lowest (floor),
+    mean and highest USD price per item, with the USD volume.
+
+    Each trade counts once however often its row repeats. The price of a
+    trade is its USD amount over its number of items; trades without a USD
+    amount or with no items count as sales but carry no price. All measures
+    are plain aggregates combined map-side, so a collection with a third of
+    all trades is a few partial rows per task.
+    """
+    rows = (on_chain(trades)
+            .select("tx_hash", "sub_tx_trade_id", "block_time", "nft_contract_address",
+                    "number_of_items", "amount_usd")
+            .distinct())
+    per_item = F.try_divide(F.col("amount_usd"), F.nullif(F.col("number_of_items"), F.lit(0))
+                            .cast("double"))
+    daily = rows.groupBy("nft_contract_address", F.to_date("block_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum("number_of_items").cast("long").alias("items"),
+        F.min(per_item).alias("floor_usd"), F.avg(per_item).alias("mean_usd"),
+        F.max(per_item).alias("top_usd"), F.sum("amount_usd").alias("usd_volume"))
+    return named(daily, collections).select(
+        "nft_contract_address", "collection_name", "day", "sales", "items", "floor_usd",
+        "mean_usd", "top_usd", "usd_volume")
+
+
 def marketplace_daily_volume(trades: DataFrame) -> DataFrame:
     """Daily trades, USD volume and distinct traders per chain and marketplace.
 

@@ -1,4 +1,5 @@
-"""The next row of a key across day boundaries, and round-trip trades.
+"""The next row of a key across day boundaries, round-trip trades and daily
+collection prices.
 
 All rows here are made up for the tests.
 """
@@ -52,3 +53,24 @@ def test_round_trips_follow_each_token_across_days(spark):
     assert got[(g.H(3), g.H(4))][2] == pytest.approx(24 + 59.5 / 60)
     assert got[(g.H(4), g.H(5))] == (g.W, g.X, pytest.approx(22.0))
     assert got[(g.H(2), g.H(11))][2] == pytest.approx(7 * 24 + 10)
+
+
+def test_collection_daily_prices_count_each_trade_once(spark):
+    from chainlens.plans import network
+    trades = g.trade_rows()
+    trades.append(dict(trades[1]))  # a repeated copy of t2
+    bulk = dict(trades[2], sub_tx_trade_id=99, number_of_items=4, amount_usd=400.0)
+    empty = dict(trades[2], sub_tx_trade_id=98, number_of_items=0, amount_usd=50.0)
+    trades += [bulk, empty]
+    t = g.golden_tables(spark, trades=trades)
+    got = {(r["nft_contract_address"], r["day"]): r
+           for r in network.collection_daily_prices(t.nft_trades, t.nft_collections).collect()}
+    day1 = got[(g.C1, dt.date(2024, 3, 1))]
+    assert (day1["collection_name"], day1["sales"], day1["floor_usd"]) == ("Alpha", 1, 2000.0)
+    c3 = got[(g.C3, dt.date(2024, 3, 1))]
+    # t3 (1000 USD), four items for 400 USD, and a trade with no items that has no price.
+    assert (c3["sales"], c3["items"], c3["floor_usd"], c3["top_usd"]) == (3, 5, 100.0, 1000.0)
+    assert c3["mean_usd"] == pytest.approx(550.0) and c3["usd_volume"] == pytest.approx(1450.0)
+    c1 = got[(g.C1, dt.date(2024, 3, 3))]
+    assert (c1["sales"], c1["floor_usd"], c1["top_usd"]) == (2, 3000.0, 7500.0)
+    assert (g.C1, dt.date(2024, 3, 2)) in got and got[(g.C1, dt.date(2024, 3, 2))]["sales"] == 1
