@@ -6,6 +6,8 @@
   least one of its tokens after the last known transfer;
 * ``daily_collection_holders``: per NFT collection and UTC day, how many
   addresses hold at least one of its tokens at the end of that day;
+* ``token_daily_activity``: per ERC-20 token and UTC day, transfers,
+  senders, receivers and the units moved, minted and burnt;
 * ``wallet_nft_holdings``: per wallet and NFT collection, the tokens and
   units held now;
 * ``collection_supply_daily``: per NFT collection and UTC day, the units
@@ -25,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.operators.trades import CHAIN
 from chainlens.plans.reports import named
 
 EVENT_KEY = ["evt_tx_hash", "evt_index"]
@@ -365,3 +368,38 @@ def wallet_nft_holdings(tables) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("tokens_held"),
                 F.sum("units").cast("long").alias("units_held")))
     return named(per, tables.nft_collections).select(*WALLET_HOLDING_COLUMNS)
+
+
+TOKEN_ACTIVITY_COLUMNS = ["contract_address", "symbol", "day", "transfers", "senders",
+                          "receivers", "amount_raw", "amount", "minted_raw", "burnt_raw"]
+
+
+def token_daily_activity(erc20: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Per ERC-20 token and UTC day: distinct transfers, senders and
+    receivers, base units moved, minted (from the all-zero address) and
+    burnt (to the all-zero or 0x…dead address).
+
+    ``amount`` is ``amount_raw`` over 10^decimals from the base token list
+    (NULL for unlisted tokens, ``symbol`` then NULL too). Raw sums are exact
+    ``decimal(38,0)``, NULL if a day's sum would not fit. Repeated events
+    count once. The distinct counts are planned as a second aggregation
+    level keyed by the address, so a hot token-day spreads by sender and
+    receiver instead of landing in one task.
+    """
+    ev = distinct_events(erc20, "contract_address", "evt_block_time", "from", "to", "value")
+    value = F.col("value").cast(_UNITS)
+    burn = F.col("to").isin(F.lit(ZERO_ADDRESS), F.lit(DEAD_ADDRESS))
+    mint = F.col("from") == F.lit(ZERO_ADDRESS)
+    zero = F.lit(0).cast(_UNITS)
+    daily = ev.groupBy("contract_address", F.to_date("evt_block_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("transfers"),
+        F.countDistinct("from").alias("senders"), F.countDistinct("to").alias("receivers"),
+        F.try_sum(value).alias("amount_raw"),
+        F.coalesce(F.try_sum(F.when(mint, value)), zero).alias("minted_raw"),
+        F.coalesce(F.try_sum(F.when(burn, value)), zero).alias("burnt_raw"))
+    listed = (tokens.where(F.col("blockchain") == F.lit(CHAIN))
+              .select("contract_address", "symbol", "decimals").distinct())
+    out = daily.join(listed, "contract_address", "left")
+    amount = F.col("amount_raw").cast("double") / F.pow(F.lit(10.0), F.col("decimals"))
+    return out.select("contract_address", "symbol", "day", "transfers", "senders", "receivers",
+                      "amount_raw", amount.alias("amount"), "minted_raw", "burnt_raw")

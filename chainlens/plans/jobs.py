@@ -200,6 +200,11 @@ def token_flows_by_wallet_job(spark, tables_dir):
     return holdings.token_flows_by_wallet(_tables(spark, tables_dir).erc20_transfers)
 
 
+def token_daily_activity_job(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return holdings.token_daily_activity(t.erc20_transfers, t.erc20_tokens)
+
+
 def collection_holders_job(spark, tables_dir):
     return holdings.collection_holders(_tables(spark, tables_dir))
 

@@ -354,3 +354,27 @@ def test_wallet_holdings_agree_with_holder_counts(spark, data_dir, folder):
     counts = {r["nft_contract_address"]: r["holders"]
               for r in holdings.collection_holders(t).collect() if r["holders"]}
     assert dict(per_collection) == counts
+
+
+def test_token_daily_activity_counts_parties_and_supply_moves(spark):
+    W, X, Y = g.W, g.X, g.Y
+    rows = [
+        transfer(1, g.USDC, ZERO, W, "2024-03-01 10:00:00", 1, value=Decimal(1_000_000)),
+        transfer(1, g.USDC, ZERO, W, "2024-03-01 10:00:00", 1, value=Decimal(1_000_000)),  # repeat
+        transfer(2, g.USDC, W, X, "2024-03-01 11:00:00", 2, value=Decimal(250_000)),
+        transfer(3, g.USDC, W, Y, "2024-03-01 12:00:00", 3, value=Decimal(250_000)),
+        transfer(4, g.USDC, X, DEAD, "2024-03-02 09:00:00", 4, value=Decimal(50_000)),
+        transfer(5, g.C1, X, Y, "2024-03-02 09:00:00", 5, value=Decimal(7)),  # unlisted token
+    ]
+    tokens = [dict(blockchain="base", contract_address=g.USDC, symbol="USDC", decimals=6),
+              dict(blockchain="ethereum", contract_address=g.C1, symbol="WRONG", decimals=0)]
+    t = bundle(spark, erc20_transfers=rows, erc20_tokens=tokens)
+    got = {(r["contract_address"], r["day"].day): (r["symbol"], r["transfers"], r["senders"],
+                                                  r["receivers"], r["amount_raw"], r["amount"],
+                                                  r["minted_raw"], r["burnt_raw"])
+           for r in holdings.token_daily_activity(t.erc20_transfers, t.erc20_tokens).collect()}
+    assert got == {
+        (g.USDC, 1): ("USDC", 3, 2, 3, 1_500_000, 1.5, 1_000_000, 0),
+        (g.USDC, 2): ("USDC", 1, 1, 1, 50_000, 0.05, 0, 50_000),
+        (g.C1, 2): (None, 1, 1, 1, 7, None, 0, 0),
+    }
