@@ -6,6 +6,8 @@
   least one of its tokens after the last known transfer;
 * ``daily_collection_holders``: per NFT collection and UTC day, how many
   addresses hold at least one of its tokens at the end of that day;
+* ``eth_flows_by_wallet``: per wallet and UTC day, native ETH received,
+  sent and paid in fees by transactions;
 * ``token_daily_activity``: per ERC-20 token and UTC day, transfers,
   senders, receivers and the units moved, minted and burnt;
 * ``wallet_nft_holdings``: per wallet and NFT collection, the tokens and
@@ -27,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.functions.fees import fee_wei
 from chainlens.operators.trades import CHAIN
 from chainlens.plans.reports import named
 
@@ -403,3 +406,44 @@ def token_daily_activity(erc20: DataFrame, tokens: DataFrame) -> DataFrame:
     amount = F.col("amount_raw").cast("double") / F.pow(F.lit(10.0), F.col("decimals"))
     return out.select("contract_address", "symbol", "day", "transfers", "senders", "receivers",
                       "amount_raw", amount.alias("amount"), "minted_raw", "burnt_raw")
+
+
+ETH_FLOW_COLUMNS = ["wallet", "day", "transactions_in", "transactions_out", "received_wei",
+                    "sent_wei", "fee_wei", "net_wei"]
+
+
+def eth_flows_by_wallet(transactions: DataFrame) -> DataFrame:
+    """Daily native ETH received, sent and paid in fees per wallet, in wei.
+
+    The ETH side of ``token_flows_by_wallet``: each distinct transaction is
+    an outgoing leg for ``from`` and, when it succeeded and has a recipient,
+    an incoming leg for ``to``. Only successful transactions move their
+    value; every sent transaction pays its fee (gas used times gas price).
+    ``net_wei`` is received minus sent minus fees. The tables carry no value
+    on internal calls, so ETH moved by contracts inside a transaction is not
+    seen. Sums are exact ``decimal(38,0)``, NULL where a day's sum would not
+    fit; repeated transaction rows count once.
+    """
+    tx = transactions.select("hash", "block_time", "from", "to", "value", "gas_used",
+                             "gas_price", "success").distinct()
+    ok = F.col("success") == F.lit(True)
+    moved = F.when(ok, F.col("value").cast(_UNITS)).otherwise(F.lit(0).cast(_UNITS))
+    zero = F.lit(0).cast(_UNITS)
+    legs = F.array(
+        F.struct(F.col("from").alias("wallet"), F.lit(0).alias("n_in"), F.lit(1).alias("n_out"),
+                 zero.alias("amt_in"), moved.alias("amt_out"),
+                 fee_wei(F.col("gas_used"), F.col("gas_price")).alias("fee")),
+        F.struct(F.when(ok, F.col("to")).alias("wallet"), F.lit(1).alias("n_in"),
+                 F.lit(0).alias("n_out"), moved.alias("amt_in"), zero.alias("amt_out"),
+                 zero.alias("fee")))
+    rows = tx.select(F.to_date("block_time").alias("day"), F.inline(legs)).where(
+        F.col("wallet").isNotNull())
+    daily = rows.groupBy("wallet", "day").agg(
+        F.sum("n_in").cast("long").alias("transactions_in"),
+        F.sum("n_out").cast("long").alias("transactions_out"),
+        F.try_sum("amt_in").alias("received_wei"), F.try_sum("amt_out").alias("sent_wei"),
+        F.coalesce(F.try_sum("fee"), zero).alias("fee_wei"))
+    net = F.try_subtract(F.try_subtract(F.col("received_wei"), F.col("sent_wei")),
+                         F.col("fee_wei")).cast(_UNITS)
+    return daily.select("wallet", "day", "transactions_in", "transactions_out", "received_wei",
+                        "sent_wei", "fee_wei", net.alias("net_wei"))

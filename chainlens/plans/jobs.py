@@ -205,6 +205,10 @@ def token_daily_activity_job(spark, tables_dir):
     return holdings.token_daily_activity(t.erc20_transfers, t.erc20_tokens)
 
 
+def eth_flows_by_wallet_job(spark, tables_dir):
+    return holdings.eth_flows_by_wallet(_tables(spark, tables_dir).transactions)
+
+
 def collection_holders_job(spark, tables_dir):
     return holdings.collection_holders(_tables(spark, tables_dir))
 

@@ -378,3 +378,29 @@ def test_token_daily_activity_counts_parties_and_supply_moves(spark):
         (g.USDC, 2): ("USDC", 1, 1, 1, 50_000, 0.05, 0, 50_000),
         (g.C1, 2): (None, 1, 1, 1, 7, None, 0, 0),
     }
+
+
+def test_eth_flows_move_value_only_when_successful(spark):
+    W, X = g.W, g.X
+
+    def tx(n, frm, to, time, value, gas_used, gas_price, success=True):
+        t = g.ts(time)
+        return dict(hash=g.H(n), block_number=n, block_time=t, block_date=t.date(), nonce=n,
+                    to=to, value=Decimal(value), gas_limit=100000, gas_used=gas_used,
+                    gas_price=gas_price, success=success, type="2", **{"from": frm})
+
+    rows = [
+        tx(1, X, W, "2024-03-01 10:00:00", 5 * 10 ** 18, 21000, 10),
+        tx(1, X, W, "2024-03-01 10:00:00", 5 * 10 ** 18, 21000, 10),      # repeat
+        tx(2, W, X, "2024-03-01 11:00:00", 10 ** 18, 21000, 20, success=False),
+        tx(3, W, W, "2024-03-01 12:00:00", 7, 21000, 1),                   # to itself
+        tx(4, W, None, "2024-03-02 09:00:00", 0, 50000, 2),                # contract creation
+    ]
+    t = bundle(spark, transactions=rows)
+    got = {(r["wallet"], r["day"].day): tuple(r[c] for c in holdings.ETH_FLOW_COLUMNS[2:])
+           for r in holdings.eth_flows_by_wallet(t.transactions).collect()}
+    assert got == {
+        (W, 1): (2, 2, 5 * 10 ** 18 + 7, 7, 21000 * 20 + 21000, 5 * 10 ** 18 - 441000),
+        (X, 1): (0, 1, 0, 5 * 10 ** 18, 210000, -(5 * 10 ** 18) - 210000),
+        (W, 2): (0, 1, 0, 0, 100000, -100000),
+    }
