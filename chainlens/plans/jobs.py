@@ -291,6 +291,11 @@ def self_trades_job(spark, tables_dir):
     return wallets.self_trades(_tables(spark, tables_dir).nft_trades)
 
 
+def first_sales_after_mint_job(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return wallets.first_sales_after_mint(t.erc721_transfers, t.nft_trades)
+
+
 def round_trip_trades_job(spark, tables_dir):
     return wallets.round_trip_trades(_tables(spark, tables_dir).nft_trades)
 

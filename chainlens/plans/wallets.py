@@ -352,3 +352,51 @@ def linked_trader_groups(trades: DataFrame) -> DataFrame:
     comps = connected_components(nodes, edges)
     return comps.select(F.col("node").alias("wallet"), F.col("component").alias("group_id"),
                         F.col("component_size").alias("group_size"))
+
+
+FIRST_SALE_COLUMNS = ["nft_contract_address", "token_id", "minter", "mint_time", "sale_time",
+                      "sale_tx_hash", "seller", "buyer", "amount_usd", "hours_to_sale",
+                      "sold_by_minter"]
+
+# The all-zero address ERC-721 tokens are minted from.
+_MINT_SOURCE = bytes(20)
+
+
+def first_sales_after_mint(erc721: DataFrame, trades: DataFrame) -> DataFrame:
+    """Every minted ERC-721 token with its first base marketplace sale.
+
+    A mint is a transfer from the all-zero address; a token's mint is its
+    first in chain order (block, log index, hash). Its first sale is the
+    earliest base trade of the token (by time, block, hash, trade id) in the
+    mint's block or later. ``sold_by_minter`` marks flips by the wallet that
+    minted; unsold tokens keep NULL sale columns. Each token has one mint
+    row, so the join to trades is one-to-one per trade, and both minimums
+    combine map-side before their shuffles.
+    """
+    mints = (erc721.where(F.col("from") == F.lit(_MINT_SOURCE))
+             .groupBy(F.col("contract_address").alias("nft_contract_address"), "token_id")
+             .agg(F.min(F.struct("evt_block_number", "evt_index", "evt_tx_hash",
+                                 "evt_block_time", "to")).alias("__mint")))
+    rows = (on_chain(trades)
+            .select("tx_hash", "sub_tx_trade_id", "block_time", "block_number",
+                    "nft_contract_address", "token_id", "seller", "buyer", "amount_usd")
+            .distinct())
+    after = rows.join(mints.select("nft_contract_address", "token_id",
+                                   F.col("__mint.evt_block_number").alias("__mint_block")),
+                      ["nft_contract_address", "token_id"]).where(
+        F.col("block_number") >= F.col("__mint_block"))
+    first = after.groupBy("nft_contract_address", "token_id").agg(F.min(F.struct(
+        "block_time", "block_number", "tx_hash", "sub_tx_trade_id", "seller", "buyer",
+        "amount_usd")).alias("__sale"))
+    out = mints.join(first, ["nft_contract_address", "token_id"], "left")
+    hours = ((F.unix_micros(F.col("__sale.block_time"))
+              - F.unix_micros(F.col("__mint.evt_block_time"))) / F.lit(3.6e9))
+    return out.select(
+        "nft_contract_address", "token_id", F.col("__mint.to").alias("minter"),
+        F.col("__mint.evt_block_time").alias("mint_time"),
+        F.col("__sale.block_time").alias("sale_time"),
+        F.col("__sale.tx_hash").alias("sale_tx_hash"), F.col("__sale.seller").alias("seller"),
+        F.col("__sale.buyer").alias("buyer"), F.col("__sale.amount_usd").alias("amount_usd"),
+        hours.alias("hours_to_sale"),
+        F.when(F.col("__sale").isNotNull(), F.col("__sale.seller") == F.col("__mint.to"))
+        .alias("sold_by_minter"))

@@ -1,5 +1,5 @@
-"""The next row of a key across day boundaries, round-trip trades and daily
-collection prices.
+"""The next row of a key across day boundaries, round-trip trades, daily
+collection prices and first sales after mint.
 
 All rows here are made up for the tests.
 """
@@ -74,3 +74,35 @@ def test_collection_daily_prices_count_each_trade_once(spark):
     c1 = got[(g.C1, dt.date(2024, 3, 3))]
     assert (c1["sales"], c1["floor_usd"], c1["top_usd"]) == (2, 3000.0, 7500.0)
     assert (g.C1, dt.date(2024, 3, 2)) in got and got[(g.C1, dt.date(2024, 3, 2))]["sales"] == 1
+
+
+def test_first_sale_after_mint_skips_earlier_trades_and_later_mints(spark):
+    from chainlens.sources.tables import tables_from_frames
+
+    def mint(i, contract, token, to, time, block, frm=bytes(20)):
+        t = g.ts(time)
+        return dict(contract_address=contract, evt_tx_hash=g.H(100 + i), evt_index=i,
+                    evt_block_number=block, evt_block_time=t, evt_block_date=t.date(),
+                    token_id=token, to=to, **{"from": frm})
+
+    erc721 = [
+        mint(1, g.C1, "1", g.X, "2024-03-01 00:00:00", 1),      # before t2 (block 1) and t4
+        mint(2, g.C1, "1", g.W, "2024-03-05 00:00:00", 50),     # a second mint is ignored
+        mint(3, g.C4, "6", g.X, "2024-03-08 09:00:00", 9),      # sold in t10, same block
+        mint(4, g.C3, "2", g.Y, "2024-03-05 00:00:00", 100),    # minted after its trades
+        mint(5, g.C2, "9", g.W, "2024-02-29 00:00:00", 0, frm=g.X),  # not a mint
+    ]
+    t = g.golden_tables(spark)
+    t = tables_from_frames(spark, {"erc721_transfers": g.frame(spark, "erc721_transfers", erc721),
+                                   "nft_trades": t.nft_trades})
+    got = {(r["nft_contract_address"], r["token_id"]): r
+           for r in wallets.first_sales_after_mint(t.erc721_transfers, t.nft_trades).collect()}
+    assert set(got) == {(g.C1, "1"), (g.C4, "6"), (g.C3, "2")}
+    c1 = got[(g.C1, "1")]
+    assert (c1["minter"], c1["sale_tx_hash"], c1["seller"], c1["sold_by_minter"]) == \
+        (g.X, g.H(3), g.X, True)
+    assert c1["hours_to_sale"] == pytest.approx(10 + 0.5 / 60)
+    c4 = got[(g.C4, "6")]
+    assert (c4["sale_tx_hash"], c4["sold_by_minter"], c4["hours_to_sale"]) == (g.H(12), True, 1.0)
+    c3 = got[(g.C3, "2")]
+    assert (c3["sale_time"], c3["sold_by_minter"], c3["hours_to_sale"]) == (None, None, None)
