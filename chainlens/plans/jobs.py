@@ -296,6 +296,10 @@ def first_sales_after_mint_job(spark, tables_dir):
     return wallets.first_sales_after_mint(t.erc721_transfers, t.nft_trades)
 
 
+def wallet_reactivations_job(spark, tables_dir):
+    return wallets.wallet_reactivations(_tables(spark, tables_dir))
+
+
 def round_trip_trades_job(spark, tables_dir):
     return wallets.round_trip_trades(_tables(spark, tables_dir).nft_trades)
 

@@ -76,6 +76,25 @@ def wallet_first_seen(tables) -> DataFrame:
         F.sum("__rows").cast("long").alias("activity_rows"))
 
 
+def wallet_reactivations(tables, min_idle_days: int = 30) -> DataFrame:
+    """Days on which an address became active again after at least
+    ``min_idle_days`` days without any activity.
+
+    Activity is the same as in :func:`wallet_first_seen`. Each row gives the
+    day, the previous active day, the idle days in between and the activity
+    rows of the day. Rows are reduced to one per address and day
+    (map-side combined) before the window, so the busiest address reaches it
+    as one row per active day.
+    """
+    daily = activity_events(tables).groupBy("wallet", "day").agg(
+        F.count(F.lit(1)).alias("activity_rows"))
+    before = F.lag("day").over(Window.partitionBy("wallet").orderBy("day"))
+    gaps = daily.select("wallet", "day", before.alias("previous_day"), "activity_rows")
+    idle = F.datediff(F.col("day"), F.col("previous_day")) - 1
+    return gaps.select("wallet", "day", "previous_day", idle.alias("idle_days"),
+                       "activity_rows").where(F.col("idle_days") >= F.lit(min_idle_days))
+
+
 def wallet_activity_events(tables) -> DataFrame:
     """Every activity row of every wallet, tagged by kind and direction."""
     return activity_events(tables)

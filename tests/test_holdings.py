@@ -404,3 +404,23 @@ def test_eth_flows_move_value_only_when_successful(spark):
         (X, 1): (0, 1, 0, 5 * 10 ** 18, 210000, -(5 * 10 ** 18) - 210000),
         (W, 2): (0, 1, 0, 0, 100000, -100000),
     }
+
+
+def test_reactivations_need_the_full_idle_gap(spark):
+    W, X = g.W, g.X
+
+    def tx(n, frm, to, time):
+        t = g.ts(time)
+        return dict(hash=g.H(n), block_number=n, block_time=t, block_date=t.date(), nonce=n,
+                    value=Decimal(0), gas_limit=21000, gas_used=21000, gas_price=1,
+                    success=True, type="legacy", **{"from": frm, "to": to})
+
+    txs = [tx(1, W, X, "2024-01-01 10:00:00"),
+           tx(2, W, W, "2024-01-31 23:00:00"),    # 29 idle days: not enough
+           tx(3, X, W, "2024-03-02 00:00:00"),    # 30 idle days after Jan 31
+           tx(4, W, X, "2024-03-02 05:00:00")]
+    t = bundle(spark, transactions=txs)
+    got = {(r["wallet"], r["day"]): (r["previous_day"], r["idle_days"], r["activity_rows"])
+           for r in wallets.wallet_reactivations(t, 30).collect()}
+    assert got == {(W, dt.date(2024, 3, 2)): (dt.date(2024, 1, 31), 30, 2),
+                   (X, dt.date(2024, 3, 2)): (dt.date(2024, 1, 1), 60, 2)}
