@@ -12,6 +12,8 @@
   senders, receivers and the units moved, minted and burnt;
 * ``wallet_nft_holdings``: per wallet and NFT collection, the tokens and
   units held now;
+* ``wallet_floor_value``: per wallet, current holdings valued at each
+  collection's latest floor price;
 * ``collection_supply_daily``: per NFT collection and UTC day, the units
   minted and burnt and the supply they leave;
 * ``collection_holder_concentration``: per NFT collection, the units held,
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.fees import fee_wei
 from chainlens.operators.trades import CHAIN
+from chainlens.plans.network import collection_daily_prices
 from chainlens.plans.reports import named
 
 EVENT_KEY = ["evt_tx_hash", "evt_index"]
@@ -447,3 +450,33 @@ def eth_flows_by_wallet(transactions: DataFrame) -> DataFrame:
                          F.col("fee_wei")).cast(_UNITS)
     return daily.select("wallet", "day", "transactions_in", "transactions_out", "received_wei",
                         "sent_wei", "fee_wei", net.alias("net_wei"))
+
+
+FLOOR_VALUE_COLUMNS = ["wallet", "collections_held", "units_held", "priced_units",
+                       "floor_value_usd"]
+
+
+def wallet_floor_value(tables) -> DataFrame:
+    """Estimated NFT holdings value of every wallet at collection floor prices.
+
+    Each collection's price is the floor (lowest USD price per item) of its
+    latest base trading day that had a priced trade; a wallet's value is the
+    sum over its current holdings (``wallet_nft_holdings``) of units held
+    times that floor. Units of collections never priced are counted in
+    ``units_held`` but not in ``priced_units`` or the value. The latest
+    floors are one row per collection, joined to the holdings on the
+    collection, and the sums are combined map-side per wallet.
+    """
+    prices = collection_daily_prices(tables.nft_trades, tables.nft_collections)
+    latest = (prices.where(F.col("floor_usd").isNotNull())
+              .groupBy("nft_contract_address")
+              .agg(F.max(F.struct("day", "floor_usd")).getField("floor_usd").alias("__floor")))
+    held = wallet_nft_holdings(tables).join(latest, "nft_contract_address", "left")
+    priced = F.col("__floor").isNotNull()
+    return held.groupBy("wallet").agg(
+        F.count(F.lit(1)).alias("collections_held"),
+        F.sum("units_held").cast("long").alias("units_held"),
+        F.coalesce(F.sum(F.when(priced, F.col("units_held"))), F.lit(0)).cast("long")
+        .alias("priced_units"),
+        F.coalesce(F.sum(F.col("units_held") * F.col("__floor")), F.lit(0.0))
+        .alias("floor_value_usd"))

@@ -225,6 +225,10 @@ def wallet_nft_holdings_job(spark, tables_dir):
     return holdings.wallet_nft_holdings(_tables(spark, tables_dir))
 
 
+def wallet_floor_value_job(spark, tables_dir):
+    return holdings.wallet_floor_value(_tables(spark, tables_dir))
+
+
 def collection_holder_concentration_job(spark, tables_dir):
     return holdings.collection_holder_concentration(_tables(spark, tables_dir))
 

@@ -424,3 +424,21 @@ def test_reactivations_need_the_full_idle_gap(spark):
            for r in wallets.wallet_reactivations(t, 30).collect()}
     assert got == {(W, dt.date(2024, 3, 2)): (dt.date(2024, 1, 31), 30, 2),
                    (X, dt.date(2024, 3, 2)): (dt.date(2024, 1, 1), 60, 2)}
+
+
+def test_floor_value_uses_latest_priced_day(spark):
+    W, X = g.W, g.X
+    unpriced = g.A(1005)
+    erc721 = [transfer(1, g.C1, ZERO, W, "2024-03-01 10:00:00", 1, token_id="1"),
+              transfer(2, g.C4, ZERO, W, "2024-03-01 10:00:00", 2, token_id="7"),
+              transfer(3, unpriced, ZERO, W, "2024-03-01 10:00:00", 3, token_id="1"),
+              transfer(4, g.C4, ZERO, X, "2024-03-01 10:00:00", 4, token_id="8")]
+    t = g.golden_tables(spark)
+    t = tables_from_frames(spark, {"erc721_transfers": g.frame(spark, "erc721_transfers", erc721),
+                                   "nft_trades": t.nft_trades,
+                                   "nft_collections": t.nft_collections})
+    got = {r["wallet"]: (r["collections_held"], r["units_held"], r["priced_units"],
+                         r["floor_value_usd"])
+           for r in holdings.wallet_floor_value(t).collect()}
+    # Latest base floors: C1 3000 (Mar 3, the ethereum trade ignored), C4 1000 (Mar 8).
+    assert got == {W: (3, 3, 2, 4000.0), X: (1, 1, 1, 1000.0)}
