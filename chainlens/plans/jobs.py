@@ -338,6 +338,10 @@ def collection_daily_volume_job(spark, tables_dir):
     return network.collection_daily_volume(_tables(spark, tables_dir).nft_trades)
 
 
+def marketplace_daily_share_job(spark, tables_dir):
+    return network.marketplace_daily_share(_tables(spark, tables_dir).nft_trades)
+
+
 def collection_daily_prices_job(spark, tables_dir):
     t = _tables(spark, tables_dir)
     return network.collection_daily_prices(t.nft_trades, t.nft_collections)

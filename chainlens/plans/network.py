@@ -7,7 +7,7 @@ keeps a fixed-size summary per group however many rows a group has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.addresses import address_text, explorer_link, marketplace_link
@@ -95,6 +95,28 @@ def collection_daily_prices(trades: DataFrame, collections: DataFrame) -> DataFr
         "mean_usd", "top_usd", "usd_volume")
 
 
+def marketplace_daily_share(trades: DataFrame) -> DataFrame:
+    """Each marketplace's share of base NFT trades and USD volume per UTC day.
+
+    Trades count once however often their row repeats. Shares divide by the
+    day's totals over all marketplaces (NULL where the day's volume is zero
+    or unknown). The totals come from a window over the day on the
+    aggregated rows, at most one per marketplace, so no raw row is moved
+    twice.
+    """
+    rows = (on_chain(trades)
+            .select("tx_hash", "sub_tx_trade_id", "block_time", "project", "amount_usd")
+            .distinct())
+    daily = rows.groupBy(F.to_date("block_time").alias("day"), "project").agg(
+        F.count(F.lit(1)).alias("trades"), F.sum("amount_usd").alias("usd_volume"))
+    per_day = Window.partitionBy("day")
+    trade_share = F.col("trades") / F.sum("trades").over(per_day)
+    volume_share = F.col("usd_volume") / F.nullif(F.sum("usd_volume").over(per_day),
+                                                  F.lit(0.0))
+    return daily.select("day", "project", "trades", "usd_volume",
+                        trade_share.alias("trade_share"), volume_share.alias("volume_share"))
+
+
 def marketplace_daily_volume(trades: DataFrame) -> DataFrame:
     """Daily trades, USD volume and distinct traders per chain and marketplace.
 

@@ -1,5 +1,5 @@
 """The next row of a key across day boundaries, round-trip trades, daily
-collection prices and first sales after mint.
+collection prices, first sales after mint and marketplace shares.
 
 All rows here are made up for the tests.
 """
@@ -106,3 +106,18 @@ def test_first_sale_after_mint_skips_earlier_trades_and_later_mints(spark):
     assert (c4["sale_tx_hash"], c4["sold_by_minter"], c4["hours_to_sale"]) == (g.H(12), True, 1.0)
     c3 = got[(g.C3, "2")]
     assert (c3["sale_time"], c3["sold_by_minter"], c3["hours_to_sale"]) == (None, None, None)
+
+
+def test_marketplace_daily_share_splits_each_day(spark):
+    from chainlens.plans import network
+    trades = g.trade_rows()
+    trades[5]["project"] = "market_b"           # t6, beside t5 on March 3
+    trades.append(dict(trades[4]))              # a repeated copy of t5
+    t = g.golden_tables(spark, trades=trades)
+    got = {(r["day"], r["project"]): (r["trades"], r["trade_share"], r["volume_share"])
+           for r in network.marketplace_daily_share(t.nft_trades).collect()}
+    day = dt.date(2024, 3, 3)
+    assert got[(day, "market_a")] == (1, 0.5, pytest.approx(3000 / 10500))
+    assert got[(day, "market_b")] == (1, 0.5, pytest.approx(7500 / 10500))
+    # The ethereum trade on March 2 is another chain.
+    assert got[(dt.date(2024, 3, 2), "market_a")] == (1, 1.0, 1.0)
