@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.llm.html_text import extract_text
+from chainlens.llm.line_dedup import drop_lines, repeated_lines
+from chainlens.llm.near_dedup import near_duplicates
 from chainlens.llm.packing import byte_tokens, pack
 from chainlens.llm.shards import assign_shards
 from chainlens.llm.staging import read_columns
@@ -41,3 +43,15 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")
     return pack(docs.select(F.col("doc_id").alias("id"), byte_tokens(F.col("text")).alias("length")))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies every document belongs to, named by its smallest doc_id."""
+    docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")
+    return near_duplicates(docs.withColumnRenamed("doc_id", "id")).withColumnRenamed("id", "doc_id")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line, equal or within two edits."""
+    docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")
+    return drop_lines(docs, "doc_id", repeated_lines(docs.withColumnRenamed("doc_id", "id")))
