@@ -54,29 +54,36 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(own).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label every node with the smallest node of its component.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Label every node that has an edge to another with the smallest of its component.
 
-    ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``
-    (direction ignored, self-loops allowed). Returns (node, component,
-    component_size).
+    ``edges`` has ``src`` and ``dst`` (direction ignored, self-loops allowed).
+    Returns one row per node as (node, component), the smallest nodes included.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(edges.sparkSession)
     cur = (edges.where(F.col("src") != F.col("dst"))
            .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
            .distinct().checkpoint())
     for _ in range(MAX_ROUNDS):
-        cur = _small_star(_large_star(cur)).checkpoint()
-        # Converged when every edge points at a node with no smaller neighbour:
-        # then each component is a star around its minimum.
-        pending = cur.join(cur.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
-        if pending.isEmpty():
+        # Done when each component is a star around its minimum: every node on the
+        # left has one edge, and no target stands on the left itself.
+        roles = cur.select("src").unionAll(cur.select("dst").distinct())
+        if roles.groupBy("src").count().where("count > 1").isEmpty():
             break
+        cur = _small_star(_large_star(cur)).checkpoint()
     else:
         raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
-    labels = cur.select(F.col("src").alias("node"), F.col("dst").alias("component"))
-    labelled = nodes.distinct().join(labels, "node", "left").select(
+    roots = cur.select("dst").distinct().select(F.col("dst").alias("node"), F.col("dst").alias("component"))
+    return cur.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(roots)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node of its component.
+
+    ``nodes`` has one column ``node``; for ``edges`` see :func:`component_labels`.
+    Returns (node, component, component_size).
+    """
+    labelled = nodes.distinct().join(component_labels(edges), "node", "left").select(
         "node", F.coalesce(F.col("component"), F.col("node")).alias("component"))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labelled.join(sizes, "component").select("node", "component", "component_size")

@@ -12,18 +12,16 @@ def _data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="chainlens-tests-")
-    session = (SparkSession.builder.master("local[*]")
+    builder = (SparkSession.builder.master("local[*]")
                .appName("chainlens-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-               .getOrCreate())
+               .config("spark.checkpoint.dir", os.path.join(scratch, "shared"))
+               .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse")))
+    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
 
 

@@ -1,11 +1,13 @@
 """Trader groups against union-find; sketches against exact counts."""
 
 import os
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from chainlens.operators.graph import connected_components
 from chainlens.plans import network, wallets
 from chainlens.sources.tables import load_tables
 
@@ -39,6 +41,20 @@ def test_linked_trader_groups(spark, data_dir, folder):
     assert got == want
 
 
+def test_components_of_many_random_graphs(spark):
+    rng = random.Random(11)
+    edges, nodes = [], []
+    for graph in range(400):
+        size = rng.randint(2, 12)
+        ids = [graph * 100 + i for i in rng.sample(range(100), size)]
+        nodes += ids
+        edges += [(rng.choice(ids), rng.choice(ids)) for _ in range(rng.randint(1, size + 2))]
+    got = connected_components(spark.createDataFrame([(n,) for n in nodes], "node long"),
+                               spark.createDataFrame(edges, "src long, dst long")).collect()
+    assert len(got) == len(nodes)
+    assert {r[0]: (r[1], r[2]) for r in got} == components_by_hand(edges, nodes)
+
+
 @pytest.fixture(scope="module")
 def tx(spark, data_dir):
     return load_tables(spark, os.path.join(data_dir, "sf0.01")).transactions
