@@ -58,6 +58,22 @@ def substring_keys(hasher: Hasher, sums: np.ndarray, start: np.ndarray, end: np.
                 yield mix(hasher.span(sums, at, at + size) + (length * (EDITS + 1) + i).astype("uint64"))
 
 
+# Bigram classes whose parity changes when one byte is replaced: two go, two come.
+FLIPS = 4 * EDITS
+
+
+def parities(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For each line, 64 bits with the parities of its counts of bigram classes.
+
+    One edit flips at most four bits, so lines that differ in more than ``FLIPS`` bits
+    are further apart than ``EDITS``.
+    """
+    pair = data[:-1].astype("uint64") * np.uint64(0x9E3779B97F4A7C15) ^ data[1:] * np.uint64(0xD1B54A32D192ED03)
+    upto = np.zeros(len(data) + 1, "uint64")
+    np.bitwise_xor.accumulate(np.uint64(1) << (mix(pair) >> np.uint64(58)), out=upto[1:len(data)])
+    return upto[np.maximum(end - 1, start)] ^ upto[start]
+
+
 def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = Hasher()
     for batch in batches:
@@ -66,7 +82,8 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             long = end - start >= SHORTEST
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(row[long] + first)), pa.array(number[long].astype("int32")),
-                 pa.array(key[long].view("int64"))], ["id", "line", "line_id"])
+                 pa.array(key[long].view("int64")), pa.array(parities(data, start[long], end[long]).view("int64"))],
+                ["id", "line", "line_id", "trait"])
 
 
 def _list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +174,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     an id are one document.
     """
     texts = docs.where("id IS NOT NULL AND text IS NOT NULL").select(F.col("id").cast("long").alias("id"), "text")
-    lines = stage(texts.mapInArrow(_list_lines, "id long, line int, line_id long"), "lines")
+    lines = stage(texts.mapInArrow(_list_lines, "id long, line int, line_id long, trait long"), "lines")
     shared = Window.partitionBy("key")
     buckets = stage(texts.select("text").mapInArrow(_list_keys, "key long, id long")
                     .withColumn("low", F.min("id").over(shared)).withColumn("high", F.max("id").over(shared))
@@ -170,7 +187,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         both = pairs.join(involved.toDF("a", "line_a"), "a").join(involved.toDF("b", "line_b"), "b")
         return both.mapInArrow(_verify, "a long, b long")
 
-    labels, _ = matched_classes(buckets, verify)
+    traits = lines.groupBy(F.col("line_id").alias("id")).agg(F.min("trait").alias("trait"))
+    labels, _ = matched_classes(
+        buckets, verify, traits, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= FLIPS)
     first = (lines.groupBy("line_id").agg(F.min(F.struct("id", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
              .join(labels.withColumnRenamed("node", "line_id"), "line_id", "left"))
     by_class = Window.partitionBy(F.coalesce("component", "line_id"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.llm.staging import stage
@@ -30,30 +30,34 @@ def _with_pivots(buckets: DataFrame) -> DataFrame:
             .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
 
 
-def _across_classes(buckets: DataFrame, labels: DataFrame, compared: DataFrame) -> DataFrame:
-    """Pairs that share a bucket, stand in different classes and weren't compared."""
+def _across_classes(buckets: DataFrame, labels: DataFrame, compared: DataFrame, traits: DataFrame,
+                    possible: Callable[[Column, Column], Column]) -> DataFrame:
+    """Pairs that share a bucket, stand in different classes, weren't compared and can match."""
     labelled = buckets.join(labels.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "id", F.coalesce("component", "id").alias("component"))
     mixed = labelled.groupBy("key").agg(
         F.min("component").alias("c0"), F.max("component").alias("c1"), F.count(F.lit(1)).alias("n")
     ).where("c0 < c1 AND n > 3").select("key")  # pivots cover every pair of three
-    rest = labelled.join(mixed, "key")
-    left, right = rest.toDF("key", "a", "ca"), rest.toDF("key", "b", "cb")
-    return (left.join(right, "key").where("a < b AND ca != cb").select("a", "b").distinct()
+    rest = labelled.join(mixed, "key").join(traits, "id").select("key", "id", "component", "trait")
+    left, right = rest.toDF("key", "a", "ca", "ta"), rest.toDF("key", "b", "cb", "tb")
+    return (left.join(right, (left["key"] == right["key"]) & F.expr("a < b AND ca != cb")
+                      & possible(F.col("ta"), F.col("tb"))).select("a", "b").distinct()
             .join(compared, ["a", "b"], "left_anti"))
 
 
-def matched_classes(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+def matched_classes(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame], traits: DataFrame,
+                    possible: Callable[[Column, Column], Column]) -> tuple[DataFrame, DataFrame]:
     """Join items into classes linked by verified matches.
 
     ``buckets`` has (key, id), both longs; ``verify`` keeps the true matches of a
-    table of pairs (a, b). Returns the labels (node, component) of all items with a
+    table of pairs (a, b). ``traits`` has a cheap summary of every item (id, trait),
+    and ``possible`` is false only for traits of items that cannot match. Returns the labels (node, component) of all items with a
     match, the component being the smallest id, and the matches found (a, b).
     """
     pairs = stage(_with_pivots(buckets), "pairs")
     links = stage(verify(pairs), "links")
     labels = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    rest = stage(_across_classes(buckets, labels, pairs), "rest")
+    rest = stage(_across_classes(buckets, labels, pairs, traits, possible), "rest")
     if not rest.isEmpty():
         links = stage(links.unionByName(verify(rest)), "all-links")
         labels = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))

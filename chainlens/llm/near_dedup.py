@@ -84,7 +84,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     salts = mix(np.arange(1, BANDS + 1, dtype="uint64"))
     for batch in batches:
         for first, end, data, bounds in chunks(batch.column("text")):
-            marks = signatures(*shingles(hasher, data, bounds, WIDTH), end - first)
+            row, key, count = shingles(hasher, data, bounds, WIDTH)
+            marks = signatures(row, key, count, end - first)
             keys = np.zeros((end - first, BANDS), "uint64")
             for i in range(BAND_SIZE):
                 keys = mix(keys + marks[:, i::BAND_SIZE])
@@ -92,7 +93,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             offsets = np.arange(0, keys.size + 1, BANDS, dtype="int32")
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").slice(first, end - first), batch.column("copy_key").slice(first, end - first),
-                 pa.ListArray.from_arrays(offsets, keys.ravel().view("int64"))], ["id", "copy_key", "bands"])
+                 pa.ListArray.from_arrays(offsets, keys.ravel().view("int64")),
+                 pa.array(np.bincount(row, count, minlength=end - first).astype("int64"))],
+                ["id", "copy_key", "bands", "size"])
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +132,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.where("id IS NOT NULL").select(
         F.col("id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     signed = stage(texts.withColumn("copy_key", F.unhex(F.md5("text"))).mapInArrow(
-        _sign, "id long, copy_key binary, bands array<long>"), "signed")
+        _sign, "id long, copy_key binary, bands array<long>, size long"), "signed")
     copies = stage(signed.groupBy("copy_key").agg(F.min("id").alias("first_id")), "copies")
     buckets = (signed.join(copies.select(F.col("first_id").alias("id")), "id", "left_semi")
                .select("id", F.explode("bands").alias("key")).where("key != 0"))
@@ -141,7 +144,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return (both.mapInArrow(_overlaps, "a long, b long, similarity double")
                 .where(F.col("similarity") >= SIMILARITY).select("a", "b"))
 
-    labels, _ = matched_classes(buckets, verify)
+    sizes = signed.join(copies.select(F.col("first_id").alias("id")), "id", "left_semi").groupBy("id").agg(
+        F.max("size").alias("trait"))
+    labels, _ = matched_classes(
+        buckets, verify, sizes, lambda a, b: F.least(a, b) >= SIMILARITY * F.greatest(a, b))
     first = signed.select("id", "copy_key").join(copies, "copy_key").select("id", "first_id")
     classed = first.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
     return classed.groupBy("id").agg(F.min(F.coalesce("component", "first_id")).alias("class_id"))
