@@ -151,3 +151,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = signed.select("id", "copy_key").join(copies, "copy_key").select("id", "first_id")
     classed = first.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
     return classed.groupBy("id").agg(F.min(F.coalesce("component", "first_id")).alias("class_id"))
+
+
+def drop_near_copies(docs: DataFrame, id_column: str) -> DataFrame:
+    """``docs`` (with a column ``text``) with the first document of every class of near copies.
+
+    Of rows that repeat an id one stays; rows without an id all stay.
+    """
+    classes = stage(near_duplicates(docs.select(F.col(id_column).alias("id"), "text")), "classes")
+    copies = classes.where("id != class_id").select(F.col("id").alias(id_column))
+    kept = docs.join(broadcast_within(copies), id_column, "left_anti").select(docs.columns)
+    repeated = stage(docs.where(F.col(id_column).isNotNull()).groupBy(id_column).count().where("count > 1")
+                     .select(id_column), "repeated")
+    if repeated.isEmpty():
+        return kept
+    repeated = broadcast_within(repeated)
+    return (kept.join(repeated, id_column, "left_anti").select(docs.columns)
+            .unionByName(kept.join(repeated, id_column, "left_semi").dropDuplicates([id_column])))

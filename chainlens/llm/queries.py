@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlens.llm.decontaminate import benchmark_passages
 from chainlens.llm.html_text import extract_text
 from chainlens.llm.line_dedup import drop_lines, repeated_lines
 from chainlens.llm.near_dedup import near_duplicates
 from chainlens.llm.packing import byte_tokens, pack
+from chainlens.llm.quality import fit_quality, quality
 from chainlens.llm.shards import assign_shards
 from chainlens.llm.staging import read_columns
 
@@ -55,3 +57,27 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Every document without the lines that repeat an earlier line, equal or within two edits."""
     docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")
     return drop_lines(docs, "doc_id", repeated_lines(docs.withColumnRenamed("doc_id", "id")))
+
+
+#: Columns of documents that the metadata view of the quality classifier reads.
+METADATA = ("lang", "source", "n_chars")
+
+
+def document_quality(docs: DataFrame, tables_dir: str):
+    """A column with the quality scores of ``docs``, fitted on the labels of ``tables_dir``."""
+    labels = read_columns(docs.sparkSession, tables_dir, "labels", "doc_id", "quality").toDF("id", "good")
+    model = fit_quality(docs.select(F.col("doc_id").alias("id"), "text", *METADATA), labels, METADATA)
+    return quality(model, F.col("text"), *map(F.col, METADATA))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality scores of every document, and whether to keep it."""
+    docs = read_columns(spark, tables_dir, "documents", "doc_id", "text", *METADATA)
+    return docs.select("doc_id", document_quality(docs, tables_dir).alias("quality")).select("doc_id", "quality.*")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the edits it was found at."""
+    docs = read_columns(spark, tables_dir, "documents", "doc_id", "text").withColumnRenamed("doc_id", "id")
+    benchmark = read_columns(spark, tables_dir, "benchmark", "item_id", "text")
+    return benchmark_passages(docs, benchmark).withColumnRenamed("id", "doc_id")
