@@ -9,6 +9,7 @@ from chainlens.llm.decontaminate import benchmark_passages
 from chainlens.llm.html_text import extract_text
 from chainlens.llm.line_dedup import drop_lines, repeated_lines
 from chainlens.llm.near_dedup import near_duplicates
+from chainlens.llm.neighbours import nearest
 from chainlens.llm.packing import byte_tokens, pack
 from chainlens.llm.quality import fit_quality, quality
 from chainlens.llm.shards import assign_shards
@@ -81,3 +82,10 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_columns(spark, tables_dir, "documents", "doc_id", "text").withColumnRenamed("doc_id", "id")
     benchmark = read_columns(spark, tables_dir, "benchmark", "item_id", "text")
     return benchmark_passages(docs, benchmark).withColumnRenamed("id", "doc_id")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product of every twentieth one."""
+    vectors = read_columns(spark, tables_dir, "embeddings", "vec_id", "embedding").toDF("id", "vector")
+    queries = vectors.where("id % 20 = 0").select("id")
+    return nearest(vectors, queries, 20).withColumnRenamed("id", "vec_id").select("query_id", "rank", "vec_id", "score")
