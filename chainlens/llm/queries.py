@@ -14,6 +14,7 @@ from chainlens.llm.packing import byte_tokens, pack
 from chainlens.llm.quality import fit_quality, quality
 from chainlens.llm.shards import assign_shards
 from chainlens.llm.staging import read_columns
+from chainlens.llm.substring_dedup import drop_repeated_strings
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,3 +90,11 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read_columns(spark, tables_dir, "embeddings", "vec_id", "embedding").toDF("id", "vector")
     queries = vectors.where("id % 20 = 0").select("id")
     return nearest(vectors, queries, 20).withColumnRenamed("id", "vec_id").select("query_id", "rank", "vec_id", "score")
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once strings of 50 bytes from earlier ones are cut."""
+    docs = read_columns(spark, tables_dir, "documents", "doc_id", "text").withColumnRenamed("doc_id", "id")
+    return drop_repeated_strings(docs).select(
+        F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
