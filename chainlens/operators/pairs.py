@@ -25,6 +25,10 @@ from chainlens.operators.windows import running_sums
 
 TOKEN = ["nft_contract_address", "token_id"]
 
+# Amounts are added up exactly, so that equal purchases and sales leave no residue.
+AMOUNT = "decimal(28,18)"
+TOTAL = "decimal(38,17)"
+
 
 def sell_pair_stats(sides: DataFrame, keys: Sequence[str] = ("wallet",),
                     amount_col: str = "amount_original") -> DataFrame:
@@ -43,16 +47,20 @@ def sell_pair_stats(sides: DataFrame, keys: Sequence[str] = ("wallet",),
         *keys, *TOKEN, "block_time", "direction", amount.alias("__amt"),
         F.when(is_buy, F.lit(1)).alias("__buy"),
         F.when(is_buy & amount.isNotNull(), F.lit(1)).alias("__buy_nn"),
-        F.when(is_buy, amount).alias("__buy_amt"))
+        F.when(is_buy, amount).try_cast("decimal(38,18)").alias("__buy_amt"))
     ev = running_sums(ev, [*keys, *TOKEN], "block_time",
                       {"__before": "__buy", "__nn_before": "__buy_nn",
                        "__amt_before": "__buy_amt"}, strict=True)
     nn = F.coalesce(F.col("__nn_before"), F.lit(0))
+    exact = F.try_subtract(F.try_multiply(F.col("__amt").try_cast(AMOUNT), nn.cast("decimal(9,0)")),
+                           F.col("__amt_before")).try_cast(TOTAL)
+    # Single amounts of 10^10 and more leave the exact range.
+    rounded = (F.col("__amt") * nn - F.col("__amt_before").cast("double")).try_cast(TOTAL)
     priced = F.when(F.col("__amt").isNotNull(), nn).otherwise(F.lit(0))
     return ev.where(F.col("direction") == "SELL").select(
         *keys, *TOKEN, F.col("block_time").alias("sell_time"),
         F.coalesce(F.col("__before"), F.lit(0)).cast("long").alias("pairs"),
-        F.when(priced > 0, F.col("__amt") * nn - F.col("__amt_before")).alias("profit_part"),
+        F.when(priced > 0, F.coalesce(exact, rounded)).alias("profit_part"),
         priced.cast("long").alias("priced_pairs"))
 
 
@@ -64,7 +72,7 @@ def pair_totals(stats: DataFrame, group: Sequence[str]) -> DataFrame:
     """
     return (stats.where(F.col("pairs") > 0)
             .groupBy(*group)
-            .agg(F.sum("profit_part").alias("total_profit_eth"),
+            .agg(F.try_sum("profit_part").cast("double").alias("total_profit_eth"),
                  F.sum("pairs").alias("items_sold"),
                  F.max("sell_time").alias("last_sale_time")))
 

@@ -18,11 +18,6 @@ ETH_PRICE_SYMBOL = "WETH"
 NATIVE_CURRENCY_LABEL = "ETH"
 
 
-def direction_for(wallet: Column) -> Column:
-    """'SELL' when ``wallet`` is the seller, else 'BUY'."""
-    return F.when(F.col("seller") == wallet, F.lit("SELL")).otherwise(F.lit("BUY"))
-
-
 def trade_sides(trades: DataFrame) -> DataFrame:
     """One row per trade and side: ``wallet`` and ``direction`` prepended.
 

@@ -108,6 +108,12 @@ def erc721_owners(erc721: DataFrame) -> DataFrame:
     return last.select("contract_address", "token_id", F.col("__last.to").alias("holder"))
 
 
+def _whole_units(text: Column) -> Column:
+    """Decimal digits as an exact amount; one too long for it counts as 10^36, not as nothing."""
+    huge = F.when(text.rlike("^[0-9]+$"), F.lit("1" + "0" * 36).cast(_UNITS))
+    return F.coalesce(text.try_cast(_UNITS), huge)
+
+
 def erc1155_movements(single: DataFrame, batch: DataFrame, *extra: str) -> DataFrame:
     """(contract_address, id, from, to, value, *extra): one row per token id moved.
 
@@ -117,14 +123,14 @@ def erc1155_movements(single: DataFrame, batch: DataFrame, *extra: str) -> DataF
     along unchanged (such as ``evt_block_time``).
     """
     s = distinct_events(single, "contract_address", "id", "from", "to", "value", *extra).select(
-        "contract_address", "id", "from", "to", F.col("value").cast("long").alias("value"),
+        "contract_address", "id", "from", "to", F.col("value").cast(_UNITS).alias("value"),
         *extra)
     pairs = F.arrays_zip(F.split(F.col("ids"), ",").alias("id"),
                          F.split(F.col("values"), ",").alias("value"))
     b = (distinct_events(batch, "contract_address", "from", "to", "ids", "values", *extra)
          .select("contract_address", "from", "to", *extra, F.explode(pairs).alias("__p"))
          .select("contract_address", F.trim(F.col("__p.id")).alias("id"), "from", "to",
-                 F.trim(F.col("__p.value")).try_cast("long").alias("value"), *extra))
+                 _whole_units(F.trim(F.col("__p.value"))).alias("value"), *extra))
     return s.unionByName(b).where(F.col("id").isNotNull())
 
 
@@ -148,7 +154,7 @@ def held_units(erc721: DataFrame, single: DataFrame, batch: DataFrame) -> DataFr
     a balance is spent, so its collection still shows.
     """
     owners = erc721_owners(erc721).select("contract_address", "holder",
-                                          F.lit(1).cast("long").alias("units"))
+                                          F.lit(1).cast(_UNITS).alias("units"))
     balances = erc1155_balances(single, batch)
     positive = F.col("balance") > 0
     held = balances.select("contract_address", F.when(positive, F.col("holder")).alias("holder"),
@@ -156,7 +162,7 @@ def held_units(erc721: DataFrame, single: DataFrame, batch: DataFrame) -> DataFr
     live = ~F.col("holder").isin(F.lit(ZERO_ADDRESS), F.lit(DEAD_ADDRESS))
     return owners.unionByName(held).select(
         "contract_address", F.when(live, F.col("holder")).alias("holder"),
-        F.when(live, F.col("units")).otherwise(0).cast("long").alias("units"))
+        F.when(live, F.col("units")).otherwise(0).cast(_UNITS).alias("units"))
 
 
 def current_holdings(erc721: DataFrame, single: DataFrame, batch: DataFrame) -> DataFrame:
@@ -196,7 +202,7 @@ def collection_holder_concentration(tables) -> DataFrame:
     u = F.when(held, F.col("units"))
     agg = per.groupBy(F.col("contract_address").alias("nft_contract_address")).agg(
         F.count("holder").alias("holders"),
-        F.coalesce(F.sum(u), F.lit(0)).cast("long").alias("units_held"),
+        F.coalesce(F.sum(u), F.lit(0)).cast(_UNITS).alias("units_held"),
         F.max(u).alias("largest_holding"),
         F.sum(u.cast("double") * u.cast("double")).alias("__sq"))
     total = F.nullif(F.col("units_held"), F.lit(0)).cast("double")
@@ -337,7 +343,7 @@ def collection_supply_daily(tables) -> DataFrame:
     day = F.to_date("evt_block_time").alias("day")
     t721 = distinct_events(tables.erc721_transfers, "contract_address", "evt_block_time",
                            "from", "to").select("contract_address", day, "from", "to",
-                                                F.lit(1).cast("long").alias("units"))
+                                                F.lit(1).cast(_UNITS).alias("units"))
     t1155 = erc1155_movements(tables.erc1155_single, tables.erc1155_batch,
                               "evt_block_time").select(
         "contract_address", day, "from", "to", F.col("value").alias("units"))
@@ -345,8 +351,8 @@ def collection_supply_daily(tables) -> DataFrame:
     mint = F.col("from") == F.lit(ZERO_ADDRESS)
     moves = t721.unionByName(t1155).where(mint | burn)
     daily = moves.groupBy(F.col("contract_address").alias("nft_contract_address"), "day").agg(
-        F.coalesce(F.sum(F.when(mint, F.col("units"))), F.lit(0)).cast("long").alias("minted"),
-        F.coalesce(F.sum(F.when(burn, F.col("units"))), F.lit(0)).cast("long").alias("burnt"))
+        F.coalesce(F.sum(F.when(mint, F.col("units"))), F.lit(0)).cast(_UNITS).alias("minted"),
+        F.coalesce(F.sum(F.when(burn, F.col("units"))), F.lit(0)).cast(_UNITS).alias("burnt"))
     upto = (Window.partitionBy("nft_contract_address").orderBy("day")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = daily.withColumn("supply", F.sum(F.col("minted") - F.col("burnt")).over(upto))
@@ -372,10 +378,15 @@ def wallet_nft_holdings(tables) -> DataFrame:
            .groupBy(F.col("holder").alias("wallet"),
                     F.col("contract_address").alias("nft_contract_address"))
            .agg(F.count(F.lit(1)).alias("tokens_held"),
-                F.sum("units").cast("long").alias("units_held")))
+                F.sum("units").cast(_UNITS).alias("units_held")))
     return named(per, tables.nft_collections).select(*WALLET_HOLDING_COLUMNS)
 
 
+def _sum_or_zero(amount: Column) -> Column:
+    """Exact sum: 0 where there is nothing to add, NULL where the sum does not fit."""
+    return F.when(F.count(amount) == 0, F.lit(0).cast(_UNITS)).otherwise(F.try_sum(amount))
+
+
 TOKEN_ACTIVITY_COLUMNS = ["contract_address", "symbol", "day", "transfers", "senders",
                           "receivers", "amount_raw", "amount", "minted_raw", "burnt_raw"]
 
@@ -396,13 +407,12 @@ def token_daily_activity(erc20: DataFrame, tokens: DataFrame) -> DataFrame:
     value = F.col("value").cast(_UNITS)
     burn = F.col("to").isin(F.lit(ZERO_ADDRESS), F.lit(DEAD_ADDRESS))
     mint = F.col("from") == F.lit(ZERO_ADDRESS)
-    zero = F.lit(0).cast(_UNITS)
     daily = ev.groupBy("contract_address", F.to_date("evt_block_time").alias("day")).agg(
         F.count(F.lit(1)).alias("transfers"),
         F.countDistinct("from").alias("senders"), F.countDistinct("to").alias("receivers"),
         F.try_sum(value).alias("amount_raw"),
-        F.coalesce(F.try_sum(F.when(mint, value)), zero).alias("minted_raw"),
-        F.coalesce(F.try_sum(F.when(burn, value)), zero).alias("burnt_raw"))
+        _sum_or_zero(F.when(mint, value)).alias("minted_raw"),
+        _sum_or_zero(F.when(burn, value)).alias("burnt_raw"))
     listed = (tokens.where(F.col("blockchain") == F.lit(CHAIN))
               .select("contract_address", "symbol", "decimals").distinct())
     out = daily.join(listed, "contract_address", "left")
@@ -445,7 +455,7 @@ def eth_flows_by_wallet(transactions: DataFrame) -> DataFrame:
         F.sum("n_in").cast("long").alias("transactions_in"),
         F.sum("n_out").cast("long").alias("transactions_out"),
         F.try_sum("amt_in").alias("received_wei"), F.try_sum("amt_out").alias("sent_wei"),
-        F.coalesce(F.try_sum("fee"), zero).alias("fee_wei"))
+        _sum_or_zero(F.col("fee")).alias("fee_wei"))
     net = F.try_subtract(F.try_subtract(F.col("received_wei"), F.col("sent_wei")),
                          F.col("fee_wei")).cast(_UNITS)
     return daily.select("wallet", "day", "transactions_in", "transactions_out", "received_wei",
@@ -475,8 +485,8 @@ def wallet_floor_value(tables) -> DataFrame:
     priced = F.col("__floor").isNotNull()
     return held.groupBy("wallet").agg(
         F.count(F.lit(1)).alias("collections_held"),
-        F.sum("units_held").cast("long").alias("units_held"),
-        F.coalesce(F.sum(F.when(priced, F.col("units_held"))), F.lit(0)).cast("long")
+        F.sum("units_held").cast(_UNITS).alias("units_held"),
+        F.coalesce(F.sum(F.when(priced, F.col("units_held"))), F.lit(0)).cast(_UNITS)
         .alias("priced_units"),
         F.coalesce(F.sum(F.col("units_held") * F.col("__floor")), F.lit(0.0))
         .alias("floor_value_usd"))

@@ -27,8 +27,7 @@ def date_consistency(tables) -> DataFrame:
         df = tables.table(name)
         parts.append(df.agg(
             F.count(F.lit(1)).alias("rows"),
-            F.sum(F.when(F.to_date(tcol) != F.col(dcol), 1).otherwise(0)).cast("long")
-            .alias("mismatched")).select(F.lit(name).alias("table_name"), "rows", "mismatched"))
+            F.count(F.when(F.to_date(tcol) != F.col(dcol), 1)).alias("mismatched")).select(F.lit(name).alias("table_name"), "rows", "mismatched"))
     return reduce(DataFrame.unionByName, parts)
 
 

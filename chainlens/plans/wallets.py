@@ -172,7 +172,7 @@ def top_profitable_wallets(trades: DataFrame, n: int = 10) -> DataFrame:
     if n is None or n < 0:
         raise ValueError(f"n must be a non-negative integer, got {n!r}")
     stats = _floor_stats(trades).where(F.col("pairs") > 0)
-    per = stats.groupBy("wallet").agg(F.sum("profit_part").alias("total_profit"),
+    per = stats.groupBy("wallet").agg(F.try_sum("profit_part").cast("double").alias("total_profit"),
                                       F.sum("pairs").alias("items_sold"))
     top = (per.where(F.col("total_profit").isNotNull())
            .orderBy(F.col("total_profit").desc(), "wallet").limit(n))

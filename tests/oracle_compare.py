@@ -38,7 +38,7 @@ def norm(v):
             return 0.0
         return float(f"{v:.9g}")
     if isinstance(v, Decimal):
-        return str(v.normalize()) if v != 0 else "0"
+        return int(v) if v == v.to_integral_value() else str(v.normalize())
     if isinstance(v, int):
         return v
     if isinstance(v, dt.datetime):

@@ -442,3 +442,15 @@ def test_floor_value_uses_latest_priced_day(spark):
            for r in holdings.wallet_floor_value(t).collect()}
     # Latest base floors: C1 3000 (Mar 3, the ethereum trade ignored), C4 1000 (Mar 8).
     assert got == {W: (3, 3, 2, 4000.0), X: (1, 1, 1, 1000.0)}
+
+
+def test_amounts_beyond_64_and_128_bits(spark):
+    row = transfer(1, g.C1, ZERO, g.W, "2024-03-01 10:00:00", 5, ids="7,8", values=f"{10**19},{10**45}", operator=g.W)
+    mint = transfer(2, g.C2, ZERO, g.W, "2024-03-01 10:00:00", 5, value=Decimal(9 * 10**37))
+    frames = {"erc1155_batch": g.frame(spark, "erc1155_batch", [row]),
+              "erc20_transfers": g.frame(spark, "erc20_transfers", [mint, {**mint, "evt_index": 9}])}
+    t = tables_from_frames(spark, frames)
+    assert [r["holders"] for r in holdings.collection_holders(t).collect()] == [1]
+    assert holdings.collection_holder_concentration(t).collect()[0]["units_held"] == 10**19 + 10**36
+    day = holdings.token_daily_activity(t.erc20_transfers, t.erc20_tokens).collect()[0]
+    assert day["minted_raw"] is None and day["burnt_raw"] == 0

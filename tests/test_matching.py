@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chainlens.operators.pairs import fifo_matches, pair_totals, sell_pair_stats
 from chainlens.operators.trades import trade_sides
-from chainlens.plans import wallets
+from chainlens.plans import reports, wallets
 from chainlens.sources.tables import load_tables
 from tests import golden as g
 
@@ -113,3 +113,37 @@ def test_holding_periods_match_python_queue(spark, data_dir, folder):
             assert r["realized_profit"] is None
         else:
             assert r["realized_profit"] == pytest.approx(w["profit"])
+
+
+def round_trips(collection, bought, sold):
+    """Trades of one wallet that buys a token at each price of ``bought``, then sells it at each of ``sold``."""
+    trades = [("t", "base", f"2024-03-{i + 1:02d} 10:00:00", i, collection, "7",
+               *((g.X, g.W) if i < len(bought) else (g.W, g.X)), g.NATIVE, amount, 100.0)
+              for i, amount in enumerate(bought + sold)]
+    return trades
+
+
+def test_profit_of_equal_purchases_and_sales_is_exactly_zero(spark):
+    even = round_trips(g.C1, [0.1] * 6, [0.1])
+    t = g.golden_tables(spark, trades=g.trade_rows(even))
+    assert reports.top_collections(t, g.WALLET_TEXT, "Past Month", g.AS_OF, 10).count() == 0
+    summary = {r["wallet"]: r for r in wallets.collection_profit_summary(t).collect()}
+    assert summary[g.W]["total_profit_eth"] == 0.0 and summary[g.W]["items_sold"] == 6
+
+
+def test_equal_profits_rank_by_contract(spark):
+    # 0.3 - 0.1 and 0.7 - 0.5 are both 0.2, though not as doubles.
+    trades = round_trips(g.C2, [0.1], [0.3]) + round_trips(g.C1, [0.5], [0.7])
+    t = g.golden_tables(spark, trades=g.trade_rows(trades))
+    top = reports.top_collections(t, g.WALLET_TEXT, "Past Month", g.AS_OF, 10).collect()
+    assert [r["total_profit_eth"] for r in top] == [0.2, 0.2]
+    assert [g.C1.hex() in r["opensea_link"] for r in top] == [True, False]
+
+
+def test_every_purchase_pairs_with_each_later_sale(spark):
+    trades = round_trips(g.C1, [1.0, 2.0], [5.0, 4.0])
+    t = g.golden_tables(spark, trades=g.trade_rows(trades))
+    pairs = [r for r in wallets.buy_sell_pairs(t.nft_trades).collect() if r["wallet"] == g.W]
+    assert sorted(r["profit"] for r in pairs) == [2.0, 3.0, 3.0, 4.0]
+    best = wallets.top_profitable_wallets(t.nft_trades, 1).collect()[0]
+    assert (best["wallet"], best["total_profit"], best["items_sold"]) == (g.W, 12.0, 4)
