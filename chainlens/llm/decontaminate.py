@@ -61,22 +61,26 @@ class _Class:
         self.grams = max(1, self.length - GRAM + 1 - edits * GRAM)
         rng = np.random.default_rng(seed)
         steps = self.length * 3 // 2
-        self.moves = rng.integers(0, 2, (WALKS, steps, 256), dtype="int8")
-        self.sampled = [[np.sort(rng.choice(steps, min(SAMPLED, steps), replace=False)) for _ in range(SAMPLES)]
+        self.moves = rng.integers(0, 2, (WALKS, steps, 256), dtype="int32")
+        self.sampled = [[set(rng.choice(steps, min(SAMPLED, steps), replace=False).tolist()) for _ in range(SAMPLES)]
                         for _ in range(WALKS)]
         sizes = np.array([len(t) for _, t in items])
-        ends = np.cumsum(sizes)
-        keys = self.keys(np.frombuffer(b"".join(t for _, t in items), "uint8"), ends - sizes, ends)
+        keys = self.keys(np.frombuffer(b"".join(t for _, t in items), "uint8"), np.cumsum(sizes) - sizes)
         order = np.argsort(keys, axis=1)
         self.order, self.sorted = order, np.take_along_axis(keys, order, 1)
 
-    def keys(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """One line per key: the sampled steps of the walks from every start."""
+    def keys(self, data: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """One line per key: the sampled steps of the walks from every start.
+
+        A walk gets three quarters of the way through an item on average, so what follows the
+        item or the text hardly ever counts.
+        """
         out = []
+        data = np.append(data, np.zeros(self.moves.shape[1] + 1, "uint8"))
         for moves, samples in zip(self.moves, self.sampled):
-            at, found = start.copy(), [np.zeros(len(start), "uint64") for _ in samples]
+            at, found = start.astype("int32"), [np.zeros(len(start), "uint64") for _ in samples]
             for step, move in enumerate(moves):
-                char = np.where(at < end, data[np.minimum(at, len(data) - 1)], 0)
+                char = data[at]
                 for i, steps in enumerate(samples):
                     if step in steps:
                         found[i] = mix(found[i] + char + np.uint64(step << 8))
@@ -84,10 +88,10 @@ class _Class:
             out += found
         return np.array(out)
 
-    def candidates(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, int]]:
+    def candidates(self, data: np.ndarray, start: np.ndarray) -> list[tuple[int, int]]:
         """(start, item) pairs that share a key."""
         pairs = set()
-        for keys, known, order in zip(self.keys(data, start, end), self.sorted, self.order):
+        for keys, known, order in zip(self.keys(data, start), self.sorted, self.order):
             low, high = np.searchsorted(known, keys, "left"), np.searchsorted(known, keys, "right")
             for w in np.flatnonzero(low < high):
                 pairs.update((int(start[w]), int(i)) for i in order[low[w]:high[w]])
@@ -135,10 +139,7 @@ def _search(items: list[tuple[int, bytes]]):
                     start = np.flatnonzero(hits[ahead:] - hits[:-ahead] >= group.grams)
                     if not len(start):
                         continue
-                    row = np.searchsorted(bounds, start, "right") - 1
-                    inside = row < len(bounds) - 1
-                    start, row = start[inside], row[inside]
-                    for at, i in group.candidates(data, start, bounds[row + 1]):
+                    for at, i in group.candidates(data, start):
                         item, text = group.items[i]
                         row_at = int(np.searchsorted(bounds, at, "right")) - 1
                         allowed = int(len(text) * EDITED)
