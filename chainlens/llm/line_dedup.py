@@ -187,8 +187,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         both = pairs.join(involved.toDF("a", "line_a"), "a").join(involved.toDF("b", "line_b"), "b")
         return both.mapInArrow(_verify, "a long, b long")
 
-    traits = lines.groupBy(F.col("line_id").alias("id")).agg(F.min("trait").alias("trait"))
-    labels, _ = matched_classes(
+    def traits(ids: DataFrame) -> DataFrame:
+        return (lines.select(F.col("line_id").alias("id"), "trait").join(broadcast_within(ids), "id", "left_semi")
+                .groupBy("id").agg(F.min("trait").alias("trait"), F.lit(0.0).alias("central")))
+
+    labels = matched_classes(
         buckets, verify, traits, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= FLIPS)
     first = (lines.groupBy("line_id").agg(F.min(F.struct("id", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
              .join(labels.withColumnRenamed("node", "line_id"), "line_id", "left"))

@@ -2,14 +2,17 @@
 
 Items that share a bucket key may match. Comparing all pairs of a bucket would
 grow with the square of its size, so every member is first compared with a few
-pivots of its bucket. Verified matches join items into classes, and only buckets
-that still hold members of different classes are compared further, pair by pair.
+pivots of its bucket. Verified matches join items into classes. Where a bucket
+still holds different classes, a summary of each member sorts out those that cannot
+match. The others are compared with the most central members, which join nearly all
+of them, and the remaining pairs of different classes one by one.
 No match between items of different classes is missed, and none is cut off.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,48 +20,71 @@ from pyspark.sql import functions as F
 from chainlens.llm.staging import stage
 from chainlens.operators.graph import component_labels
 
+PIVOTS = 4
 
-def _with_pivots(buckets: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of every member with up to four pivots of its bucket."""
-    def drawn(seed: int):
-        return F.min_by("id", F.xxhash64("id", "key", F.lit(seed)))
 
-    pivots = (buckets.groupBy("key").agg(F.min("id").alias("p0"), F.max("id").alias("p1"),
-                                         drawn(1).alias("p2"), drawn(2).alias("p3"))
-              .where("p0 < p1").select("key", F.array_distinct(F.array("p0", "p1", "p2", "p3")).alias("pivots")))
+def _with_pivots(buckets: DataFrame, central: Column) -> DataFrame:
+    """Pairs (a, b), a < b, of every member with pivots of its bucket.
+
+    Pivots are the members with the largest ``central`` (0 to 1) after random deductions of up to
+    0.05. These depend on the member alone: similar buckets draw the same pivots, so their pairs coincide.
+    """
+    drawn = [F.max_by("id", central - F.pmod(F.xxhash64("id", F.lit(i)), F.lit(1 << 30)) / (20 << 30))
+             for i in range(PIVOTS)]
+    pivots = (buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"),
+                                         F.array_distinct(F.array(*drawn)).alias("pivots"))
+              .where("low < high").select("key", "pivots"))
     return (buckets.join(pivots, "key").select("id", F.explode("pivots").alias("pivot")).where("id != pivot")
             .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
 
 
-def _across_classes(buckets: DataFrame, labels: DataFrame, compared: DataFrame, traits: DataFrame,
-                    possible: Callable[[Column, Column], Column]) -> DataFrame:
-    """Pairs that share a bucket, stand in different classes, weren't compared and can match."""
-    labelled = buckets.join(labels.withColumnRenamed("node", "id"), "id", "left").select(
+def _mixed(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """The buckets that hold different classes, as (key, id, component)."""
+    labelled = buckets.select("key", "id").join(labels.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "id", F.coalesce("component", "id").alias("component"))
-    mixed = labelled.groupBy("key").agg(
-        F.min("component").alias("c0"), F.max("component").alias("c1"), F.count(F.lit(1)).alias("n")
-    ).where("c0 < c1 AND n > 3").select("key")  # pivots cover every pair of three
-    rest = labelled.join(mixed, "key").join(traits, "id").select("key", "id", "component", "trait")
+    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return stage(labelled.join(mixed.where("low < high").select("key"), "key"), "mixed")
+
+
+def _across_classes(mixed: DataFrame, traits: DataFrame, possible: Callable[[Column, Column], Column]) -> DataFrame:
+    """Pairs (a, b), a < b, that share a bucket, stand in different classes and can match."""
+    rest = mixed.join(traits, "id").select("key", "id", "component", "trait")
     left, right = rest.toDF("key", "a", "ca", "ta"), rest.toDF("key", "b", "cb", "tb")
-    return (left.join(right, (left["key"] == right["key"]) & F.expr("a < b AND ca != cb")
-                      & possible(F.col("ta"), F.col("tb"))).select("a", "b").distinct()
-            .join(compared, ["a", "b"], "left_anti"))
+    return left.join(right, (left["key"] == right["key"]) & F.expr("a < b AND ca != cb")
+                     & possible(F.col("ta"), F.col("tb"))).select("a", "b").distinct()
 
 
-def matched_classes(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame], traits: DataFrame,
-                    possible: Callable[[Column, Column], Column]) -> tuple[DataFrame, DataFrame]:
+def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs whose items stand in different classes."""
+    return (pairs.join(labels.toDF("a", "ca"), "a", "left").join(labels.toDF("b", "cb"), "b", "left")
+            .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b"))
+
+
+def matched_classes(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame],
+                    traits: Callable[[DataFrame], DataFrame], possible: Callable[[Column, Column], Column]) -> DataFrame:
     """Join items into classes linked by verified matches.
 
     ``buckets`` has (key, id), both longs; ``verify`` keeps the true matches of a
-    table of pairs (a, b). ``traits`` has a cheap summary of every item (id, trait),
-    and ``possible`` is false only for traits of items that cannot match. Returns the labels (node, component) of all items with a
-    match, the component being the smallest id, and the matches found (a, b).
+    table of pairs (a, b). ``traits`` takes a table of all items that are still open (id)
+    and returns (id, trait, central) for those that can match another one of them: a
+    cheap summary, and from 0 to 1 how near an item is to the middle of its likes;
+    ``possible`` is false only for traits of items that cannot match each other. Returns
+    the labels (node, component) of all items with a match, the component being the
+    smallest id.
     """
-    pairs = stage(_with_pivots(buckets), "pairs")
-    links = stage(verify(pairs), "links")
-    labels = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    rest = stage(_across_classes(buckets, labels, pairs, traits, possible), "rest")
-    if not rest.isEmpty():
-        links = stage(links.unionByName(verify(rest)), "all-links")
-        labels = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    return labels, links
+    compared, links = [], []
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        """Verify the pairs not compared yet, and label the classes that all links make."""
+        pairs = stage(reduce(lambda new, old: new.join(old, ["a", "b"], "left_anti"), compared, pairs), "pairs")
+        compared.append(pairs)
+        links.append(stage(verify(pairs), "links"))
+        return component_labels(reduce(DataFrame.unionAll, links).toDF("src", "dst"))
+
+    labels = compare(_with_pivots(buckets, F.lit(0.0)))
+    mixed = _mixed(buckets, labels)
+    if mixed.isEmpty():
+        return labels
+    known = stage(traits(stage(mixed.select("id").distinct(), "open")), "traits")
+    labels = compare(_apart(_with_pivots(mixed.join(known, "id"), F.col("central")), labels))
+    return compare(_across_classes(_mixed(mixed.join(known, "id", "left_semi"), labels), known, possible))

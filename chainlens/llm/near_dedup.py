@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.llm.links import matched_classes
@@ -98,6 +98,16 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["id", "copy_key", "bands", "size"])
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hasher = Hasher()
+    for batch in batches:
+        for first, _, data, bounds in chunks(batch.column("text")):
+            row, key, count = shingles(hasher, data, bounds, WIDTH)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(row + first)), pa.array(key.view("int64")), pa.array(count)],
+                ["id", "shingle", "n"])
+
+
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Weighted Jaccard similarity of the two texts of every pair."""
     hasher = Hasher()
@@ -144,10 +154,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return (both.mapInArrow(_overlaps, "a long, b long, similarity double")
                 .where(F.col("similarity") >= SIMILARITY).select("a", "b"))
 
-    sizes = signed.join(copies.select(F.col("first_id").alias("id")), "id", "left_semi").groupBy("id").agg(
-        F.max("size").alias("trait"))
-    labels, _ = matched_classes(
-        buckets, verify, sizes, lambda a, b: F.least(a, b) >= SIMILARITY * F.greatest(a, b))
+    def traits(ids: DataFrame) -> DataFrame:
+        """Size and number of shingles that other open texts have too.
+
+        A text with more than a fifth of shingles of its own is not similar to any.
+        """
+        involved = texts.join(broadcast_within(ids), "id", "left_semi").mapInArrow(
+            _list_shingles, "id long, shingle long, n long")
+        own = (involved.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("other"), F.max("n").alias("n"))
+               .where("id = other").groupBy("id").agg(F.sum("n").alias("own")))
+        # Different texts under one id count together, so that neither is ruled out by the other.
+        sizes = signed.join(broadcast_within(ids), "id", "left_semi").groupBy("id").agg(
+            F.min("size").alias("size"), F.sum("size").alias("total"))
+        shared = F.col("total") - F.coalesce("own", F.lit(0))
+        return (sizes.join(own, "id", "left").where(shared >= SIMILARITY * F.col("size"))
+                .select("id", F.struct("size", shared.alias("shared")).alias("trait"),
+                        (shared / F.col("total")).alias("central")))
+
+    def possible(a: Column, b: Column) -> Column:
+        most = F.least(a["shared"], b["shared"])
+        return most >= SIMILARITY * (a["size"] + b["size"] - most)
+
+    labels = matched_classes(buckets, verify, traits, possible)
     first = signed.select("id", "copy_key").join(copies, "copy_key").select("id", "first_id")
     classed = first.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
     return classed.groupBy("id").agg(F.min(F.coalesce("component", "first_id")).alias("class_id"))
