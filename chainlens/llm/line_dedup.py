@@ -4,7 +4,8 @@ Two lines match if at most two edits (of UTF-8 bytes) turn one into the other. B
 pigeonhole principle one of three segments of the shorter line then stands
 unchanged in the longer one, at a place shifted by no more than the edits allow
 (PassJoin; Li, Deng, Wang, Feng, VLDB 2011). Lines that share such a substring are
-compared with a bit-parallel band of the edit-distance table.
+compared with a bit-parallel band of the edit-distance table. Lines under
+``SHORTEST_EDITED`` bytes only match equal ones: there two edits make other words.
 """
 
 from __future__ import annotations
@@ -18,11 +19,10 @@ from pyspark.sql import functions as F
 
 from chainlens.llm.links import matched_classes
 from chainlens.llm.staging import broadcast_within, stage
-from chainlens.llm.textarrays import Hasher, chunks, mix
+from chainlens.llm.textarrays import IN_WORD, Hasher, chunks, mix
 
 EDITS = 2
-SHORTEST = 20  # bytes; shorter lines (headings, list items) are never removed
-SHORTEST_EDITED = 40  # bytes; shorter lines only match equal ones
+SHORTEST_EDITED = 16  # bytes; shorter lines only match equal ones
 
 
 def _lines(hasher: Hasher, data: np.ndarray, bounds: np.ndarray):
@@ -43,6 +43,12 @@ def _lines(hasher: Hasher, data: np.ndarray, bounds: np.ndarray):
     return sums, begin, finish, row, line - head[row], hasher.span(sums, begin, finish)
 
 
+def _filled(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether each line holds anything but ASCII white space."""
+    upto = np.concatenate([[0], np.cumsum(IN_WORD[data])])
+    return upto[end] > upto[start]
+
+
 def substring_keys(hasher: Hasher, sums: np.ndarray, start: np.ndarray, end: np.ndarray
                    ) -> Iterator[np.ndarray]:
     """Keys of every line: its own segments, and where lines up to EDITS bytes
@@ -79,10 +85,10 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, _, data, bounds in chunks(batch.column("text")):
             _, start, end, row, number, key = _lines(hasher, data, bounds)
-            long = end - start >= SHORTEST
+            filled = _filled(data, start, end)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(row[long] + first)), pa.array(number[long].astype("int32")),
-                 pa.array(key[long].view("int64")), pa.array(parities(data, start[long], end[long]).view("int64"))],
+                [batch.column("id").take(pa.array(row[filled] + first)), pa.array(number[filled].astype("int32")),
+                 pa.array(key[filled].view("int64")), pa.array(parities(data, start[filled], end[filled]).view("int64"))],
                 ["id", "line", "line_id", "trait"])
 
 
@@ -92,7 +98,7 @@ def _list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, data, bounds in chunks(batch.column("text")):
             sums, start, end, _, _, line = _lines(hasher, data, bounds)
             _, once = np.unique(line, return_index=True)
-            once = once[(end - start)[once] >= SHORTEST_EDITED]
+            once = once[((end - start >= SHORTEST_EDITED) & _filled(data, start, end))[once]]
             for key in substring_keys(hasher, sums, start[once], end[once]):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key.view("int64")), pa.array(line[once].view("int64"))], ["key", "id"])
@@ -126,7 +132,7 @@ def within_edits(left: list[bytes], right: list[bytes], edits: int = EDITS) -> n
     live = np.flatnonzero(np.abs(gap) <= edits)
     a = np.frombuffer(b"".join(left), "uint8")
     # Room at both ends, so that the band never leaves its own string by accident of a match.
-    b = np.frombuffer(b"".join(bytes(edits) + x + bytes(edits) for x in right), "uint8")
+    b = np.frombuffer(b"".join(bytes(edits) + x + bytes(edits) for x in right) + bytes(edits), "uint8")
     at_a = np.cumsum(n) - n
     width = n + gap + 2 * edits
     at_b = np.cumsum(width) - width
@@ -167,6 +173,8 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Every line that repeats an earlier one, equal or within two edits.
 
+    Equal lines of any length count, unless they are blank (only ASCII white space); edited
+    ones count if both have at least ``SHORTEST_EDITED`` (16) bytes.
     ``docs`` has ``id`` and ``text``; other columns are ignored. Returns (id, line),
     the line's number from 0. Lines linked by chains of matches form a class, and its
     first line, by id and line number, is not returned. Lines are told apart

@@ -30,12 +30,12 @@ def edited(rng, line, edits):
 
 def removed_by_hand(rows):
     lines = sorted((i, n, x.encode()) for i, t in {r[0]: r[1] for r in rows}.items()
-                   for n, x in enumerate((t or "").split("\n")) if len(x.encode()) >= 20)
+                   for n, x in enumerate((t or "").split("\n")) if x.strip())
     label = list(range(len(lines)))
     for a, (_, _, x) in enumerate(lines):
         for b in range(a):
             y = lines[b][2]
-            close = x == y or min(len(x), len(y)) >= 40 and abs(len(x) - len(y)) <= 2 and distance(x, y) <= 2
+            close = x == y or min(len(x), len(y)) >= 16 and abs(len(x) - len(y)) <= 2 and distance(x, y) <= 2
             if close and label[a] != label[b]:
                 old, new = max(label[a], label[b]), min(label[a], label[b])
                 label = [new if v == old else v for v in label]
@@ -50,6 +50,7 @@ def test_band_agrees_with_the_full_table():
         pairs.append((a.encode(), edited(rng, a, rng.randint(0, 4)).encode()))
     got = within_edits([a for a, _ in pairs], [b for _, b in pairs])
     assert got.tolist() == [distance(a, b) <= 2 for a, b in pairs]
+    assert within_edits([b"abcdef"], [b"abcd"]).tolist() == [True]
 
 
 def test_lines_of_touching_texts():
@@ -62,7 +63,7 @@ def test_lines_of_touching_texts():
 
 def test_repeated_lines_match_brute_force(spark):
     rng = random.Random(2)
-    pool = ["".join(rng.choice("abcdefgh é") for _ in range(rng.choice([10, 25, 39, 42, 60, 90]))) for _ in range(40)]
+    pool = ["".join(rng.choice("abcdefgh é") for _ in range(rng.choice([3, 10, 15, 17, 25, 39, 42, 60, 90]))) for _ in range(40)]
     rows = []
     for i in range(60):
         lines = [edited(rng, rng.choice(pool), rng.choice([0, 0, 1, 2, 3])) for _ in range(rng.randint(1, 5))]
@@ -80,6 +81,12 @@ def test_repeated_lines_match_brute_force(spark):
     assert repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_short_lines(spark):
+    texts = ["And so.\n\n \t\nA heading of 23 bytes.\n" + " " * 20, "}\nAnd so.\n\n \t\n" + " " * 19 + "x", "And no.\n}\n\nA heading of 24 bytes."]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)
+    assert {tuple(r) for r in repeated_lines(docs).collect()} == {(1, 1), (2, 1), (2, 3)}
+
+
 def test_common_line_in_many_documents(spark):
     common = "This line stands in all of the documents, word for word."
     rows = [(i, f"{common}\nunique {i * 7919} text of document {i} and nothing else {i}", "") for i in range(500)]
