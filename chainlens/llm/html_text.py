@@ -2,9 +2,9 @@
 
 Every paragraph earns points for its length and its commas and passes them to
 its parent, and half of them to its grandparent. A container's points are
-discounted by the share of its text that lies in links. The best container and
-those of its siblings that also read like prose are kept; everything known to be
-page furniture (menus, banners, forms, adverts, comments) is left out.
+discounted by the share of its text that lies in links. The smallest element around
+all containers with strong scores is kept whole, except for what is known to be
+page furniture (menus, banners, forms, adverts, comments).
 """
 
 from __future__ import annotations
@@ -151,6 +151,21 @@ def _score(nodes: list[_Node], blocks: list[tuple[_Node, str]]) -> None:
             node.parent.links += node.links
 
 
+def _around(strong: list[_Node]) -> _Node:
+    """The innermost element that is or holds all of ``strong``."""
+    path, node = [], strong[0]
+    while node:
+        path.append(node)
+        node = node.parent
+    height = {id(node): i for i, node in enumerate(path)}
+    top = 0
+    for node in strong:
+        while id(node) not in height:
+            node = node.parent
+        top = max(top, height[id(node)])
+    return path[top]
+
+
 def main_text(html: str | None) -> str:
     """The article of one page: its text blocks in page order, split by a blank line.
 
@@ -161,14 +176,11 @@ def main_text(html: str | None) -> str:
     if not blocks:
         return ""
     _score(nodes, blocks)
-    best = max(nodes, key=lambda n: n.points * (1 - n.density()))
-    enough = max(2.0, best.points * 0.2)
+    scores = [n.points * (1 - n.density()) for n in nodes]
+    enough = max(scores) * 0.2
+    best = _around([n for n, score in zip(nodes, scores) if score >= enough])
     for node in nodes:
-        sibling = node is not best and node.parent is best.parent
-        prose = node.points * (1 - node.density()) >= enough or (
-            node.tag == "p" and node.density() < 0.25 and node.chars > 80)
-        node.keep = bool(node is best or node.parent and node.parent.keep
-                         or sibling and (prose or node.tag in ("h1", "h2")))
+        node.keep = bool(node is best or node.parent and node.parent.keep)
         # Inside the article, lists and boxes made of links are menus.
         if node is not best and node.links > 2 and node.density() > 0.8:
             node.keep = False

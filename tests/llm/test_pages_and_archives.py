@@ -17,6 +17,14 @@ def test_article_without_furniture():
     assert main_text(PAGE) == "A title\n\nFirst, a paragraph & more of it.\n\nSecond one.\n\nitem"
 
 
+def test_all_sections_of_an_article():
+    long = "Some words, and more of them, follow here. " * 9
+    page = (f"<div id=top><a href=/>Home</a></div><article><section><h3>One</h3><div><p>{long}<p>{long}</div><p>Short.</section>"
+            f"<section><div><p>{long}</div><table><tr><td>7</table><ul><li>item</ul></section></article>")
+    text = long.strip()
+    assert main_text(page) == "\n\n".join(["One", text, text, "Short.", text, "7", "item"])
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "no  markup"), (4, "<p>open <b>tags"), (5, "<div>" * 3000 + "deep"),
              (6, "<script>x</script>"), (7, "<p>" + "word " * 50_000)]
