@@ -39,19 +39,30 @@ _FURNITURE_NAMES = frozenset("""ad ads advert advertisement adverts advertising
     footer form gdpr masthead menu modal nav navbar navigation newsletter notice notices notification
     pagination pager popup promo promoted promotion recommended related replies respond search share sharing sidebar
     signup social sponsor sponsored subscribe toolbar widget""".split())
+# Those of them that mark other people's or other pages' prose, which may have articles of its own.
+_REPLY_NAMES = frozenset("comment comments commentlist discussion disqus related recommended replies respond".split())
 _PROSE_NAMES = frozenset("article body content entry main post story text".split())
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "skip", "names", "chars", "linked", "links", "points", "keep")
+    __slots__ = ("tag", "parent", "skip", "names", "chars", "linked", "links", "points", "keep",
+                 "hard", "named", "reply", "holds", "prose")
 
     def __init__(self, tag: str, parent: _Node | None, attributes: str = ""):
         self.tag, self.parent = tag, parent
         self.names = {w.lower() for m in _NAMES.findall(attributes) for w in _WORD.findall(m)} if "=" in attributes else ()
-        self.skip = bool(parent and parent.skip) or tag in _FURNITURE or tag not in _BODY and (
-            not _FURNITURE_NAMES.isdisjoint(self.names) or bool(attributes and _HIDDEN.search(attributes)))
+        self.hard = tag in _FURNITURE or tag not in _BODY and bool(attributes and _HIDDEN.search(attributes))
+        self.named = tag not in _BODY and not _FURNITURE_NAMES.isdisjoint(self.names)
+        self.reply = self.named and not _REPLY_NAMES.isdisjoint(self.names)
         if tag == "header" or "header" in self.names:
-            self.skip |= not self._inside("article", "main")
+            outside = not self._inside("article", "main")
+            self.hard |= outside and tag == "header"
+            self.named |= outside
+        if self.named and not self.reply:  # a class of its own, as in "content with-sidebar"
+            self.named = _PROSE_NAMES.isdisjoint(
+                w for m in _NAMES.findall(attributes) for w in m.strip("\"'").lower().split())
+        self.skip = bool(parent and parent.skip) or self.hard or self.named
+        self.holds, self.prose = False, 0
         self.chars = self.linked = self.links = 0
         self.points, self.keep = 0.0, False
 
@@ -80,7 +91,7 @@ def _parse(html: str) -> tuple[list[_Node], list[tuple[_Node, str]]]:
     def flush() -> None:
         nonlocal linked, links
         owner, text = stack[-1], " ".join("".join(parts).split())
-        if text and not owner.skip:
+        if text:
             owner.chars += len(text)
             owner.linked += min(linked, len(text))
             owner.links += links
@@ -116,7 +127,7 @@ def _parse(html: str) -> tuple[list[_Node], list[tuple[_Node, str]]]:
                 close(tag)
         else:
             node = _Node(tag, stack[-1], attributes)
-            if tag in _INLINE and not (node.skip and (opened.get(tag) or not stack[-1].skip)):
+            if tag in _INLINE and not (node.hard or node.named or node.skip and opened.get(tag)):
                 continue
             if tag not in _INLINE and opened.get("p"):
                 close("p")
@@ -130,7 +141,28 @@ def _parse(html: str) -> tuple[list[_Node], list[tuple[_Node, str]]]:
                 opened[tag] = opened.get(tag, 0) + 1
     parts.append(unescape(html[at:]))
     flush()
-    return nodes, blocks
+    _release(nodes, blocks)
+    return nodes, [(owner, text) for owner, text in blocks if not owner.skip]
+
+
+def _release(nodes: list[_Node], blocks: list[tuple[_Node, str]]) -> None:
+    """Skip furniture, but no element named like it that wraps the article.
+
+    Such an element holds ``main``, an article or most of the text in paragraphs.
+    """
+    for node in nodes[1:]:
+        node.hard |= node.parent.hard
+        node.reply |= node.parent.reply
+    for owner, text in blocks:
+        if owner.tag == "p" and not owner.hard and not owner.reply:
+            owner.prose += len(text)
+    for node in reversed(nodes[1:]):
+        if not node.hard:
+            node.parent.holds |= node.holds or node.tag == "main" or node.tag == "article" and not node.reply
+            node.parent.prose += node.prose
+    for node in nodes[1:]:
+        wraps = node.holds or 2 * node.prose > nodes[0].prose
+        node.skip = node.parent.skip or node.hard or node.named and not wraps
 
 
 def _score(nodes: list[_Node], blocks: list[tuple[_Node, str]]) -> None:

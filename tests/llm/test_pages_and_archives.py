@@ -25,6 +25,15 @@ def test_all_sections_of_an_article():
     assert main_text(page) == "\n\n".join(["One", text, text, "Short.", text, "7", "item"])
 
 
+def test_furniture_names_around_the_article():
+    side = '<div class="sidebar"><p>Side.</p></div><ol class="comments"><li><article><p>I agree, and more so.</article></ol>'
+    for start, end in [('<div class="content-sidebar-wrap"><main>', "</main>"), ('<div class="content with-sidebar">', ""),
+                       ('<div class="menu-open">', ""), ('<div class="ad-free"><article>', "</article>")]:
+        page = f"{start}<p>The text, with <b>bold</b> words.<span class=ad>Buy</span></p>{end}{side}</div>"
+        assert main_text(page).startswith("The text, with bold words."), start
+        assert not {"Buy", "Side.", "I agree, and more so."} & set(main_text(page).split("\n\n")), start
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "no  markup"), (4, "<p>open <b>tags"), (5, "<div>" * 3000 + "deep"),
              (6, "<script>x</script>"), (7, "<p>" + "word " * 50_000)]
