@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, with NN-descent and graph search.
 
 A neighbour graph starts from blocks of vectors that random hyperplanes put side
-by side. Rounds of NN-descent improve it: neighbours of one vector are compared with
-each other (Dong, Charikar, Li, WWW 2011). Queries then walk the graph greedily, all at
+by side. Rounds of NN-descent improve it until few lists change: the neighbours of one
+vector and the vectors it is a neighbour of are compared with each other (Dong,
+Charikar, Li, WWW 2011). Queries then walk the graph greedily, all at
 once: every step joins the best open nodes of each query with their neighbour lists.
 Graph work uses vectors rounded to bytes; final scores use the original numbers.
 """
@@ -20,7 +21,7 @@ from chainlens.llm.staging import stage
 
 DEGREE = 32  # neighbours per vector in the graph
 TREES, BLOCK = 10, 2048  # orders of the vectors, and vectors compared with each other in each
-DESCENTS = 1
+SETTLED = 0.01  # share of new neighbours in a round of NN-descent at which the graph is done
 STEPS, WIDTH, POOL = 5, 80, 320  # search steps, nodes opened per step, best nodes kept per query
 LISTS = "id long, near array<long>, scores array<float>"
 
@@ -99,9 +100,23 @@ def _merge(lists: DataFrame, k: int) -> DataFrame:
     return gathered.mapInArrow(merge, LISTS)
 
 
-def _with_codes(graph: DataFrame, codes: DataFrame) -> DataFrame:
-    """Every id with the ids and codes of its neighbours, DEGREE of them at most."""
-    edges = graph.select(F.col("id").alias("of"), F.explode("near").alias("id"))
+def _edges(graph: DataFrame) -> DataFrame:
+    return graph.select(F.col("id").alias("of"), F.explode("near").alias("id"))
+
+
+def _both_ways(graph: DataFrame, draw: int) -> DataFrame:
+    """The edges of the graph and their reverses.
+
+    A vector near very many others draws about DEGREE of them, others in every round.
+    """
+    edges = _edges(graph)
+    share = F.pmod(F.xxhash64("of", "id", F.lit(draw)), F.lit(1 << 30)) / (1 << 30)
+    back = edges.join(edges.groupBy("id").agg(F.count(F.lit(1)).alias("n")), "id").where(share * F.col("n") < DEGREE)
+    return edges.unionAll(back.select(F.col("id").alias("of"), F.col("of").alias("id"))).distinct()
+
+
+def _with_codes(edges: DataFrame, codes: DataFrame) -> DataFrame:
+    """Every id with the ids and codes of the vectors its edges lead to."""
     return edges.join(codes, "id").groupBy("of").agg(
         F.collect_list("id").alias("near"), F.collect_list("code").alias("codes"))
 
@@ -137,9 +152,14 @@ def neighbour_graph(codes: DataFrame) -> DataFrame:
     placed = (codes.mapInArrow(place, "tree long, leaf long, side float, id long, code binary")
               .repartitionByRange(parts, "tree", "leaf", "side").sortWithinPartitions("tree", "leaf", "side"))
     graph = stage(_merge(placed.mapInArrow(_compare_blocks, LISTS), DEGREE), "graph")
-    for _ in range(DESCENTS):
-        found = _with_codes(graph, codes).mapInArrow(_compare_neighbours, LISTS)
-        graph = stage(_merge(graph.unionByName(found), DEGREE), "graph")
+    draw, new = 0, 1.0
+    while new > SETTLED:
+        found = _with_codes(_both_ways(graph, draw), codes).mapInArrow(_compare_neighbours, LISTS)
+        better = stage(_merge(graph.unionByName(found), DEGREE), "graph")
+        changes = better.join(graph.select("id", F.col("near").alias("old")), "id", "left").select(
+            F.size("near").alias("all"), F.size(F.array_except("near", F.coalesce("old", F.array()))).alias("new"))
+        new = changes.agg(F.sum("new") / F.sum("all")).first()[0] or 0.0
+        graph, draw = better, draw + 1
     return graph
 
 
@@ -155,7 +175,7 @@ def _open_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def search(queries: DataFrame, codes: DataFrame, graph: DataFrame) -> DataFrame:
     """The best POOL nodes found for every query (``id``, itself a vector of the graph)."""
-    lists = stage(_with_codes(graph, codes), "lists").withColumnRenamed("of", "node")
+    lists = stage(_with_codes(_edges(graph), codes), "lists").withColumnRenamed("of", "node")
     asked = stage(codes.join(queries, "id", "left_semi"), "asked")
     pool = stage(graph.join(queries, "id", "left_semi").withColumn("opened", F.array().cast("array<long>")), "pool")
     for _ in range(STEPS):

@@ -4,8 +4,10 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from chainlens.llm.neighbours import nearest
+from chainlens.llm import neighbours
+from chainlens.llm.neighbours import _encode, nearest, neighbour_graph
 
 
 def by_hand(rows, queries, k):
@@ -31,6 +33,19 @@ def test_recall_on_embeddings(spark, data_dir):
     assert np.mean([len(set(got[q]) & set(want[q])) / 20 for q in want]) >= 0.95
 
 
+def test_graph_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TREES", 2)  # blocks compare a fifth of all pairs; the rounds find the rest
+    x = np.random.default_rng(5).standard_normal((20_000, 16))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    vectors = spark.createDataFrame(pa.table({"id": np.arange(len(x)), "vector": x.tolist()}))
+    codes = vectors.mapInArrow(_encode, "id long, code binary").cache()
+    found = {r.id: set(r.near) for r in neighbour_graph(codes).where("id % 200 = 0").collect()}
+    scores = x[::200] @ x.T
+    scores[np.arange(100), np.arange(0, len(x), 200)] = -9
+    want = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([len(found[200 * i] & set(w.tolist())) / 20 for i, w in enumerate(want)]) >= 0.95
+
+
 def test_copies_ties_and_vectors_that_take_no_part(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.integers(-9, 9, (60, 4)) + 0.5)]
