@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chainlens.llm.decontaminate import benchmark_passages
 from chainlens.llm.html_text import extract_text
+from chainlens.llm.lexical_search import ranked_documents
 from chainlens.llm.line_dedup import drop_lines, repeated_lines
 from chainlens.llm.near_dedup import near_duplicates
 from chainlens.llm.neighbours import nearest
@@ -98,3 +99,10 @@ def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) ->
     return drop_repeated_strings(docs).select(
         F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_ranked_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share most with every benchmark item, rare words counting most."""
+    docs = read_columns(spark, tables_dir, "documents", "doc_id", "text").withColumnRenamed("doc_id", "id")
+    items = read_columns(spark, tables_dir, "benchmark", "item_id", "text").withColumnRenamed("item_id", "id")
+    return ranked_documents(docs, items, 50).select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")

@@ -79,9 +79,10 @@ LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype("u
 IN_WORD = ~np.isin(_BYTES, np.frombuffer(b" \t\n\r\v\f", "uint8"))
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the row it stands in."""
-    inside = IN_WORD[data]
+def word_spans(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray = IN_WORD
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the row it stands in; ``in_word`` tells the bytes of words."""
+    inside = in_word[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     ends = inside.copy()
