@@ -16,6 +16,7 @@ from chainlens.llm.quality import fit_quality, quality
 from chainlens.llm.shards import assign_shards
 from chainlens.llm.staging import read_columns
 from chainlens.llm.substring_dedup import drop_repeated_strings
+from chainlens.llm.vector_links import linked_vectors
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,3 +107,10 @@ def documents_ranked_for_benchmark(spark: SparkSession, tables_dir: str) -> Data
     docs = read_columns(spark, tables_dir, "documents", "doc_id", "text").withColumnRenamed("doc_id", "id")
     items = read_columns(spark, tables_dir, "benchmark", "item_id", "text").withColumnRenamed("item_id", "id")
     return ranked_documents(docs, items, 50).select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many embeddings have a cosine of 0.9 or more with each, its group, and whether it stands for the group."""
+    vectors = read_columns(spark, tables_dir, "embeddings", "vec_id", "embedding").toDF("id", "vector")
+    return linked_vectors(vectors).select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                                          (F.col("id") == F.col("component")).alias("kept"))
