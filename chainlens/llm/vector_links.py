@@ -92,50 +92,41 @@ def place(distinct: DataFrame, pivots: np.ndarray, angle: float) -> DataFrame:
 def _tiles(cells: DataFrame) -> DataFrame:
     """The members and visitors of all cells, dealt to tiles (cell, a, b).
 
-    Cores are cut into parts -1, -2, .. and all others into parts 0, 1, .. of about TILE vectors. Every pair of
-    parts is a tile, except those of two core parts.
+    Each cell is cut into parts of about TILE vectors: its core into -1, -2, .., its other members into 0, 1, ..,
+    and its visitors into the numbers after those. Two parts are a tile unless both are core or both visitors.
     """
     dealt = cells.select("id", "unit", "copies", F.inline(F.concat(
         F.array(F.struct(F.col("home").alias("cell"), F.when(F.col("core"), CORE).otherwise(HOME).alias("role"))),
         F.transform("visits", lambda cell: F.struct(cell.alias("cell"), F.lit(VISITOR).alias("role"))))))
-    parts = stage(dealt.groupBy("cell").agg(
-        F.ceil(F.count_if(F.col("role") == CORE) / TILE).cast("int").alias("cores"),
-        F.ceil(F.count_if(F.col("role") != CORE) / TILE).cast("int").alias("others")), "parts")
-    drawn = F.xxhash64("id")
-    part = F.when(F.col("role") == CORE, -1 - F.pmod(drawn, "cores")).otherwise(F.pmod(drawn, "others")).cast("int")
-
-    def each(count: str) -> Column:
-        return F.when(F.col(count) > 0, F.sequence(F.lit(0), F.col(count) - 1)).otherwise(F.array().cast("array<int>"))
-
-    def pair(other: Column) -> Column:
-        return F.struct(F.least("part", other).alias("a"), F.greatest("part", other).alias("b"))
-
-    with_cores = F.transform(each("cores"), lambda i: pair(-1 - i))
-    with_others = F.transform(each("others"), pair)
+    parts = stage(dealt.groupBy("cell").agg(*[
+        F.ceil(F.count_if(F.col("role") == role) / TILE).cast("int").alias(name)
+        for role, name in ((CORE, "cores"), (HOME, "homes"), (VISITOR, "visitors"))]), "parts")
+    drawn, role = F.xxhash64("id"), F.col("role")
+    part = (F.when(role == CORE, -1 - F.pmod(drawn, "cores")).when(role == HOME, F.pmod(drawn, "homes"))
+            .otherwise(F.col("homes") + F.pmod(drawn, "visitors"))).cast("int")
+    low = F.when(role == CORE, 0).otherwise(-F.col("cores"))
+    high = F.when(role == VISITOR, F.col("homes")).otherwise(F.col("homes") + F.col("visitors")) - 1
     return (dealt.join(F.broadcast(parts), "cell")  # at most MAX_PIVOTS rows
-            .withColumn("part", part)
-            .select("cell", "id", "unit", "copies", "role", "part", F.inline(F.when(F.col("role") == CORE, with_others)
-                                                                             .otherwise(F.concat(with_cores, with_others)))))
+            .withColumn("part", part).where(low <= high)
+            .select("cell", "id", "unit", "copies", "part", F.explode(F.sequence(low, high)).alias("other"))
+            .select("cell", "id", "unit", "copies", "part", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b")))
 
 
 def _joiner(cosine: float) -> Callable[[pa.Table], pa.Table]:
     def join(tile: pa.Table) -> pa.Table:
         """How many partners each vector of a tile has there, and links that connect them."""
-        ids, copies, role, part = (tile[c].to_numpy() for c in ("id", "copies", "role", "part"))
+        ids, copies, part = (tile[c].to_numpy() for c in ("id", "copies", "part"))
         x = _vectors(tile["unit"].combine_chunks())
+        rough = x.astype("float32")
         left, right = np.flatnonzero(part == tile["a"][0].as_py()), np.flatnonzero(part == tile["b"][0].as_py())
-        within = len(left) and len(right) and left[0] == right[0]
         links, label, edges = np.zeros(len(ids), "int64"), np.arange(len(ids)), []
-        for first in range(0, len(left), 512):
+        for first in range(0, len(left) if len(right) else 0, 512):
             rows = left[first:first + 512]
+            rows = rows[(rough[rows] @ rough[right].T).max(1) >= cosine - 1e-4]  # rounding errors stay far below
             near = x[rows] @ x[right].T >= cosine
-            near &= ~((role[rows] == VISITOR)[:, None] & (role[right] == VISITOR))
-            if within:
-                near[np.arange(len(rows)), first + np.arange(len(rows))] = False
-            if not near.any():
-                continue
+            near &= rows[:, None] != right
             links[rows] += near @ copies[right]
-            if not within:
+            if part[left[0]] != part[right[0]]:
                 links[right] += copies[rows] @ near
             for row in np.flatnonzero(near.any(1)):
                 together = np.unique(np.append(label[right[near[row]]], label[rows[row]]))
