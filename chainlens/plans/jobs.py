@@ -21,7 +21,7 @@ from chainlens.functions.addresses import address_text
 from chainlens.functions.periods import today_utc
 from chainlens.operators.activity import nft_transfer_events
 from chainlens.operators.scope import on_chain
-from chainlens.plans import holdings, network, quality, reports, requests, wallets
+from chainlens.plans import balances, communities, funding, holdings, network, quality, reports, requests, wallets
 from chainlens.session import configure, shared_dir
 from chainlens.sources.tables import load_tables
 
@@ -316,6 +316,34 @@ def linked_trader_groups_job(spark, tables_dir):
     return wallets.linked_trader_groups(_tables(spark, tables_dir).nft_trades)
 
 
+def funding_roots_job(spark, tables_dir):
+    return funding.funding_roots(_tables(spark, tables_dir).transactions)
+
+
+def wash_trades_job(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return funding.wash_trades(t.nft_trades, t.transactions)
+
+
+def also_bought_collections_job(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return communities.also_bought_collections(t.nft_trades, t.nft_collections)
+
+
+def wallet_retention_job(spark, tables_dir):
+    return communities.wallet_retention(_tables(spark, tables_dir).transactions)
+
+
+def wallet_token_balances_job(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return balances.wallet_token_balances(t.erc20_transfers, t.erc20_opening_balances)
+
+
+def month_end_portfolios_job(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return balances.month_end_portfolios(t.erc20_transfers, t.erc20_opening_balances, t.prices)
+
+
 # --- chain-wide ------------------------------------------------------------
 
 def transaction_fees_job(spark, tables_dir):

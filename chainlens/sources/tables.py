@@ -37,6 +37,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("trace_address", _S), ("call_type", _S), ("from", _B), ("to", _B),
         ("gas_used", _L), ("success", _BOOL), ("error", _S)),
     "erc20_transfers": _schema(*_TRANSFER_HEAD, ("from", _B), ("to", _B), ("value", _WEI)),
+    "erc20_opening_balances": _schema(
+        ("wallet", _B), ("contract_address", _B), ("balance_date", _DATE), ("balance", _WEI)),
     "erc721_transfers": _schema(*_TRANSFER_HEAD, ("from", _B), ("to", _B), ("token_id", _S)),
     "erc1155_single": _schema(*_TRANSFER_HEAD, ("operator", _B), ("from", _B), ("to", _B),
                               ("id", _S), ("value", _L)),

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ("transactions", "traces", "erc20_transfers", "erc721_transfers", "erc1155_single",
           "erc1155_batch", "nft_trades", "prices", "erc20_tokens", "nft_collections",
-          "report_requests")
+          "report_requests", "erc20_opening_balances")
 
 
 def duck(tables_dir: str, sql: str):
