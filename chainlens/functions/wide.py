@@ -57,6 +57,11 @@ def _settled(number: Column) -> tuple[Column, Column, Column]:
     return number["high"] + carried, mid, low
 
 
+def settled(number: Column) -> Column:
+    """The same number in the one form that sorts by value."""
+    return _number(*_settled(number))
+
+
 def narrow(number: Column) -> Column:
     """The number as ``decimal(38,0)``; NULL if it needs more than 38 digits."""
     high, mid, low = _settled(number)

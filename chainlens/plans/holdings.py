@@ -21,17 +21,21 @@
 
 They count money and ownership, so a repeated event row (same transaction
 hash and log index) counts once: repeats are dropped before anything is
-summed. Every aggregate is grouped on a high-cardinality key and combined
+summed. NFT units are added up exactly however many there are; a result of more
+than 38 digits is NULL. Every aggregate is grouped on a high-cardinality key and combined
 map-side before its shuffle, so a hot wallet, token or collection shrinks to
 a few partial rows per task instead of landing whole in one task.
 """
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.fees import fee_wei
+from chainlens.functions.wide import as_double, by_part, is_positive, narrow, settled, wide, wide_from_digits
 from chainlens.operators.trades import CHAIN
 from chainlens.plans.network import collection_daily_prices
 from chainlens.plans.reports import named
@@ -108,14 +112,8 @@ def erc721_owners(erc721: DataFrame) -> DataFrame:
     return last.select("contract_address", "token_id", F.col("__last.to").alias("holder"))
 
 
-def _whole_units(text: Column) -> Column:
-    """Decimal digits as an exact amount; one too long for it counts as 10^36, not as nothing."""
-    huge = F.when(text.rlike("^[0-9]+$"), F.lit("1" + "0" * 36).cast(_UNITS))
-    return F.coalesce(text.try_cast(_UNITS), huge)
-
-
 def erc1155_movements(single: DataFrame, batch: DataFrame, *extra: str) -> DataFrame:
-    """(contract_address, id, from, to, value, *extra): one row per token id moved.
+    """(contract_address, id, from, to, value, *extra): one row per token id moved, ``value`` a wide number.
 
     Batch rows carry parallel comma-separated ``ids`` and ``values``; they are
     zipped and exploded in the JVM. A value that is not a whole number, or an
@@ -123,30 +121,30 @@ def erc1155_movements(single: DataFrame, batch: DataFrame, *extra: str) -> DataF
     along unchanged (such as ``evt_block_time``).
     """
     s = distinct_events(single, "contract_address", "id", "from", "to", "value", *extra).select(
-        "contract_address", "id", "from", "to", F.col("value").cast(_UNITS).alias("value"),
+        "contract_address", "id", "from", "to", wide(F.col("value")).alias("value"),
         *extra)
     pairs = F.arrays_zip(F.split(F.col("ids"), ",").alias("id"),
                          F.split(F.col("values"), ",").alias("value"))
     b = (distinct_events(batch, "contract_address", "from", "to", "ids", "values", *extra)
          .select("contract_address", "from", "to", *extra, F.explode(pairs).alias("__p"))
          .select("contract_address", F.trim(F.col("__p.id")).alias("id"), "from", "to",
-                 _whole_units(F.trim(F.col("__p.value"))).alias("value"), *extra))
+                 wide_from_digits(F.trim(F.col("__p.value"))).alias("value"), *extra))
     return s.unionByName(b).where(F.col("id").isNotNull())
 
 
 def erc1155_balances(single: DataFrame, batch: DataFrame) -> DataFrame:
-    """(contract_address, id, holder, balance) from all known ERC-1155 movements."""
+    """(contract_address, id, holder, balance) from all known ERC-1155 movements; balances are wide numbers."""
     legs = F.array(
         F.struct(F.col("to").alias("holder"), F.col("value").alias("delta")),
-        F.struct(F.col("from").alias("holder"), (-F.col("value")).alias("delta")))
+        F.struct(F.col("from").alias("holder"), by_part(operator.neg, F.col("value")).alias("delta")))
     rows = erc1155_movements(single, batch).select("contract_address", "id", F.inline(legs))
     return (rows.where(F.col("holder").isNotNull())
             .groupBy("contract_address", "id", "holder")
-            .agg(F.sum("delta").alias("balance")))
+            .agg(by_part(F.sum, F.col("delta")).alias("balance")))
 
 
 def held_units(erc721: DataFrame, single: DataFrame, batch: DataFrame) -> DataFrame:
-    """(contract_address, holder, units) rows, one per token (or token id) held.
+    """(contract_address, holder, units) rows, one per token (or token id) held; ``units`` is a wide number.
 
     A holder is the owner of an ERC-721 token (1 unit), or an address whose
     ERC-1155 balance of an id is above zero (that many units). Burn addresses
@@ -154,15 +152,15 @@ def held_units(erc721: DataFrame, single: DataFrame, batch: DataFrame) -> DataFr
     a balance is spent, so its collection still shows.
     """
     owners = erc721_owners(erc721).select("contract_address", "holder",
-                                          F.lit(1).cast(_UNITS).alias("units"))
+                                          wide(F.lit(1)).alias("units"))
     balances = erc1155_balances(single, batch)
-    positive = F.col("balance") > 0
+    positive, none = is_positive(F.col("balance")), wide(F.lit(0))
     held = balances.select("contract_address", F.when(positive, F.col("holder")).alias("holder"),
-                           F.when(positive, F.col("balance")).otherwise(0).alias("units"))
+                           F.when(positive, F.col("balance")).otherwise(none).alias("units"))
     live = ~F.col("holder").isin(F.lit(ZERO_ADDRESS), F.lit(DEAD_ADDRESS))
     return owners.unionByName(held).select(
         "contract_address", F.when(live, F.col("holder")).alias("holder"),
-        F.when(live, F.col("units")).otherwise(0).cast(_UNITS).alias("units"))
+        F.when(live, F.col("units")).otherwise(none).alias("units"))
 
 
 def current_holdings(erc721: DataFrame, single: DataFrame, batch: DataFrame) -> DataFrame:
@@ -197,18 +195,18 @@ def collection_holder_concentration(tables) -> DataFrame:
     Collections with nothing held show 0 holders and NULL shares.
     """
     units = held_units(tables.erc721_transfers, tables.erc1155_single, tables.erc1155_batch)
-    per = units.groupBy("contract_address", "holder").agg(F.sum("units").alias("units"))
-    held = F.col("holder").isNotNull()
-    u = F.when(held, F.col("units"))
+    per = (units.groupBy("contract_address", "holder").agg(by_part(F.sum, F.col("units")).alias("units"))
+           .withColumn("units", F.when(F.col("holder").isNotNull(), settled(F.col("units")))))
+    u = as_double(F.col("units"))
     agg = per.groupBy(F.col("contract_address").alias("nft_contract_address")).agg(
         F.count("holder").alias("holders"),
-        F.coalesce(F.sum(u), F.lit(0)).cast(_UNITS).alias("units_held"),
-        F.max(u).alias("largest_holding"),
-        F.sum(u.cast("double") * u.cast("double")).alias("__sq"))
-    total = F.nullif(F.col("units_held"), F.lit(0)).cast("double")
+        by_part(lambda part: F.coalesce(F.sum(part), F.lit(0)), F.col("units")).alias("__held"),
+        F.max("units").alias("__largest"), F.sum(u * u).alias("__sq"))
+    total = F.nullif(as_double(F.col("__held")), F.lit(0.0))
     out = agg.select(
-        "nft_contract_address", "holders", "units_held", "largest_holding",
-        (F.col("largest_holding") / total).alias("largest_share"),
+        "nft_contract_address", "holders", narrow(F.col("__held")).alias("units_held"),
+        narrow(F.col("__largest")).alias("largest_holding"),
+        (as_double(F.col("__largest")) / total).alias("largest_share"),
         (F.col("__sq") / (total * total)).alias("hhi"))
     return named(out, tables.nft_collections).select(*CONCENTRATION_COLUMNS)
 
@@ -270,20 +268,21 @@ def daily_collection_holders(tables) -> DataFrame:
 
     legs = F.array(
         F.struct(F.col("to").alias("holder"), F.col("value").alias("delta")),
-        F.struct(F.col("from").alias("holder"), (-F.col("value")).alias("delta")))
+        F.struct(F.col("from").alias("holder"), by_part(operator.neg, F.col("value")).alias("delta")))
     moved = (erc1155_movements(tables.erc1155_single, tables.erc1155_batch, "evt_block_time")
              .select("contract_address", "id", day, F.inline(legs))
              .where(F.col("holder").isNotNull())
              .groupBy("contract_address", "id", "holder", "day")
-             .agg(F.sum("delta").alias("delta")))
+             .agg(by_part(F.sum, F.col("delta")).alias("delta")))
     balance_window = (Window.partitionBy("contract_address", "id", "holder").orderBy("day")
                       .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    balance = F.coalesce(F.sum("delta").over(balance_window), F.lit(0))
+    balance = by_part(lambda part: F.sum(part).over(balance_window), F.col("delta"))
     balances = moved.select("contract_address", "holder", "day", F.col("delta"),
                             balance.alias("__after"))
+    before = by_part(operator.sub, F.col("__after"), F.col("delta"))
     spent_or_filled = balances.select(
         "contract_address", "holder", "day",
-        _turns(F.col("__after") - F.coalesce(F.col("delta"), F.lit(0)), F.col("__after"))
+        _turns(is_positive(before).cast("int"), is_positive(F.col("__after")).cast("int"))
         .alias("delta")).where(F.col("delta") != 0)
 
     live = F.col("holder").isNotNull() & ~F.col("holder").isin(F.lit(ZERO_ADDRESS),
@@ -343,7 +342,7 @@ def collection_supply_daily(tables) -> DataFrame:
     day = F.to_date("evt_block_time").alias("day")
     t721 = distinct_events(tables.erc721_transfers, "contract_address", "evt_block_time",
                            "from", "to").select("contract_address", day, "from", "to",
-                                                F.lit(1).cast(_UNITS).alias("units"))
+                                                wide(F.lit(1)).alias("units"))
     t1155 = erc1155_movements(tables.erc1155_single, tables.erc1155_batch,
                               "evt_block_time").select(
         "contract_address", day, "from", "to", F.col("value").alias("units"))
@@ -351,11 +350,13 @@ def collection_supply_daily(tables) -> DataFrame:
     mint = F.col("from") == F.lit(ZERO_ADDRESS)
     moves = t721.unionByName(t1155).where(mint | burn)
     daily = moves.groupBy(F.col("contract_address").alias("nft_contract_address"), "day").agg(
-        F.coalesce(F.sum(F.when(mint, F.col("units"))), F.lit(0)).cast(_UNITS).alias("minted"),
-        F.coalesce(F.sum(F.when(burn, F.col("units"))), F.lit(0)).cast(_UNITS).alias("burnt"))
+        *[by_part(lambda part: F.coalesce(F.sum(F.when(kind, part)), F.lit(0)), F.col("units")).alias(name)
+          for name, kind in (("minted", mint), ("burnt", burn))])
     upto = (Window.partitionBy("nft_contract_address").orderBy("day")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = daily.withColumn("supply", F.sum(F.col("minted") - F.col("burnt")).over(upto))
+    supply = by_part(lambda minted, burnt: F.sum(minted - burnt).over(upto), F.col("minted"), F.col("burnt"))
+    out = daily.withColumn("supply", supply).select("nft_contract_address", "day", *[
+        narrow(F.col(name)).alias(name) for name in ("minted", "burnt", "supply")])
     return named(out, tables.nft_collections).select(*SUPPLY_COLUMNS)
 
 
@@ -363,6 +364,15 @@ WALLET_HOLDING_COLUMNS = ["wallet", "nft_contract_address", "collection_name", "
                           "units_held"]
 
 
+def _units_by_wallet(tables) -> DataFrame:
+    """(wallet, nft_contract_address, tokens_held, units), ``units`` a wide number."""
+    units = held_units(tables.erc721_transfers, tables.erc1155_single, tables.erc1155_batch)
+    return (units.where(F.col("holder").isNotNull())
+            .groupBy(F.col("holder").alias("wallet"),
+                     F.col("contract_address").alias("nft_contract_address"))
+            .agg(F.count(F.lit(1)).alias("tokens_held"), by_part(F.sum, F.col("units")).alias("units")))
+
+
 def wallet_nft_holdings(tables) -> DataFrame:
     """What every wallet holds now, per NFT collection.
 
@@ -373,12 +383,7 @@ def wallet_nft_holdings(tables) -> DataFrame:
     and collection with map-side combining, so a wallet holding a third of a
     collection is a few partial rows per task.
     """
-    units = held_units(tables.erc721_transfers, tables.erc1155_single, tables.erc1155_batch)
-    per = (units.where(F.col("holder").isNotNull())
-           .groupBy(F.col("holder").alias("wallet"),
-                    F.col("contract_address").alias("nft_contract_address"))
-           .agg(F.count(F.lit(1)).alias("tokens_held"),
-                F.sum("units").cast(_UNITS).alias("units_held")))
+    per = _units_by_wallet(tables).withColumn("units_held", narrow(F.col("units")))
     return named(per, tables.nft_collections).select(*WALLET_HOLDING_COLUMNS)
 
 
@@ -481,12 +486,10 @@ def wallet_floor_value(tables) -> DataFrame:
     latest = (prices.where(F.col("floor_usd").isNotNull())
               .groupBy("nft_contract_address")
               .agg(F.max(F.struct("day", "floor_usd")).getField("floor_usd").alias("__floor")))
-    held = wallet_nft_holdings(tables).join(latest, "nft_contract_address", "left")
+    held = _units_by_wallet(tables).join(latest, "nft_contract_address", "left")
     priced = F.col("__floor").isNotNull()
     return held.groupBy("wallet").agg(
         F.count(F.lit(1)).alias("collections_held"),
-        F.sum("units_held").cast(_UNITS).alias("units_held"),
-        F.coalesce(F.sum(F.when(priced, F.col("units_held"))), F.lit(0)).cast(_UNITS)
-        .alias("priced_units"),
-        F.coalesce(F.sum(F.col("units_held") * F.col("__floor")), F.lit(0.0))
-        .alias("floor_value_usd"))
+        narrow(by_part(F.sum, F.col("units"))).alias("units_held"),
+        narrow(by_part(lambda part: F.coalesce(F.sum(F.when(priced, part)), F.lit(0)), F.col("units"))).alias("priced_units"),
+        F.coalesce(F.sum(as_double(F.col("units")) * F.col("__floor")), F.lit(0.0)).alias("floor_value_usd"))

@@ -451,6 +451,24 @@ def test_amounts_beyond_64_and_128_bits(spark):
               "erc20_transfers": g.frame(spark, "erc20_transfers", [mint, {**mint, "evt_index": 9}])}
     t = tables_from_frames(spark, frames)
     assert [r["holders"] for r in holdings.collection_holders(t).collect()] == [1]
-    assert holdings.collection_holder_concentration(t).collect()[0]["units_held"] == 10**19 + 10**36
+    (shares,) = holdings.collection_holder_concentration(t).collect()
+    assert shares["units_held"] is None and shares["largest_share"] == 1.0
     day = holdings.token_daily_activity(t.erc20_transfers, t.erc20_tokens).collect()[0]
     assert day["minted_raw"] is None and day["burnt_raw"] == 0
+
+
+def test_huge_unit_amounts_are_added_exactly(spark):
+    def batch(n, source, target, amount):
+        return transfer(n, g.C1, source, target, f"2024-03-0{n} 10:00:00", n, ids="7", values=str(amount), operator=g.W)
+
+    other = b"o" * 20
+    rows = [batch(1, ZERO, g.W, 9 * 10**37), batch(2, ZERO, g.W, 5 * 10**38), batch(3, g.W, other, 4 * 10**37),
+            batch(4, g.W, ZERO, 55 * 10**37 - 8)]
+    t = tables_from_frames(spark, {"erc1155_batch": g.frame(spark, "erc1155_batch", rows)})
+    held = {bytes(r.wallet): r.units_held for r in holdings.wallet_nft_holdings(t).collect()}
+    assert held == {g.W: 8, other: 4 * 10**37}
+    assert [r.units_held for r in holdings.wallet_floor_value(t).orderBy("units_held").collect()] == [8, 4 * 10**37]
+    supply = {r.day.day: (r.minted, r.burnt, r.supply) for r in holdings.collection_supply_daily(t).collect()}
+    assert supply == {1: (9 * 10**37, 0, 9 * 10**37), 2: (None, 0, None), 4: (0, None, 4 * 10**37 + 8)}
+    daily = holdings.daily_collection_holders(t).orderBy("day").collect()
+    assert [r.holders for r in daily] == [1, 1, 2, 2]
