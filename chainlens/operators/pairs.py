@@ -18,14 +18,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.operators.windows import running_sums
 
 TOKEN = ["nft_contract_address", "token_id"]
 
-# Amounts are added up exactly, so that equal purchases and sales leave no residue.
+# Amounts below this are added up exactly, so that equal purchases and sales leave no residue.
+# Larger ones are whole numbers or nearly so and are added up as doubles, which hold any amount.
+EXACT_BELOW = 1e10
 AMOUNT = "decimal(28,18)"
 TOTAL = "decimal(38,17)"
 
@@ -36,9 +38,9 @@ def sell_pair_stats(sides: DataFrame, keys: Sequence[str] = ("wallet",),
 
     ``sides`` has ``direction``, ``block_time``, the token columns, ``keys``
     and ``amount_col``. Output, one row per SELL: keys, token columns,
-    ``sell_time``, ``pairs`` (earlier BUYs), ``profit_part`` (sum of
-    sell - buy over pairs where both amounts are known; NULL if none) and
-    ``priced_pairs`` (how many such pairs).
+    ``sell_time``, ``pairs`` (earlier BUYs), ``priced_pairs`` (how many of them
+    have both amounts) and the sum of sell - buy over those, NULL if there are none,
+    in two parts: ``exact_profit`` and ``large_profit`` of the large amounts.
     """
     keys = list(keys)
     is_buy = F.col("direction") == "BUY"
@@ -47,23 +49,29 @@ def sell_pair_stats(sides: DataFrame, keys: Sequence[str] = ("wallet",),
         *keys, *TOKEN, "block_time", "direction", amount.alias("__amt"),
         F.when(is_buy, F.lit(1)).alias("__buy"),
         F.when(is_buy & amount.isNotNull(), F.lit(1)).alias("__buy_nn"),
-        F.when(is_buy, amount).try_cast("decimal(38,18)").alias("__buy_amt"))
+        F.when(is_buy & (F.abs(amount) < EXACT_BELOW), amount).cast(AMOUNT).alias("__buy_amt"),
+        F.when(is_buy & (F.abs(amount) >= EXACT_BELOW), amount).cast("double").alias("__buy_large"))
     ev = running_sums(ev, [*keys, *TOKEN], "block_time",
                       {"__before": "__buy", "__nn_before": "__buy_nn",
-                       "__amt_before": "__buy_amt"}, strict=True)
+                       "__amt_before": "__buy_amt", "__large_before": "__buy_large"}, strict=True)
     nn = F.coalesce(F.col("__nn_before"), F.lit(0))
-    exact = F.try_subtract(F.try_multiply(F.col("__amt").try_cast(AMOUNT), nn.cast("decimal(9,0)")),
-                           F.col("__amt_before")).try_cast(TOTAL)
-    # Single amounts of 10^10 and more leave the exact range.
-    rounded = (F.col("__amt") * nn - F.col("__amt_before").cast("double")).try_cast(TOTAL)
+    small = F.abs(F.col("__amt")) < EXACT_BELOW
+    sold = F.when(small, F.col("__amt")).otherwise(0.0).cast(AMOUNT) * nn.cast("decimal(9,0)")
+    exact = (sold - F.coalesce("__amt_before", F.lit(0))).cast(TOTAL)
+    large = F.when(small, 0.0).otherwise(F.col("__amt") * nn) - F.coalesce("__large_before", F.lit(0.0))
     priced = F.when(F.col("__amt").isNotNull(), nn).otherwise(F.lit(0))
     return ev.where(F.col("direction") == "SELL").select(
         *keys, *TOKEN, F.col("block_time").alias("sell_time"),
         F.coalesce(F.col("__before"), F.lit(0)).cast("long").alias("pairs"),
-        F.when(priced > 0, F.coalesce(exact, rounded)).alias("profit_part"),
+        F.when(priced > 0, exact).alias("exact_profit"), F.when(priced > 0, large).alias("large_profit"),
         priced.cast("long").alias("priced_pairs"))
 
 
+def total_profit() -> Column:
+    """The summed profit of :func:`sell_pair_stats` rows; NULL when no pair has both amounts."""
+    return F.sum("exact_profit").cast("double") + F.sum("large_profit")
+
+
 def pair_totals(stats: DataFrame, group: Sequence[str]) -> DataFrame:
     """Sum :func:`sell_pair_stats` rows per ``group``; groups without pairs vanish.
 
@@ -72,7 +80,7 @@ def pair_totals(stats: DataFrame, group: Sequence[str]) -> DataFrame:
     """
     return (stats.where(F.col("pairs") > 0)
             .groupBy(*group)
-            .agg(F.try_sum("profit_part").cast("double").alias("total_profit_eth"),
+            .agg(total_profit().alias("total_profit_eth"),
                  F.sum("pairs").alias("items_sold"),
                  F.max("sell_time").alias("last_sale_time")))
 

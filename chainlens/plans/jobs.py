@@ -1,12 +1,13 @@
 """Batch jobs: each reads a table folder and returns one result DataFrame.
 
 Every job has the signature ``job(spark, tables_dir)`` so a scheduler can run
-it by name. Parameters that a user would type come from module defaults:
-the reports run for 'All Time' as of today (UTC), rankings keep the top 10,
-and the single-wallet reports, which need one wallet, pick the busiest
-address of the report's main input (most rows, ties to the lowest address).
-Jobs that write tables (ingest, merges, streams, the dashboard) write under
-the cluster's shared folder, ``spark.checkpoint.dir``, in a new run folder.
+it by name. The single-wallet reports also take the wallet, the period, the day
+it is measured from and the length of a ranking. Left out, they run for
+'All Time' as of today (UTC), keep the top 10, and pick the busiest address of the
+report's main input (most rows, ties to the lowest address), which costs a scan.
+Jobs that write tables write under the cluster's shared folder,
+``spark.checkpoint.dir``: ingest and answered requests at a fixed place, where a stopped
+run is resumed; merges, streams and the dashboard in a new run folder.
 """
 
 from __future__ import annotations
@@ -56,18 +57,20 @@ def busiest_wallet(df: DataFrame, *address: Column) -> str:
 
 # --- one wallet ------------------------------------------------------------
 
-def gas_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """gas_spend for the busiest sender of transactions."""
+def gas_spend_job(spark: SparkSession, tables_dir: str, wallet: str | None = None,
+                  period: str = DEFAULT_PERIOD, as_of: dt.date | None = None) -> DataFrame:
+    """gas_spend for a wallet, or for the busiest sender of transactions."""
     t = _tables(spark, tables_dir)
-    wallet = busiest_wallet(t.transactions, F.col("from"))
-    return reports.gas_spend(t.transactions, wallet, DEFAULT_PERIOD, today_utc(), t.dates_checked)
+    wallet = wallet or busiest_wallet(t.transactions, F.col("from"))
+    return reports.gas_spend(t.transactions, wallet, period, as_of, t.dates_checked)
 
 
-def activity_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """activity_counts for the busiest sender of transactions."""
+def activity_counts_job(spark: SparkSession, tables_dir: str, wallet: str | None = None,
+                        period: str = DEFAULT_PERIOD, as_of: dt.date | None = None) -> DataFrame:
+    """activity_counts for a wallet, or for the busiest sender of transactions."""
     t = _tables(spark, tables_dir)
-    wallet = busiest_wallet(t.transactions, F.col("from"))
-    return reports.activity_counts(t, wallet, DEFAULT_PERIOD, today_utc())
+    wallet = wallet or busiest_wallet(t.transactions, F.col("from"))
+    return reports.activity_counts(t, wallet, period, as_of)
 
 
 def _busiest_nft_sender(t) -> str:
@@ -75,63 +78,61 @@ def _busiest_nft_sender(t) -> str:
     return busiest_wallet(senders, F.col("from"))
 
 
-def nft_outflow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """nft_outflow for the address sending the most NFT transfer rows."""
+def nft_outflow_job(spark: SparkSession, tables_dir: str, wallet: str | None = None,
+                    period: str = DEFAULT_PERIOD, as_of: dt.date | None = None) -> DataFrame:
+    """nft_outflow for a wallet, or for the address sending the most NFT transfer rows."""
     t = _tables(spark, tables_dir)
-    return reports.nft_outflow(t, _busiest_nft_sender(t), DEFAULT_PERIOD, today_utc())
+    return reports.nft_outflow(t, wallet or _busiest_nft_sender(t), period, as_of)
 
 
 def _busiest_trader(t) -> str:
     return busiest_wallet(on_chain(t.nft_trades), F.col("seller"), F.col("buyer"))
 
 
-def trade_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """trade_ledger for the wallet in the most base trades."""
+def trade_ledger_job(spark: SparkSession, tables_dir: str, wallet: str | None = None,
+                     period: str = DEFAULT_PERIOD, as_of: dt.date | None = None, **variant: bool) -> DataFrame:
+    """trade_ledger for a wallet, or for the one in the most base trades."""
     t = _tables(spark, tables_dir)
-    return reports.trade_ledger(t, _busiest_trader(t), DEFAULT_PERIOD, today_utc())
+    return reports.trade_ledger(t, wallet or _busiest_trader(t), period, as_of, **variant)
 
 
-def trade_ledger_split_fee_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trade_ledger_split_fee_job(spark: SparkSession, tables_dir: str, **parameters) -> DataFrame:
     """trade_ledger with fees split among a transaction's trades."""
-    t = _tables(spark, tables_dir)
-    return reports.trade_ledger(t, _busiest_trader(t), DEFAULT_PERIOD, today_utc(),
-                                split_fee=True)
+    return trade_ledger_job(spark, tables_dir, **parameters, split_fee=True)
 
 
-def trade_ledger_asof_price_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trade_ledger_asof_price_job(spark: SparkSession, tables_dir: str, **parameters) -> DataFrame:
     """trade_ledger valued at the latest non-zero WETH price at or before each trade."""
-    t = _tables(spark, tables_dir)
-    return reports.trade_ledger(t, _busiest_trader(t), DEFAULT_PERIOD, today_utc(),
-                                asof_price=True)
+    return trade_ledger_job(spark, tables_dir, **parameters, asof_price=True)
 
 
-def top_collections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """top_collections for the wallet in the most base trades."""
+def top_collections_job(spark: SparkSession, tables_dir: str, wallet: str | None = None,
+                        period: str = DEFAULT_PERIOD, as_of: dt.date | None = None,
+                        top_n: int = DEFAULT_TOP_N, in_eth: bool = False) -> DataFrame:
+    """top_collections for a wallet, or for the one in the most base trades."""
     t = _tables(spark, tables_dir)
-    return reports.top_collections(t, _busiest_trader(t), DEFAULT_PERIOD, today_utc(),
-                                   DEFAULT_TOP_N)
+    return reports.top_collections(t, wallet or _busiest_trader(t), period, as_of, top_n, in_eth=in_eth)
 
 
-def top_collections_in_eth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_collections_in_eth_job(spark: SparkSession, tables_dir: str, **parameters) -> DataFrame:
     """top_collections with amounts converted to ETH at each trade's minute."""
-    t = _tables(spark, tables_dir)
-    return reports.top_collections(t, _busiest_trader(t), DEFAULT_PERIOD, today_utc(),
-                                   DEFAULT_TOP_N, in_eth=True)
+    return top_collections_job(spark, tables_dir, **parameters, in_eth=True)
 
 
-def wallet_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the five reports for the most requested valid wallet and write them.
+def wallet_dashboard_job(spark: SparkSession, tables_dir: str, wallet: str | None = None,
+                         period: str = DEFAULT_PERIOD, as_of: dt.date | None = None,
+                         top_n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Run the five reports for a wallet, or for the most requested valid one, and write them.
 
     Each report is written as Parquet under a new run folder; the result
     lists (report, rows, path).
     """
     t = _tables(spark, tables_dir)
-    parsed = requests.valid_requests(t.report_requests).select("wallet")
-    wallet = busiest_wallet(parsed, F.col("wallet"))
+    if wallet is None:
+        wallet = busiest_wallet(requests.valid_requests(t.report_requests).select("wallet"), F.col("wallet"))
     folder = run_folder(spark, "dashboard")
     summary = []
-    for name, df in reports.wallet_dashboard(t, wallet, DEFAULT_PERIOD, today_utc(),
-                                             DEFAULT_TOP_N).items():
+    for name, df in reports.wallet_dashboard(t, wallet, period, as_of, top_n).items():
         path = f"{folder}/{name}"
         df.write.parquet(path)
         summary.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
@@ -178,6 +179,13 @@ def period_gas_totals_job(spark, tables_dir):
     return requests.period_gas_totals(t, t.report_requests, today_utc())
 
 
+def answer_report_requests_job(spark, tables_dir, today: dt.date | None = None):
+    """Clean every table, run all reports for every request, and return the headline figures."""
+    from chainlens.plans.answers import answer_report_requests
+    configure(spark)
+    return answer_report_requests(spark, tables_dir, f"{shared_dir(spark)}/chainlens", today)
+
+
 # --- all wallets -----------------------------------------------------------
 
 def daily_gas_by_sender_job(spark, tables_dir):
@@ -440,8 +448,7 @@ def _ingest_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     from chainlens.sources.tables import table_path
 
     configure(spark)
-    result = ingest(spark, table_path(tables_dir, name, spark), name,
-                    run_folder(spark, f"ingest/{name}"))
+    result = ingest(spark, table_path(tables_dir, name, spark), name, f"{shared_dir(spark)}/chainlens/clean")
     return read_clean(spark, result, name)
 
 

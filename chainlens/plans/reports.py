@@ -145,9 +145,10 @@ def nft_outflow(tables, wallet: str, period: str = "Past Month",
 
 # --- trade ledger ----------------------------------------------------------
 
-def wallet_sides(trades: DataFrame, wallet: bytes, start: dt.date) -> DataFrame:
+def wallet_sides(trades: DataFrame, wallet: bytes, start: dt.date, dates_checked: bool = False) -> DataFrame:
     """The wallet's side rows of base trades from ``start`` on, with ``__start``."""
-    rows = since(on_chain(involving(trades, wallet, "seller", "buyer")), "block_time", start)
+    rows = since(on_chain(involving(trades, wallet, "seller", "buyer")), "block_time", start,
+                 _date_col(dates_checked, "block_date"))
     return (trade_sides(rows).where(F.col("wallet") == F.lit(wallet))
             .withColumn("__start", F.lit(start_timestamp(start))))
 
@@ -171,11 +172,12 @@ def trade_ledger(tables, wallet: str, period: str = "Past Month",
     :func:`chainlens.operators.ledger.ledger_rows`.
     """
     w, start = _scope(wallet, period, as_of, calendar_start)
-    sides = wallet_sides(tables.nft_trades, w, start)
+    sides = wallet_sides(tables.nft_trades, w, start, tables.dates_checked)
     prices = tables.prices
     if not asof_price:
         prices = prices.where(F.col("minute") >= F.lit(start_timestamp(start)))
-    txs = since(sent_by(tables.transactions, w), "block_time", start)
+    txs = since(sent_by(tables.transactions, w), "block_time", start,
+                _date_col(tables.dates_checked, "block_date"))
     rows = ledger_rows(sides, prices, tables.erc20_tokens, txs,
                        split_fee=split_fee, asof_price=asof_price)
     ledger = with_ledger_totals(rows)
@@ -222,7 +224,7 @@ def top_collections(tables, wallet: str, period: str = "Past Month",
     if top_n is None or top_n < 0:
         raise ValueError(f"top_n must be a non-negative integer, got {top_n!r}")
     w, start = _scope(wallet, period, as_of, fixed_start)
-    sides = wallet_sides(tables.nft_trades, w, start)
+    sides = wallet_sides(tables.nft_trades, w, start, tables.dates_checked)
     amount_col = "amount_original"
     if in_eth:
         sides = with_minute_price(sides, weth_minute_prices(tables.prices)).withColumn(

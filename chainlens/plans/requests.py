@@ -27,7 +27,7 @@ from chainlens.functions.periods import (
 from chainlens.operators.activity import KINDS, activity_sources, kind_counts, tagged_union
 from chainlens.operators.ledger import LEDGER_COLUMNS, ledger_rows, with_ledger_totals
 from chainlens.operators.pairs import pair_totals, sell_pair_stats
-from chainlens.operators.scope import broadcast_if_small, on_chain, parties
+from chainlens.operators.scope import broadcast_if_small, on_chain, parties, since
 from chainlens.operators.trades import trade_sides
 from chainlens.plans.reports import (
     ACTIVITY_COLUMNS, ACTIVITY_DAILY, GAS_COLUMNS, OUTFLOW_COLUMNS, TOP_COLUMNS,
@@ -74,6 +74,18 @@ def _requested(df: DataFrame, col: str, wallets: DataFrame) -> DataFrame:
     return df.join(wallets, F.col(col) == F.col("__w"), "left_semi")
 
 
+def _first_start(scope: DataFrame, start_col: str) -> dt.date | None:
+    """The earliest start any request asks for; no report reads older rows."""
+    return scope.agg(F.min(start_col)).first()[0]
+
+
+def _recent(tables, df: DataFrame, time_col: str, start: dt.date | None) -> DataFrame:
+    """Rows from ``start`` on, pruned by date partition too where the tables' dates are checked."""
+    if start is None:
+        return df
+    return since(df, time_col, start, time_col.replace("time", "date") if tables.dates_checked else None)
+
+
 # --- daily reports ---------------------------------------------------------
 
 def daily_fees(transactions: DataFrame) -> DataFrame:
@@ -87,20 +99,21 @@ def daily_fees(transactions: DataFrame) -> DataFrame:
 def gas_spend_by_request(tables, requests: DataFrame, today: dt.date | None = None) -> DataFrame:
     """The daily gas report for every valid request, prefixed by request_id."""
     scope = valid_requests(requests, today).select("request_id", "wallet", "calendar_start")
-    fees = daily_fees(_requested(tables.transactions, "from", _wallet_set(scope)))
+    recent = _recent(tables, tables.transactions, "block_time", _first_start(scope, "calendar_start"))
+    fees = daily_fees(_requested(recent, "from", _wallet_set(scope)))
     per = scope.join(fees, "wallet").where(F.col("day") >= F.col("calendar_start"))
     out = daily_fee_columns(per.select("request_id", "day", "fee_wei"), ["request_id"])
     return out.select("request_id", *GAS_COLUMNS)
 
 
-def daily_kind_counts(tables, wallets: DataFrame | None = None) -> DataFrame:
-    """(wallet, day, one count per kind) over all activity sources.
+def daily_kind_counts(tables, wallets: DataFrame | None = None, start: dt.date | None = None) -> DataFrame:
+    """(wallet, day, one count per kind) over all activity sources, from ``start`` on.
 
     Each source row counts once for each distinct non-NULL party.
     """
     parts = []
     for kind, df, tcol in activity_sources(tables):
-        ev = df.select(F.explode(parties(F.col("from"), F.col("to"))).alias("wallet"),
+        ev = _recent(tables, df, tcol, start).select(F.explode(parties(F.col("from"), F.col("to"))).alias("wallet"),
                        F.to_date(tcol).alias("day"), F.lit(kind).alias("kind"))
         parts.append(ev if wallets is None else _requested(ev, "wallet", wallets))
     return tagged_union(parts).groupBy("wallet", "day").agg(
@@ -111,15 +124,16 @@ def activity_counts_by_request(tables, requests: DataFrame,
                                today: dt.date | None = None) -> DataFrame:
     """The daily activity-count report for every valid request."""
     scope = valid_requests(requests, today).select("request_id", "wallet", "calendar_start")
-    daily = daily_kind_counts(tables, _wallet_set(scope))
+    daily = daily_kind_counts(tables, _wallet_set(scope), _first_start(scope, "calendar_start"))
     per = scope.join(daily, "wallet").where(F.col("day") >= F.col("calendar_start"))
     out = activity_columns(per.select("request_id", "day", *ACTIVITY_DAILY), ["request_id"])
     return out.select("request_id", *ACTIVITY_COLUMNS)
 
 
-def daily_outflow(tables, wallets: DataFrame | None = None) -> DataFrame:
+def daily_outflow(tables, wallets: DataFrame | None = None, start: dt.date | None = None) -> DataFrame:
     """(wallet, day, nfts_sold_daily): outbound ERC-721 and single ERC-1155 rows."""
-    parts = [df.select(F.col("from").alias("wallet"), F.to_date("evt_block_time").alias("day"))
+    parts = [_recent(tables, df, "evt_block_time", start)
+             .select(F.col("from").alias("wallet"), F.to_date("evt_block_time").alias("day"))
              for df in (tables.erc721_transfers, tables.erc1155_single)]
     rows = tagged_union(parts)
     if wallets is not None:
@@ -131,7 +145,7 @@ def nft_outflow_by_request(tables, requests: DataFrame,
                            today: dt.date | None = None) -> DataFrame:
     """The daily NFT outflow report for every valid request."""
     scope = valid_requests(requests, today).select("request_id", "wallet", "calendar_start")
-    daily = daily_outflow(tables, _wallet_set(scope))
+    daily = daily_outflow(tables, _wallet_set(scope), _first_start(scope, "calendar_start"))
     per = scope.join(daily, "wallet").where(F.col("day") >= F.col("calendar_start"))
     out = outflow_columns(per.select("request_id", "day", "nfts_sold_daily"), ["request_id"])
     return out.select("request_id", *OUTFLOW_COLUMNS)
@@ -159,13 +173,14 @@ def period_gas_totals(tables, requests: DataFrame, today: dt.date | None = None)
 
 # --- trades ----------------------------------------------------------------
 
-def _request_sides(tables, scope: DataFrame, start_col: str,
+def _request_sides(tables, scope: DataFrame, start_col: str, first: dt.date | None,
                    wallets: DataFrame | None = None) -> DataFrame:
     """Side rows of base trades for every request, from its start on.
 
-    ``wallets`` is the requested-wallet set when the caller already built it.
+    ``first`` is the earliest of these starts; ``wallets`` is the requested-wallet set
+    when the caller already built it.
     """
-    sides = trade_sides(on_chain(tables.nft_trades))
+    sides = trade_sides(on_chain(_recent(tables, tables.nft_trades, "block_time", first)))
     sides = _requested(sides, "wallet", wallets if wallets is not None else _wallet_set(scope))
     joined = sides.join(scope, "wallet")
     start = F.to_timestamp(F.col(start_col))
@@ -181,8 +196,9 @@ def trade_ledger_by_request(tables, requests: DataFrame, today: dt.date | None =
     """
     scope = valid_requests(requests, today).select("request_id", "wallet", "calendar_start")
     wallets = _wallet_set(scope)
-    sides = _request_sides(tables, scope, "calendar_start", wallets)
-    txs = _requested(tables.transactions, "from", wallets)
+    first = _first_start(scope, "calendar_start")
+    sides = _request_sides(tables, scope, "calendar_start", first, wallets)
+    txs = _requested(_recent(tables, tables.transactions, "block_time", first), "from", wallets)
     txs = txs.join(sides.select("tx_hash").distinct(), F.col("hash") == F.col("tx_hash"),
                    "left_semi")
     rows = ledger_rows(sides, tables.prices, tables.erc20_tokens, txs, ["request_id"],
@@ -199,7 +215,7 @@ def top_collections_by_request(tables, requests: DataFrame,
     """
     scope = (valid_requests(requests, today).where("top_n_ok")
              .select("request_id", "wallet", "fixed_start", "top_n"))
-    sides = _request_sides(tables, scope.drop("top_n"), "fixed_start")
+    sides = _request_sides(tables, scope.drop("top_n"), "fixed_start", _first_start(scope, "fixed_start"))
     totals = pair_totals(sell_pair_stats(sides, ["request_id"]),
                          ["request_id", "nft_contract_address"])
     positive = named(totals, tables.nft_collections).where(F.col("total_profit_eth") > 0)

@@ -18,7 +18,7 @@ from chainlens.functions.fees import fee_wei, wei_to_eth, wei_to_eth_6dp
 from chainlens.functions.periods import ALL_TIME_FLOOR, calendar_start, start_timestamp, today_utc
 from chainlens.operators.activity import activity_events
 from chainlens.operators.ledger import ledger_rows
-from chainlens.operators.pairs import all_pairs, fifo_matches, pair_totals, sell_pair_stats
+from chainlens.operators.pairs import all_pairs, fifo_matches, pair_totals, sell_pair_stats, total_profit
 from chainlens.operators.scope import on_chain, since
 from chainlens.operators.windows import next_rows
 from chainlens.operators.trades import (
@@ -172,7 +172,7 @@ def top_profitable_wallets(trades: DataFrame, n: int = 10) -> DataFrame:
     if n is None or n < 0:
         raise ValueError(f"n must be a non-negative integer, got {n!r}")
     stats = _floor_stats(trades).where(F.col("pairs") > 0)
-    per = stats.groupBy("wallet").agg(F.try_sum("profit_part").cast("double").alias("total_profit"),
+    per = stats.groupBy("wallet").agg(total_profit().alias("total_profit"),
                                       F.sum("pairs").alias("items_sold"))
     top = (per.where(F.col("total_profit").isNotNull())
            .orderBy(F.col("total_profit").desc(), "wallet").limit(n))

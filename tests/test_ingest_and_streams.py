@@ -48,8 +48,6 @@ def test_ingest_quarantines_bad_rows(spark, scratch_dir):
     assert read_clean(spark, result, "transactions").count() == 1
     reasons = sorted(r[0] for r in spark.read.parquet(result.quarantine_path).select("reason").collect())
     assert reasons == ["bad_hash", "conflicting_key", "conflicting_key", "date_not_utc_day_of_time"]
-    with pytest.raises(Exception):
-        ingest(spark, path, "transactions", os.path.join(scratch_dir, "out"))
 
 
 def test_missing_declared_column_is_an_error(spark, scratch_dir):

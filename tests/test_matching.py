@@ -2,6 +2,7 @@
 
 import os
 from collections import defaultdict, deque
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,3 +148,15 @@ def test_every_purchase_pairs_with_each_later_sale(spark):
     assert sorted(r["profit"] for r in pairs) == [2.0, 3.0, 3.0, 4.0]
     best = wallets.top_profitable_wallets(t.nft_trades, 1).collect()[0]
     assert (best["wallet"], best["total_profit"], best["items_sold"]) == (g.W, 12.0, 4)
+
+
+def test_profits_of_huge_amounts(spark):
+    # Sums of such amounts pass 10^20 on one day and on the way from day to day.
+    cases = {g.C1: ([1.0, 3e20], [1e20]), g.C2: ([6e19, 6e19], [2.5e20]), g.C3: ([1e300, 2.0], [1e300, 3.0])}
+    t = g.golden_tables(spark, trades=g.trade_rows([x for c, (b, s) in cases.items() for x in round_trips(c, b, s)]))
+    found = {bytes(r["nft_contract_address"]): r for r in wallets.collection_profit_summary(t).collect() if r["wallet"] == g.W}
+    for contract, (buys, sells) in cases.items():
+        assert found[contract]["total_profit_eth"] == pytest.approx(float(sum(Fraction(s) - Fraction(b) for b in buys for s in sells))), contract
+        assert found[contract]["items_sold"] == len(buys) * len(sells)
+    top = reports.top_collections(t, g.WALLET_TEXT, "Past Month", g.AS_OF, 10).collect()
+    assert g.C2.hex() in top[0]["opensea_link"] and g.C1.hex() not in str(top)
