@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from chainlens.operators.windows import running_sums
 
 TOKEN = ["nft_contract_address", "token_id"]
+FIFO_GROUP = ["wallet", *TOKEN]
 
 # Amounts below this are added up exactly, so that equal purchases and sales leave no residue.
 # Larger ones are whole numbers or nearly so and are added up as doubles, which hold any amount.
@@ -108,8 +109,10 @@ def all_pairs(sides: DataFrame) -> DataFrame:
         (F.col("s.amount_original") - F.col("b.amount_original")).alias("profit"))
 
 
-def fifo_matches(sides: DataFrame) -> DataFrame:
-    """Match each SELL to the oldest unmatched earlier BUY of the same token.
+def _queue_places(sides: DataFrame, carry: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """SELLs and BUYs with ``__rank``: the k-th matched SELL of a wallet and token takes its k-th BUY.
+
+    ``__rank`` is NULL for SELLs that find nothing; BUYs keep the columns ``carry`` too.
 
     ``sides`` holds distinct side rows (wallet, direction, token columns,
     block_time, tx_hash, sub_tx_trade_id, amount_original). Order within a
@@ -117,13 +120,13 @@ def fifo_matches(sides: DataFrame) -> DataFrame:
     sub_tx_trade_id. The running sums are split by day so one busy token
     does not land in a single task.
     """
-    group = ["wallet", *TOKEN]
+    group = FIFO_GROUP
     day = F.to_date("block_time")
     is_sell = F.col("direction") == "SELL"
     order = [F.col("block_time"), F.when(is_sell, 0).otherwise(1), F.col("tx_hash"),
              F.col("sub_tx_trade_id"), F.col("amount_original"), F.col("amount_usd")]
     ev = sides.select(*group, "direction", "block_time", "tx_hash", "sub_tx_trade_id",
-                      "amount_original", "amount_usd", day.alias("__day"),
+                      "amount_original", "amount_usd", *carry, day.alias("__day"),
                       F.when(is_sell, -1).otherwise(1).alias("__delta"),
                       F.when(is_sell, 0).otherwise(1).alias("__b"),
                       F.when(is_sell, 1).otherwise(0).alias("__s"))
@@ -155,9 +158,23 @@ def fifo_matches(sides: DataFrame) -> DataFrame:
         F.when(F.col("__p") >= F.col("__m_prev"),
                F.col("__sb") + F.col("__ls") - unmatched_upto).alias("__rank"))
     buys = ev.where(~is_sell).select(
-        *group, (F.col("__bb") + F.col("__lb")).alias("__rank"),
-        F.col("block_time").alias("buy_time"), F.col("amount_original").alias("buy_amount"))
+        *group, (F.col("__bb") + F.col("__lb")).alias("__rank"), "tx_hash", "sub_tx_trade_id", "block_time",
+        "amount_original", "amount_usd", *carry)
+    return sells, buys
+
+
+def fifo_matches(sides: DataFrame) -> DataFrame:
+    """Match each SELL to the oldest unmatched earlier BUY of the same token; see :func:`_queue_places`."""
+    group = FIFO_GROUP
+    sells, buys = _queue_places(sides)
+    buys = buys.select(*group, "__rank", F.col("block_time").alias("buy_time"), F.col("amount_original").alias("buy_amount"))
     matched = sells.join(buys, on=[*group, "__rank"], how="left")
     return matched.select(
         *group, "sell_time", "sell_tx_hash", "sell_sub_tx_trade_id", "buy_time", "buy_amount",
         "sell_amount", (F.col("sell_amount") - F.col("buy_amount")).alias("profit"))
+
+
+def fifo_open_buys(sides: DataFrame) -> DataFrame:
+    """The BUYs that no SELL has taken, with their ``number_of_items``."""
+    sells, buys = _queue_places(sides, ["number_of_items"])
+    return buys.join(sells.where("__rank IS NOT NULL").select(*FIFO_GROUP, "__rank"), [*FIFO_GROUP, "__rank"], "left_anti").drop("__rank")

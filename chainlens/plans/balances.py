@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.functions.addresses import ZERO_ADDRESS
 from chainlens.functions.wide import by_part, narrow, wide
 from chainlens.operators.scope import broadcast_if_small, on_chain
-from chainlens.plans.holdings import ZERO_ADDRESS, distinct_events
+from chainlens.plans.holdings import distinct_events
 
 PAIR = ["wallet", "contract_address"]
 

@@ -34,6 +34,7 @@ import operator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.functions.addresses import DEAD_ADDRESS, ZERO_ADDRESS
 from chainlens.functions.fees import fee_wei
 from chainlens.functions.wide import as_double, by_part, is_positive, narrow, settled, wide, wide_from_digits
 from chainlens.operators.trades import CHAIN
@@ -42,11 +43,6 @@ from chainlens.plans.reports import named
 
 EVENT_KEY = ["evt_tx_hash", "evt_index"]
 
-# Addresses that hold nothing: the all-zero address tokens are minted from
-# (and burnt to) and the conventional burn address 0x…dead.
-ZERO_ADDRESS = bytes(20)
-DEAD_ADDRESS = bytes.fromhex("000000000000000000000000000000000000dead")
-
 FLOW_COLUMNS = ["wallet", "contract_address", "day", "transfers_in", "transfers_out",
                 "amount_in", "amount_out", "net_amount"]
 HOLDER_COLUMNS = ["nft_contract_address", "collection_name", "holders"]

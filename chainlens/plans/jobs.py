@@ -286,6 +286,14 @@ def fifo_realized_pnl_job(spark, tables_dir):
     return wallets.fifo_realized_pnl(_tables(spark, tables_dir).nft_trades)
 
 
+def open_nft_positions_job(spark, tables_dir):
+    return wallets.open_nft_positions(_tables(spark, tables_dir).nft_trades)
+
+
+def nft_outflow_by_reason_job(spark, tables_dir):
+    return wallets.nft_outflow_by_reason(_tables(spark, tables_dir))
+
+
 def wallet_pnl_summary_job(spark, tables_dir):
     return wallets.wallet_pnl_summary(_tables(spark, tables_dir))
 

@@ -18,11 +18,12 @@ from chainlens.functions.fees import fee_wei, wei_to_eth, wei_to_eth_6dp
 from chainlens.functions.periods import ALL_TIME_FLOOR, calendar_start, start_timestamp, today_utc
 from chainlens.operators.activity import activity_events
 from chainlens.operators.ledger import ledger_rows
-from chainlens.operators.pairs import all_pairs, fifo_matches, pair_totals, sell_pair_stats, total_profit
+from chainlens.operators.pairs import all_pairs, fifo_matches, fifo_open_buys, pair_totals, sell_pair_stats, total_profit
 from chainlens.operators.scope import on_chain, since
 from chainlens.operators.windows import next_rows
 from chainlens.operators.trades import (
     trade_sides, usd_to_eth, weth_minute_prices, with_currency, with_minute_price)
+from chainlens.functions.addresses import DEAD_ADDRESS, ZERO_ADDRESS
 from chainlens.plans.reports import named
 from chainlens.plans.requests import daily_fees, daily_kind_counts, daily_outflow
 
@@ -186,6 +187,45 @@ def fifo_realized_pnl(trades: DataFrame) -> DataFrame:
     return fifo_matches(trade_sides(on_chain(trades).distinct()))
 
 
+def open_nft_positions(trades: DataFrame) -> DataFrame:
+    """Every NFT purchase that no sale has used up, with its cost and its value today.
+
+    Purchases are used up in the order of :func:`fifo_realized_pnl`. ``floor_usd`` is the lowest price per item
+    on the latest day on which the collection had a trade with a price; ``unrealized_usd`` values the purchase at
+    it, less the cost. Both are NULL where a price is missing. NFTs that left the wallet by a transfer still count.
+    """
+    rows = on_chain(trades).distinct()
+    floors = (rows.where("amount_usd > 0 AND number_of_items > 0")
+              .groupBy("nft_contract_address", F.to_date("block_time").alias("day"))
+              .agg(F.min(F.col("amount_usd") / F.col("number_of_items")).alias("floor"))
+              .groupBy("nft_contract_address").agg(F.max_by("floor", "day").alias("floor_usd")))
+    held = fifo_open_buys(trade_sides(rows)).join(floors, "nft_contract_address", "left")
+    return held.select("tx_hash", "sub_tx_trade_id", "wallet", "nft_contract_address", "token_id", F.col("block_time").alias("bought_at"),
+                       F.col("amount_usd").alias("cost_usd"), "floor_usd",
+                       (F.col("floor_usd") * F.col("number_of_items") - F.col("amount_usd")).alias("unrealized_usd"))
+
+
+def nft_outflow_by_reason(tables) -> DataFrame:
+    """Why NFTs left each wallet, per UTC day: sold, moved to itself, burnt or given away.
+
+    ERC-721 and single ERC-1155 transfers count once each, under the first reason that fits, whatever
+    their quantity; mints are left out. A transfer is a sale if a base trade of the same transaction has its sender as
+    seller of the same token.
+    """
+    moves = [df.select("evt_tx_hash", "evt_index", "contract_address", F.col(token).alias("token_id"), "from", "to",
+                       F.to_date("evt_block_time").alias("day")).distinct()
+             for df, token in ((tables.erc721_transfers, "token_id"), (tables.erc1155_single, "id"))]
+    left = moves[0].unionByName(moves[1]).where(F.col("from") != F.lit(ZERO_ADDRESS))
+    sales = on_chain(tables.nft_trades).select(
+        F.col("tx_hash").alias("evt_tx_hash"), F.col("nft_contract_address").alias("contract_address"), "token_id",
+        F.col("seller").alias("from"), F.lit(True).alias("traded")).distinct()
+    reason = (F.when(F.col("traded"), "sold").when(F.col("from") == F.col("to"), "self_moved")
+              .when(F.col("to").isin(F.lit(ZERO_ADDRESS), F.lit(DEAD_ADDRESS)), "burnt").otherwise("given"))
+    named_moves = left.join(sales, ["evt_tx_hash", "contract_address", "token_id", "from"], "left").withColumn("reason", reason)
+    return named_moves.groupBy(F.col("from").alias("wallet"), "day").agg(
+        *[F.count_if(F.col("reason") == name).alias(name) for name in ("sold", "self_moved", "burnt", "given")])
+
+
 def nft_holding_periods(trades: DataFrame, quick_flip_hours: float = 24.0) -> DataFrame:
     """How long each wallet held the NFTs it sold, from FIFO-matched sales.
 

@@ -160,3 +160,29 @@ def test_profits_of_huge_amounts(spark):
         assert found[contract]["items_sold"] == len(buys) * len(sells)
     top = reports.top_collections(t, g.WALLET_TEXT, "Past Month", g.AS_OF, 10).collect()
     assert g.C2.hex() in top[0]["opensea_link"] and g.C1.hex() not in str(top)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_open_positions_are_what_the_queue_keeps(spark, data_dir, folder):
+    trades = load_tables(spark, os.path.join(data_dir, folder)).nft_trades
+    rows = trades.where(F.col("blockchain") == "base").distinct()
+    sides = trade_sides(rows).collect()
+    queues, floors = defaultdict(deque), defaultdict(dict)
+    for r in sorted(sides, key=lambda r: (r["block_time"], r["direction"] != "SELL", r["tx_hash"], r["sub_tx_trade_id"])):
+        queue = queues[r["wallet"], r["nft_contract_address"], r["token_id"]]
+        if r["direction"] == "BUY":
+            queue.append(r)
+        elif queue:
+            queue.popleft()
+        if r["amount_usd"] and r["number_of_items"] > 0:
+            days = floors[r["nft_contract_address"]]
+            day = r["block_time"].date()
+            days[day] = min(days.get(day, float("inf")), r["amount_usd"] / r["number_of_items"])
+    expected = {}
+    for (wallet, contract, token), queue in queues.items():
+        floor = floors[contract][max(floors[contract])] if floors[contract] else None
+        for r in queue:
+            gain = None if floor is None or r["amount_usd"] is None else pytest.approx(floor * r["number_of_items"] - r["amount_usd"])
+            expected[r["tx_hash"], r["sub_tx_trade_id"]] = (wallet, contract, token, r["block_time"], r["amount_usd"], floor, gain)
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in wallets.open_nft_positions(trades).collect()}
+    assert found == expected and len(found) > 10
