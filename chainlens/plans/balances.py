@@ -6,6 +6,8 @@ balance of a pair sees one row per day however busy the wallet or token is.
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +29,13 @@ def wallet_token_balances(transfers: DataFrame, opening: DataFrame) -> DataFrame
     can be negative where transfers are missing; one of more than 38 digits is NULL, and later ones that fit
     again are not. The all-zero address holds nothing.
     """
-    legs = F.array(F.struct(F.col("to").alias("wallet"), F.col("value").alias("change")),
-                   F.struct(F.col("from").alias("wallet"), (-F.col("value")).alias("change")))
+    value = wide(F.col("value"))
+    # Parts are negated, not the value itself: Spark rounds a negated decimal to 34 digits.
+    legs = F.array(F.struct(F.col("to").alias("wallet"), value.alias("change")),
+                   F.struct(F.col("from").alias("wallet"), by_part(operator.neg, value).alias("change")))
     moved = (distinct_events(transfers, "contract_address", "evt_block_time", "from", "to", "value")
              .select("contract_address", F.to_date("evt_block_time").alias("day"), F.inline(legs))
-             .groupBy(*PAIR, "day").agg(by_part(F.sum, wide(F.col("change"))).alias("change"))
+             .groupBy(*PAIR, "day").agg(by_part(F.sum, F.col("change")).alias("change"))
              .withColumn("opened", F.lit(None).cast("date")))
     opened = opening.select(*PAIR, F.col("balance_date").alias("day"), wide(F.col("balance")).alias("change"),
                             F.col("balance_date").alias("opened"))
