@@ -3,9 +3,10 @@
 Sorting every suffix of a corpus is what prefix doubling does: positions are ranked
 by a short prefix, then by longer ones, and leave as soon as their rank is theirs
 alone. Here only anchors are ranked: of the grams inside any string of ``LENGTH``
-bytes the one with the smallest hash, so equal strings hold the same anchor. Spark
-groups the anchors by their gram, those that repeat by all bytes around them, and the few still
-undecided by each string of ``LENGTH`` bytes.
+bytes the one with the smallest hash, so equal strings hold the same anchor. One shuffle
+brings equal grams together. There they are told apart by all bytes their strings cover, then by the
+bytes on either side; only where an earlier text goes on alike, but not for all strings of an
+anchor, are single strings of ``LENGTH`` bytes compared.
 """
 
 from __future__ import annotations
@@ -21,46 +22,71 @@ from pyspark.sql import functions as F
 from chainlens.llm.staging import stage
 from chainlens.llm.textarrays import Hasher, chunks
 
-LENGTH, GRAM = 50, 20
+LENGTH, GRAM = 50, 16
 REACH = LENGTH - GRAM + 1  # grams in a string of LENGTH bytes; under 64
+SIDE = (LENGTH - GRAM) // 2  # a string goes on at least this far on one side of its anchor
 SPANS = "array<struct<start:int,end:int>>"
 
 
+def _smallest(hashes: np.ndarray) -> np.ndarray:
+    """Position of the smallest of every REACH neighbouring hashes, the first of equal ones."""
+    low, ahead, width = hashes, np.zeros(len(hashes), "uint8"), 1
+    while width < REACH:
+        step = min(width, REACH - width)
+        stay = low[:-step] <= low[step:]
+        ahead = np.where(stay, ahead[:-step], ahead[step:] + np.uint8(step))
+        low = np.minimum(low[:-step], low[step:])
+        width += step
+    return np.arange(len(low)) + ahead
+
+
 def anchors(hasher: Hasher, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of strings with one anchor: (row, first start, last start, gram hash, hash of all their bytes)."""
+    """Runs of strings with one anchor: (row, first start, last start) and the hashes of the
+    anchor, of all bytes of the run, and of the SIDE bytes before and after the anchor."""
     if len(data) < LENGTH:
-        return (np.zeros(0, "int64"),) * 3 + (np.zeros(0, "uint64"),) * 2
+        return (np.zeros(0, "int64"),) * 3 + (np.zeros(0, "uint64"),) * 4
     sums = hasher.sums(data)
     at = np.arange(len(data) - GRAM + 1)
     grams = hasher.span(sums, at, at + GRAM)
-    # The low bits tell where in a window the smallest hash stands.
-    low = grams & ~np.uint64(63) | (at & 63).astype("uint64")
-    for step in (1, 2, 4, 8, REACH - 16):
-        low = np.minimum(low[:-step], low[step:])
-    start = np.arange(len(low))
-    place = start + ((low & np.uint64(63)).astype("int64") - start) % 64
-    row = np.searchsorted(bounds, start, "right") - 1
-    whole = start + LENGTH <= bounds[np.minimum(row + 1, len(bounds) - 1)]
-    start, place, row = start[whole], place[whole], row[whole]
+    place = _smallest(grams)
+    # The strings of a text start before its last LENGTH - 1 bytes.
+    edge = np.zeros(len(place) + 1, "int32")
+    np.add.at(edge, np.minimum(bounds[:-1], len(place)), 1)
+    np.add.at(edge, np.minimum(np.maximum(bounds[:-1], bounds[1:] - LENGTH + 1), len(place)), -1)
+    start = np.flatnonzero(np.cumsum(edge[:-1]))
+    place = place[start]
     new = np.ones(len(start), bool)
-    new[1:] = (place[1:] != place[:-1]) | (row[1:] != row[:-1])
+    new[1:] = (place[1:] != place[:-1]) | (start[1:] != start[:-1] + 1)
     first = np.flatnonzero(new)
     last = start[np.append(first[1:], len(start)) - 1] if len(start) else start
-    first, place, row = start[first], place[first], row[first]
-    return row, first, last, grams[place], hasher.span(sums, first, last + LENGTH)
+    first, place = start[first], place[first]
+    row = np.searchsorted(bounds, first, "right") - 1
+    return (row, first, last, grams[place], hasher.span(sums, first, last + LENGTH),
+            hasher.span(sums, np.maximum(place - SIDE, bounds[row]), place),
+            hasher.span(sums, place + GRAM, np.minimum(place + GRAM + SIDE, bounds[row + 1])))
+
+
+# An anchor travels as few bytes as possible: ``origin`` holds 12 bits of the hashes of either
+# side above the variant of its text, ``place`` the first start, the further starts (6 bits) and 27 bits
+# of the hash of all bytes.
+ANCHORS = "id long, origin long, gram long, place long"
+PLACE = {"start": "CAST(shiftrightunsigned(place, 33) AS int)", "more": "CAST(shiftright(place, 27) & 63 AS int)",
+         "unit": f"place & {(1 << 33) - 1}"}
+ORIGIN = {"variant": "CAST(origin & 32767 AS short)", "before": "shiftrightunsigned(origin, 52)",
+          "after": "shiftrightunsigned(origin, 40) & 4095"}
 
 
 def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = Hasher()
     for batch in batches:
+        variant = batch.column("variant").to_numpy().astype("uint64")
         for begin, _, data, bounds in chunks(batch.column("text")):
-            row, first, last, gram, unit = anchors(hasher, data, bounds)
-            owner = pa.array(row + begin)
+            row, first, last, gram, unit, before, after = anchors(hasher, data, bounds)
+            origin = before >> np.uint64(52) << np.uint64(52) | after >> np.uint64(52) << np.uint64(40) | variant[row + begin]
+            place = ((first - bounds[row]) << 33 | (last - first) << 27).astype("uint64") | unit >> np.uint64(37)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(owner), batch.column("variant").take(owner),
-                 pa.array((first - bounds[row]).astype("int32")), pa.array((last - bounds[row]).astype("int32")),
-                 pa.array(gram.view("int64")), pa.array(unit.view("int64"))],
-                ["id", "variant", "start", "last", "gram", "unit"])
+                [batch.column("id").take(pa.array(row + begin)), *(pa.array(x.view("int64")) for x in (origin, gram, place))],
+                ["id", "origin", "gram", "place"])
 
 
 def _ranges(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,9 +114,28 @@ def _list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                  pa.array(start.astype("int32")), pa.array(key.view("int64"))], ["id", "variant", "start", "key"])
 
 
-def _repeats(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """``rows`` with ``name``: whether an earlier document has the same key."""
-    return rows.withColumn(name, F.min("id").over(Window.partitionBy(key)) < F.col("id"))
+def _earliest(*key: str) -> Column:
+    """The smallest id among the rows with the same key."""
+    return F.min("id").over(Window.partitionBy(*key))
+
+
+def _compared(anchors: DataFrame) -> DataFrame:
+    """The ranges of strings that repeat an earlier text, and those that have to be looked at one by one.
+
+    Returns (id, variant, start, last, repeats). All comparisons happen among equal grams, so the
+    anchors are shuffled once.
+    """
+    by_gram = Window.partitionBy("gram")
+    rows = (anchors.withColumn("earliest", F.min("id").over(by_gram)).withColumn("latest", F.max("id").over(by_gram))
+            .where("earliest < latest").drop("earliest", "latest")
+            .withColumns({name: F.expr(sql) for name, sql in (PLACE | ORIGIN).items()}).drop("place", "origin")
+            .withColumn("repeats", _earliest("gram", "unit") < F.col("id")))
+    for side in ("before", "after"):
+        # Strings that go on alike here may repeat one by one, and their first text has to be there to compare.
+        rows = (rows.withColumn("open", ~F.col("repeats") & (_earliest("gram", side) < F.col("id")))
+                .withColumn(f"open_{side}", F.max("open").over(Window.partitionBy("gram", side))).drop("open", side))
+    return rows.where("repeats OR open_before OR open_after").select(
+        "id", "variant", "start", (F.col("start") + F.col("more")).alias("last"), "repeats")
 
 
 def _cut(text: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -128,19 +173,14 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
                         # tells apart different texts under one id
                         F.pmod(F.xxhash64(text), F.lit(32_768)).cast("short").alias("variant"))
     known = texts.where("id IS NOT NULL")
-    by_gram = Window.partitionBy("gram")
-    found = (known.mapInArrow(_list_anchors, "id long, variant short, start int, last int, gram long, unit long")
-             .withColumn("earliest", F.min("id").over(by_gram)).withColumn("latest", F.max("id").over(by_gram))
-             .where("earliest < latest").withColumn("may_repeat", F.col("earliest") < F.col("id"))
-             .drop("earliest", "latest"))
-    found = stage(_repeats(stage(found, "anchors"), "unit", "repeats"), "units")
+    found = stage(_compared(known.mapInArrow(_list_anchors, ANCHORS)), "anchors")
 
-    undecided = found.where("may_repeat AND NOT repeats").select("gram").distinct()
     owner = ["id", "variant"]
     ranges = F.collect_list(F.struct("start", "last")).alias("ranges")
-    asked = found.join(undecided, "gram", "left_semi").groupBy(owner).agg(ranges)
-    strings = stage(_repeats(known.join(asked, owner).select("id", "variant", "text", "ranges").mapInArrow(
-        _list_strings, "id long, variant short, start int, key long"), "key", "repeats").where("repeats"), "strings")
+    asked = found.where("NOT repeats").groupBy(owner).agg(ranges)
+    strings = (known.join(asked, owner).select("id", "variant", "text", "ranges")
+               .mapInArrow(_list_strings, "id long, variant short, start int, key long"))
+    strings = stage(strings.withColumn("earliest", _earliest("key")).where("earliest < id"), "strings")
 
     removed = (found.where("repeats").select(*owner, "start", "last")
                .unionByName(strings.select(*owner, "start", F.col("start").alias("last"))).groupBy(owner).agg(ranges))
