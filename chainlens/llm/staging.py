@@ -9,16 +9,25 @@ from pyspark.sql import functions as F
 
 from chainlens.session import shared_dir
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     The copy cuts the lineage: a lost executor costs the tasks it ran, never
-    the steps before this one. Every call writes to a folder of its own.
+    the steps before this one. Shuffle files of those steps are freed at once, as
+    nothing reads them again. Every call writes to a folder of its own.
     """
-    path = f"{shared_dir(df.sparkSession)}/corpus-{uuid.uuid4().hex}/{name}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}/{name}"
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def read_columns(spark: SparkSession, tables_dir: str, table: str, *columns: str) -> DataFrame:

@@ -41,10 +41,10 @@ def _smallest(hashes: np.ndarray) -> np.ndarray:
 
 
 def anchors(hasher: Hasher, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of strings with one anchor: (row, first start, last start) and the hashes of the
+    """Runs of strings with one anchor: (row, first start, last start, anchor) and the hashes of the
     anchor, of all bytes of the run, and of the SIDE bytes before and after the anchor."""
     if len(data) < LENGTH:
-        return (np.zeros(0, "int64"),) * 3 + (np.zeros(0, "uint64"),) * 4
+        return (np.zeros(0, "int64"),) * 4 + (np.zeros(0, "uint64"),) * 4
     sums = hasher.sums(data)
     at = np.arange(len(data) - GRAM + 1)
     grams = hasher.span(sums, at, at + GRAM)
@@ -61,19 +61,20 @@ def anchors(hasher: Hasher, data: np.ndarray, bounds: np.ndarray) -> tuple[np.nd
     last = start[np.append(first[1:], len(start)) - 1] if len(start) else start
     first, place = start[first], place[first]
     row = np.searchsorted(bounds, first, "right") - 1
-    return (row, first, last, grams[place], hasher.span(sums, first, last + LENGTH),
+    return (row, first, last, place, grams[place], hasher.span(sums, first, last + LENGTH),
             hasher.span(sums, np.maximum(place - SIDE, bounds[row]), place),
             hasher.span(sums, place + GRAM, np.minimum(place + GRAM + SIDE, bounds[row + 1])))
 
 
 # An anchor travels as few bytes as possible: ``origin`` holds 12 bits of the hashes of either
-# side above the variant of its text, ``place`` the first start, the further starts (6 bits) and 27 bits
+# side, the way from the first start to the anchor (6 bits) and the variant of its text; ``place`` the first start, the further starts (6 bits) and 27 bits
 # of the hash of all bytes.
 ANCHORS = "id long, origin long, gram long, place long"
 PLACE = {"start": "CAST(shiftrightunsigned(place, 33) AS int)", "more": "CAST(shiftright(place, 27) & 63 AS int)",
          "unit": f"place & {(1 << 33) - 1}"}
 ORIGIN = {"variant": "CAST(origin & 32767 AS short)", "before": "shiftrightunsigned(origin, 52)",
-          "after": "shiftrightunsigned(origin, 40) & 4095"}
+          "after": "shiftrightunsigned(origin, 40) & 4095",
+          "ahead": "CAST(shiftright(origin, 34) & 63 AS int)"}
 
 
 def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,8 +82,9 @@ def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         variant = batch.column("variant").to_numpy().astype("uint64")
         for begin, _, data, bounds in chunks(batch.column("text")):
-            row, first, last, gram, unit, before, after = anchors(hasher, data, bounds)
-            origin = before >> np.uint64(52) << np.uint64(52) | after >> np.uint64(52) << np.uint64(40) | variant[row + begin]
+            row, first, last, at, gram, unit, before, after = anchors(hasher, data, bounds)
+            origin = (before >> np.uint64(52) << np.uint64(52) | after >> np.uint64(52) << np.uint64(40)
+                      | (at - first).astype("uint64") << np.uint64(34) | variant[row + begin])
             place = ((first - bounds[row]) << 33 | (last - first) << 27).astype("uint64") | unit >> np.uint64(37)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(row + begin)), *(pa.array(x.view("int64")) for x in (origin, gram, place))],
@@ -134,8 +136,11 @@ def _compared(anchors: DataFrame) -> DataFrame:
         # Strings that go on alike here may repeat one by one, and their first text has to be there to compare.
         rows = (rows.withColumn("open", ~F.col("repeats") & (_earliest("gram", side) < F.col("id")))
                 .withColumn(f"open_{side}", F.max("open").over(Window.partitionBy("gram", side))).drop("open", side))
+    # Where only one side goes on alike, strings that lie mostly on the other can't repeat.
+    middle, last = F.col("start") + F.col("ahead") - SIDE, F.col("start") + F.col("more")
     return rows.where("repeats OR open_before OR open_after").select(
-        "id", "variant", "start", (F.col("start") + F.col("more")).alias("last"), "repeats")
+        "id", "variant", F.when(F.expr("repeats OR open_before"), F.col("start")).otherwise(F.greatest("start", middle)).alias("start"),
+        F.when(F.expr("repeats OR open_after"), last).otherwise(F.least(last, middle)).alias("last"), "repeats").where("start <= last")
 
 
 def _cut(text: pa.Array, ranges: pa.Array) -> pa.Array:
