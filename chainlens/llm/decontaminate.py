@@ -5,7 +5,8 @@ distance (CGK; Chakraborty, Goldenberg, Koucky, STOC 2016): a walk reads a text
 and at every step either stays or moves on, as a shared table says for the
 character it stands on. Two texts a few edits apart soon walk in step again. Sampled
 steps of several walks are the hash keys; windows of documents that share a key with
-a benchmark item are then compared with it exactly.
+a benchmark item are then compared with it exactly. Walks are added until ``RECALL`` of
+trial copies, edited as much as is allowed, share a key with their item.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from chainlens.llm.textarrays import IN_WORD, LOWER, chunks, mix
 
 EDITED = 0.05  # share of an item's bytes that may be edited
 GRAM = 8
-WALKS, SAMPLES, SAMPLED = 4, 6, 8  # 24 keys of 8 steps each
+RECALL, TRIALS = 0.98, 500
+SAMPLES, SAMPLED = 8, 6  # keys of a walk, and steps of a key
 BLOCK_ITEMS = 5_000
 # ASCII letters count as lower case, and all white space as blanks.
 FOLDED = np.where(IN_WORD, LOWER, 32).astype("uint8")
@@ -53,7 +55,7 @@ def edits_within(item: bytes, text: bytes) -> int:
 class _Class:
     """Benchmark items of similar length, with their keys."""
 
-    def __init__(self, items: list[tuple[int, bytes]], seed: int):
+    def __init__(self, items: list[tuple[int, bytes]], seed: int, walks: int):
         self.items = items
         self.length = min(len(t) for _, t in items)
         edits = int(max(len(t) for _, t in items) * EDITED)
@@ -61,9 +63,9 @@ class _Class:
         self.grams = max(1, self.length - GRAM + 1 - edits * GRAM)
         rng = np.random.default_rng(seed)
         steps = self.length * 3 // 2
-        self.moves = rng.integers(0, 2, (WALKS, steps, 256), dtype="int32")
+        self.moves = rng.integers(0, 2, (walks, steps, 256), dtype="int32")
         self.sampled = [[set(rng.choice(steps, min(SAMPLED, steps), replace=False).tolist()) for _ in range(SAMPLES)]
-                        for _ in range(WALKS)]
+                        for _ in range(walks)]
         sizes = np.array([len(t) for _, t in items])
         keys = self.keys(np.frombuffer(b"".join(t for _, t in items), "uint8"), np.cumsum(sizes) - sizes)
         order = np.argsort(keys, axis=1)
@@ -98,14 +100,39 @@ class _Class:
         return sorted(pairs)
 
 
-def _classes(items: list[tuple[int, bytes]]) -> list[_Class]:
-    """Items grouped so that lengths within a class differ by a quarter at most."""
+def _by_length(items: list[tuple[int, bytes]]) -> list[list[tuple[int, bytes]]]:
+    """Items grouped so that lengths within a group differ by a quarter at most."""
     groups: list[list[tuple[int, bytes]]] = []
     for item in sorted(items, key=lambda x: (len(x[1]), x[0])):
         if not groups or len(item[1]) > 1.25 * len(groups[-1][0][1]):
             groups.append([])
         groups[-1].append(item)
-    return [_Class(g, seed) for seed, g in enumerate(groups)]
+    return groups
+
+
+def _edited(rng: np.random.Generator, text: bytes) -> bytes:
+    """``text`` with as many random edits as are allowed."""
+    out = bytearray(text)
+    for _ in range(int(len(text) * EDITED)):
+        at, kind, char = int(rng.integers(len(out))), int(rng.integers(3)), bytes([rng.integers(97, 123)])
+        out[at:at + (kind != 1)] = b"" if kind == 2 else char
+    return bytes(out)
+
+
+def walks_needed(items: list[tuple[int, bytes]], seed: int) -> int:
+    """The number of walks with which ``RECALL`` of edited copies of ``items`` share a key with them."""
+    rng = np.random.default_rng(seed)
+    of = rng.integers(0, len(items), TRIALS)
+    copies = [_edited(rng, items[i][1]) for i in of]
+    start = np.cumsum([0] + [len(c) for c in copies[:-1]])
+    data, originals = np.frombuffer(b"".join(copies), "uint8"), np.frombuffer(b"".join(t for _, t in items), "uint8")
+    begin = np.cumsum([0] + [len(t) for _, t in items[:-1]])
+    walks = 2
+    while True:
+        group = _Class(items, seed, walks)
+        if (group.keys(data, start) == group.keys(originals, begin)[:, of]).any(0).mean() >= RECALL:
+            return walks
+        walks += 1 + walks // 4
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -116,12 +143,12 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return (grams * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(42)).astype("int64")
 
 
-def _search(items: list[tuple[int, bytes]]):
-    """A mapInArrow function that lists the items found in each text."""
+def _search(groups: list[tuple[list[tuple[int, bytes]], int]]):
+    """A mapInArrow function that lists the items found in each text; every group has its number of walks."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = _classes(items)
+        classes = [_Class(items, seed, walks) for seed, (items, walks) in enumerate(groups)]
         known = np.zeros(1 << 22, bool)
-        for _, text in items:
+        for text in (text for items, _ in groups for _, text in items):
             known[_grams(np.frombuffer(text, "uint8"))] = True
         for batch in batches:
             for first, _, raw, bounds in chunks(batch.column("text")):
@@ -162,7 +189,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are
     ignored. Returns (id, item_id, edits) once per document and item, with the fewest
-    edits found. Letter case (ASCII) and the kind of white space don't count. NULL
+    edits found. Of items with the most edits allowed, about ``RECALL`` are found, of others more. Letter case (ASCII) and the kind of white space don't count. NULL
     texts hold nothing, and items under eight bytes are never found. The benchmark is
     searched in blocks of about ``BLOCK_ITEMS`` items, each against all documents.
     """
@@ -175,6 +202,6 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
         folded = [(r.item_id, r.text.encode().translate(fold).strip()) for r in rows]
-        found.append(texts.mapInArrow(_search([x for x in folded if len(x[1]) >= GRAM]),
-                                      "id long, item_id long, edits long"))
+        groups = [(g, walks_needed(g, seed)) for seed, g in enumerate(_by_length([x for x in folded if len(x[1]) >= GRAM]))]
+        found.append(texts.mapInArrow(_search(groups), "id long, item_id long, edits long"))
     return reduce(DataFrame.unionAll, found).groupBy("id", "item_id").agg(F.min("edits").alias("edits"))

@@ -42,3 +42,20 @@ def test_planted_passages(spark):
     assert len(got & want) >= 0.95 * len(want)
     assert benchmark_passages(docs.limit(0), benchmark).count() == 0
     assert benchmark_passages(docs, benchmark.limit(0)).count() == 0
+
+
+def test_recall_at_the_most_edits_allowed(spark):
+    """Items of every length, each in ten made-up texts with 5 % of its bytes edited."""
+    rng = random.Random(8)
+    words = ["".join(rng.choice("abcdefghijklmnopqrst") for _ in range(rng.randint(2, 8))) for _ in range(800)]
+
+    def prose(n):
+        return " ".join(rng.choice(words) for _ in range(n))
+
+    items = [(i, prose(8 + 3 * i)) for i in range(50)]
+    rows = [(10 * i + k, f"{prose(40)} {edited(rng, text, int(len(text) * 0.05))} {prose(40)}") for i, text in items for k in range(10)]
+    found = benchmark_passages(spark.createDataFrame(rows, "id long, text string"),
+                               spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert all(r.id // 10 == r.item_id for r in found)
+    for low in range(0, 50, 10):
+        assert sum(low <= r.item_id < low + 10 for r in found) >= 95, low
