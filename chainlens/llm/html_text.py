@@ -22,7 +22,7 @@ _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-z][^\s/>]*+)([^<>]*+)>|<[!?/][^>]*+>", re.S | re.I)
-_FURNITURE = frozenset("nav footer aside form button select menu dialog head".split())
+_FURNITURE = frozenset("nav footer aside button select menu dialog head".split())
 _BODY = frozenset("html body article main".split())
 _INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark
     output q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
@@ -36,24 +36,40 @@ _WORD = re.compile(r"[A-Za-z][a-z]*")
 # Words in class, id and role names that mark page furniture.
 _FURNITURE_NAMES = frozenset("""ad ads advert advertisement adverts advertising alert banner breadcrumb
     breadcrumbs comment comments commentlist complementary contentinfo cookie cookies consent discussion disqus
-    footer form gdpr masthead menu modal nav navbar navigation newsletter notice notices notification
+    feedback footer form gdpr masthead menu modal nav navbar navigation newsletter notice notices notification
     pagination pager popup promo promoted promotion recommended related replies respond search share sharing sidebar
     signup social sponsor sponsored subscribe toolbar widget""".split())
 # Those of them that mark other people's or other pages' prose, which may have articles of its own.
-_REPLY_NAMES = frozenset("comment comments commentlist discussion disqus related recommended replies respond".split())
+_REPLY_NAMES = frozenset("comment comments commentlist discussion disqus feedback related recommended replies respond".split())
+# Those that also name parts of an article, as in "related-work": they count only among words for boxes.
+_AMBIGUOUS_NAMES = frozenset("alert banner feedback notice notices promoted recommended related replies respond search share".split())
+_BOX_NAMES = frozenset("""area articles bar block bottom box buttons container content group icons inner item items left links
+    list main message page pages panel posts reader region right section site social stories text top user wrap wrapper""".split())
 _PROSE_NAMES = frozenset("article body content entry main post story text".split())
 
 
+def _furniture_names(attributes: str) -> set[str]:
+    """The words in class, id and role names that mark an element as furniture."""
+    found = set()
+    for name in (n for m in _NAMES.findall(attributes) for n in m.strip("\"'").split()):
+        words = {w.lower() for w in _WORD.findall(name)}
+        marks = words & _FURNITURE_NAMES
+        if marks - _AMBIGUOUS_NAMES or words <= marks | _BOX_NAMES:
+            found |= marks
+    return found
+
+
 class _Node:
     __slots__ = ("tag", "parent", "skip", "names", "chars", "linked", "links", "points", "keep",
-                 "hard", "named", "reply", "holds", "prose")
+                 "hard", "named", "reply", "holds", "prose", "size", "opened")
 
     def __init__(self, tag: str, parent: _Node | None, attributes: str = ""):
         self.tag, self.parent = tag, parent
         self.names = {w.lower() for m in _NAMES.findall(attributes) for w in _WORD.findall(m)} if "=" in attributes else ()
         self.hard = tag in _FURNITURE or tag not in _BODY and bool(attributes and _HIDDEN.search(attributes))
-        self.named = tag not in _BODY and not _FURNITURE_NAMES.isdisjoint(self.names)
-        self.reply = self.named and not _REPLY_NAMES.isdisjoint(self.names)
+        marks = _furniture_names(attributes) if self.names and tag not in _BODY else set()
+        self.named = bool(marks)
+        self.reply = not _REPLY_NAMES.isdisjoint(marks)
         if tag == "header" or "header" in self.names:
             outside = not self._inside("article", "main")
             self.hard |= outside and tag == "header"
@@ -61,8 +77,10 @@ class _Node:
         if self.named and not self.reply:  # a class of its own, as in "content with-sidebar"
             self.named = _PROSE_NAMES.isdisjoint(
                 w for m in _NAMES.findall(attributes) for w in m.strip("\"'").lower().split())
+        self.named |= tag == "form"
         self.skip = bool(parent and parent.skip) or self.hard or self.named
-        self.holds, self.prose = False, 0
+        self.holds, self.prose, self.size = False, 0, 0
+        self.opened = False  # whether a paragraph of prose has come in this element
         self.chars = self.linked = self.links = 0
         self.points, self.keep = 0.0, False
 
@@ -148,20 +166,23 @@ def _parse(html: str) -> tuple[list[_Node], list[tuple[_Node, str]]]:
 def _release(nodes: list[_Node], blocks: list[tuple[_Node, str]]) -> None:
     """Skip furniture, but no element named like it that wraps the article.
 
-    Such an element holds ``main``, an article or most of the text in paragraphs.
+    Such an element holds ``main``, an article or most of the text in paragraphs; a form, whose
+    labels may be the only paragraphs, most of all text.
     """
     for node in nodes[1:]:
         node.hard |= node.parent.hard
         node.reply |= node.parent.reply
     for owner, text in blocks:
-        if owner.tag == "p" and not owner.hard and not owner.reply:
-            owner.prose += len(text)
+        if not owner.hard and not owner.reply:
+            owner.size += len(text)
+            owner.prose += len(text) * (owner.tag == "p")
     for node in reversed(nodes[1:]):
         if not node.hard:
             node.parent.holds |= node.holds or node.tag == "main" or node.tag == "article" and not node.reply
             node.parent.prose += node.prose
+            node.parent.size += node.size
     for node in nodes[1:]:
-        wraps = node.holds or 2 * node.prose > nodes[0].prose
+        wraps = node.holds or (2 * node.size > nodes[0].size if node.tag == "form" else 2 * node.prose > nodes[0].prose)
         node.skip = node.parent.skip or node.hard or node.named and not wraps
 
 
@@ -189,11 +210,14 @@ def _around(strong: list[_Node]) -> _Node:
     while node:
         path.append(node)
         node = node.parent
-    height = {id(node): i for i, node in enumerate(path)}
+    height = {id(node): i for i, node in enumerate(path)}  # of all nodes seen, where they meet the path
     top = 0
     for node in strong:
+        way = []
         while id(node) not in height:
+            way.append(id(node))
             node = node.parent
+        height |= dict.fromkeys(way, height[id(node)])
         top = max(top, height[id(node)])
     return path[top]
 
@@ -213,9 +237,12 @@ def main_text(html: str | None) -> str:
     best = _around([n for n, score in zip(nodes, scores) if score >= enough])
     for node in nodes:
         node.keep = bool(node is best or node.parent and node.parent.keep)
-        # Inside the article, lists and boxes made of links are menus.
-        if node is not best and node.links > 2 and node.density() > 0.8:
+        # Lists and boxes made of links are menus, but after a paragraph beside them they are its sources.
+        menu = node is not best and node.links > 2 and node.density() > 0.8
+        if menu and not (node.parent and node.parent.opened):
             node.keep = False
+        elif node.parent and not menu and node.tag == "p" and node.chars and not node.skip:
+            node.parent.opened = True
     return "\n\n".join(text for owner, text in blocks if owner.keep)
 
 

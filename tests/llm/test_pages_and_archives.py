@@ -1,5 +1,7 @@
 """Main text of made-up pages, and the audit of a damaged archive."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from chainlens.llm.fixity import audit, lay_out, warc_record
@@ -34,6 +36,27 @@ def test_furniture_names_around_the_article():
         assert not {"Buy", "Side.", "I agree, and more so."} & set(main_text(page).split("\n\n")), start
 
 
+def test_unusual_parts_of_an_article():
+    links = "".join(f"<li><a href=/{i}>Source number {i}</a></li>" for i in range(3))
+    prose = "<p>Some words, and more of them, follow here.</p>"
+    text = "Some words, and more of them, follow here."
+    sources = [f"Source number {i}" for i in range(3)]
+    around = f"<form action=/ id=aspnet><ul>{links}</ul><div>{prose * 3}</div><input><button>Go</button></form>"
+    assert main_text(around) == "\n\n".join([text] * 3)
+    assert main_text(f"<article>{prose}<ul>{links}</ul>{prose}</article>") == "\n\n".join([text, *sources, text])
+    for name in ("related-work", "share-price-table", "alert-level"):
+        assert main_text(f"<article>{prose}<div class={name}><p>One more.</div>{prose}</article>").split("\n\n")[1] == "One more.", name
+    for name in ("reader-feedback", "related-posts", "share-buttons", "search-form"):
+        assert main_text(f"<article>{prose}<section class={name}><p>One more.</section>{prose}</article>") == f"{text}\n\n{text}", name
+    assert main_text(f"<div>{prose * 3}</div><form><p>Name</p><p>Mail</p></form>") == "\n\n".join([text] * 3)
+
+
+def test_unclosed_tags_take_no_longer():
+    began = time.process_time()
+    assert main_text("<div><p>word, word" * 10_000).count("word, word") == 10_000
+    assert time.process_time() - began < 3
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "no  markup"), (4, "<p>open <b>tags"), (5, "<div>" * 3000 + "deep"),
              (6, "<script>x</script>"), (7, "<p>" + "word " * 50_000)]
