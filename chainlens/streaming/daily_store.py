@@ -5,7 +5,7 @@ files handed to a merge run) and may repeat earlier events or belong to old
 days. For every batch, with a version number that grows from batch to batch,
 the store
 
-1. appends the batch's events under ``events/version=<v>``, partitioned by day;
+1. appends the batch's events under ``events/version=<v>``, in files of neighbouring days;
 2. recomputes the aggregates of every group the batch touched (groups include
    the day) from all stored events of those days, each distinct event once,
    and appends them to ``daily`` tagged with the version.
@@ -14,9 +14,13 @@ The current table holds, per group, the row of the highest version. A
 recomputed group covers every event stored so far, so that row is complete;
 a batch replayed after a failure appends events that are already there
 (ignored, as events are distinct by key) and the same aggregates again, so
-the result does not change. Each batch reads only the partitions of the days
-it touched, and nothing is ever deleted; compacting old versions is left to
-table maintenance.
+the result does not change. Nothing is ever deleted; compacting old versions is
+left to table maintenance.
+
+Of the earlier events a batch reads those near the days it touched, which can be all of them.
+A number of batches that grows with the files would thus make the work grow with
+their square. :func:`files_per_batch` therefore splits a backlog into a few batches,
+however many files it has.
 """
 
 from __future__ import annotations
@@ -46,20 +50,19 @@ class DailySpec:
     schema: T.StructType
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+BACKLOG_BATCHES = 4
 
 
-def has_partitions(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one ``name=value`` partition folder."""
+def files_per_batch(spark: SparkSession, path: str) -> int:
+    """How many of the Parquet files at ``path`` to take at once, so that all make at most ``BACKLOG_BATCHES`` batches."""
+    files = spark.read.format("binaryFile").load(path).inputFiles()
+    return max(1, -(-len(files) // BACKLOG_BATCHES))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(st.isDirectory() and "=" in st.getPath().getName() for st in fs.listStatus(hpath))
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def apply_batch(batch: DataFrame, version: int, store: str, spec: DailySpec) -> None:
@@ -67,26 +70,24 @@ def apply_batch(batch: DataFrame, version: int, store: str, spec: DailySpec) ->
 
     The batch's events are computed once: later steps read back the files
     just written rather than recomputing the batch. The days a batch touches
-    are collected to the driver to prune the stored events by partition; a
-    batch spans at most the chain's history in days.
+    are collected to the driver to skip stored files of other days; a
+    batch spans at most the chain's history in days. Events without a wallet or
+    another part of their group belong to no group and are left out.
     """
     spark = batch.sparkSession
+    group, key = list(spec.group), list(spec.event_key)
     written = f"{store}/events/version={version}"
-    spec.events(batch).dropDuplicates(list(spec.event_key)).write.mode("append") \
-        .partitionBy("day").parquet(written)
-    if not has_partitions(spark, written):
-        return
+    (spec.events(batch).dropna(subset=group).repartitionByRange("day", F.xxhash64(*key))
+     .sortWithinPartitions("day").write.mode("append").parquet(written))
     events = spark.read.parquet(written)
     days = [r["day"] for r in events.select("day").distinct().collect()]
     if not days:
         return
-    touched = events.select(*spec.group).distinct()
-    stored = (spark.read.parquet(f"{store}/events")
-              .where(F.col("day").isin(days))
-              .drop("version")
-              .join(touched, list(spec.group), "left_semi")
-              .dropDuplicates(list(spec.event_key)))
-    daily = stored.groupBy(*spec.group).agg(*spec.aggregates())
+    earlier = (spark.read.parquet(f"{store}/events")
+               .where((F.col("version") != version) & F.col("day").isin(days))
+               .join(events.select(*group).distinct(), group, "left_semi"))
+    stored = events.unionByName(earlier.select(events.columns)).dropDuplicates(key)
+    daily = stored.groupBy(*group).agg(*spec.aggregates())
     daily.withColumn("version", F.lit(version).cast("long")).write.mode("append").parquet(
         f"{store}/daily")
 

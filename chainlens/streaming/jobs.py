@@ -1,7 +1,7 @@
 """Streaming and merge jobs that keep per-wallet daily tables current.
 
-The sources are the raw table files read as streams in file order (one or
-more files per micro-batch). Rows may arrive days late and may be
+The sources are the raw table files read as streams in file order (a few
+micro-batches for all files there are, or as many files each as the caller says). Rows may arrive days late and may be
 re-delivered; late rows still count, because no watermark drops anything:
 each micro-batch re-aggregates the days it touched from the stored events
 (see :mod:`chainlens.streaming.daily_store`). Progress lives in the stream's
@@ -24,7 +24,8 @@ from chainlens.operators.scope import on_chain, parties
 from chainlens.operators.trades import (
     usd_to_eth, weth_minute_prices, with_currency, with_minute_price)
 from chainlens.sources.tables import SCHEMAS
-from chainlens.streaming.daily_store import DailySpec, apply_batch, current, path_exists
+from chainlens.streaming.daily_store import (
+    DailySpec, apply_batch, current, files_per_batch as share_of_backlog, path_exists)
 
 _WALLET_DAY = [T.StructField("wallet", T.BinaryType()), T.StructField("day", T.DateType())]
 
@@ -104,14 +105,15 @@ def token_flow_spec() -> DailySpec:
 
 
 def read_stream(spark: SparkSession, path: str, name: str,
-                files_per_batch: int = 1) -> DataFrame:
+                files_per_batch: int | None = None) -> DataFrame:
     """Stream the raw files of table ``name`` at ``path`` in file order.
 
     ``path`` is a folder of Parquet files, or one Parquet file, which is
-    streamed as the only match of its folder.
+    streamed as the only match of its folder. Without ``files_per_batch`` the files
+    there are make a few micro-batches.
     """
     reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("maxFilesPerTrigger", files_per_batch))
+              .option("maxFilesPerTrigger", files_per_batch or share_of_backlog(spark, path)))
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -135,14 +137,14 @@ def run_daily_stream(source: DataFrame, store: str, spec: DailySpec) -> DataFram
 
 
 def stream_daily_gas(spark: SparkSession, transactions_path: str, store: str,
-                     files_per_batch: int = 1) -> DataFrame:
+                     files_per_batch: int | None = None) -> DataFrame:
     """Per-wallet daily gas kept current from streamed transaction files."""
     return run_daily_stream(read_stream(spark, transactions_path, "transactions",
                                         files_per_batch), store, gas_spec())
 
 
 def stream_nft_outflow(spark: SparkSession, erc721_path: str, erc1155_single_path: str,
-                       store: str, files_per_batch: int = 1) -> DataFrame:
+                       store: str, files_per_batch: int | None = None) -> DataFrame:
     """Per-address daily outbound NFT transfers kept current from two streams."""
     cols = ["evt_tx_hash", "evt_index", "from", "evt_block_time"]
     a = read_stream(spark, erc721_path, "erc721_transfers", files_per_batch).select(
@@ -153,7 +155,7 @@ def stream_nft_outflow(spark: SparkSession, erc721_path: str, erc1155_single_pat
 
 
 def stream_token_flows(spark: SparkSession, erc20_path: str, store: str,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Per-wallet daily ERC-20 flows kept current from streamed transfer files.
 
     The result equals the batch table of
@@ -177,7 +179,7 @@ ACTIVITY_STREAMS = (
 
 
 def stream_activity_counts(spark: SparkSession, paths: dict[str, str], store: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Per-address daily activity by kind kept current from six streams.
 
     ``paths`` maps each table name of ``ACTIVITY_STREAMS`` to its files.
@@ -240,7 +242,7 @@ def _value_batch(batch: DataFrame, version: int, store: str, prices: DataFrame,
 
 
 def stream_trade_valuation(spark: SparkSession, trades_path: str, prices: DataFrame,
-                           tokens: DataFrame, store: str, files_per_batch: int = 1) -> DataFrame:
+                           tokens: DataFrame, store: str, files_per_batch: int | None = None) -> DataFrame:
     """Value each distinct base trade once as trades stream in, against the
     minute price and token tables, and return all valued rows so far.
 

@@ -1,5 +1,6 @@
 """Ingest, streaming and merge jobs: laws, quarantine, resume and reruns."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,7 +10,8 @@ from chainlens.plans.requests import daily_fees
 from chainlens.sources.ingest import ingest, read_clean, read_raw
 from chainlens.sources.tables import SCHEMAS, load_tables
 from chainlens.streaming.jobs import (
-    merge_daily_gas, stream_daily_gas, stream_nft_outflow, stream_trade_valuation)
+    ACTIVITY_STREAMS, merge_daily_gas, stream_activity_counts, stream_daily_gas, stream_nft_outflow,
+    stream_trade_valuation)
 
 TABLES = ["transactions", "traces", "erc20_transfers", "erc721_transfers", "erc1155_single",
           "erc1155_batch", "nft_trades", "prices", "erc20_tokens", "nft_collections"]
@@ -30,7 +32,6 @@ def test_ingest_law(spark, data_dir, scratch_dir, name):
 def test_ingest_quarantines_bad_rows(spark, scratch_dir):
     # Invented rows: a good one, a short hash, a date off its time's day and
     # two rows sharing one hash with different gas.
-    import datetime as dt
     t0 = dt.datetime(2024, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc)
     good = dict(hash=b"\x01" * 32, block_number=1, block_time=t0, block_date=t0.date(), nonce=0,
                 **{"from": b"\x02" * 20, "to": None}, gas_limit=1, gas_used=1, gas_price=1,
@@ -145,3 +146,36 @@ def test_stream_token_flows_equal_batch_flows_despite_redelivery(spark, data_dir
             for r in token_flows_by_wallet(load_tables(spark, os.path.join(data_dir, "odd"))
                                            .erc20_transfers).collect()}
     assert got == want
+
+
+def _one_file_per_row(spark, name, rows, folder):
+    """Invented rows of table ``name``, each in a file of its own; columns not given are NULL."""
+    schema = SCHEMAS[name]
+    df = spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+    df.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(folder)
+    assert len(df.sparkSession.read.parquet(folder).inputFiles()) == len(rows)
+    return folder
+
+
+def _batches(store):
+    return len([f for f in os.listdir(f"{store}/events") if f.startswith("version=")])
+
+
+def _noon(day):
+    return dt.datetime(2024, 1, 1 + day, 12, tzinfo=dt.timezone.utc)
+
+
+def test_many_files_make_few_activity_batches(spark, scratch_dir):
+    a, b = b"\x01" * 20, b"\x02" * 20
+    paths = {}
+    for name, _, time, (key, _) in ACTIVITY_STREAMS:
+        # Ten events on ten days, then the first two again.
+        rows = [{key: bytes([i]) * 32, "from": a, "to": b, time: _noon(i), "evt_index": 0,
+                 "trace_address": "0", "success": True} for i in [*range(10), 0, 1]]
+        paths[name] = _one_file_per_row(spark, name, rows, f"{scratch_dir}/{name}")
+    store = f"{scratch_dir}/store"
+    out = stream_activity_counts(spark, paths, store)
+    got = {(bytes(r.wallet), r.day.day, r.kind): r.events for r in out.collect()}
+    assert got == {(w, 1 + i, kind): 2 if kind == "erc1155" else 1
+                   for w in (a, b) for i in range(10) for _, kind, _, _ in ACTIVITY_STREAMS}
+    assert 1 < _batches(store) <= 4
