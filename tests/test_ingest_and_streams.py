@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from chainlens.sources.ingest import ingest, read_clean, read_raw
 from chainlens.sources.tables import SCHEMAS, load_tables
 from chainlens.streaming.jobs import (
     ACTIVITY_STREAMS, merge_daily_gas, stream_activity_counts, stream_daily_gas, stream_nft_outflow,
-    stream_trade_valuation)
+    stream_token_flows, stream_trade_valuation)
 
 TABLES = ["transactions", "traces", "erc20_transfers", "erc721_transfers", "erc1155_single",
           "erc1155_batch", "nft_trades", "prices", "erc20_tokens", "nft_collections"]
@@ -128,7 +129,6 @@ def test_empty_batch_leaves_store_unchanged(spark, scratch_dir):
 
 def test_stream_token_flows_equal_batch_flows_despite_redelivery(spark, data_dir, scratch_dir):
     from chainlens.plans.holdings import token_flows_by_wallet
-    from chainlens.streaming.jobs import stream_token_flows
     src = os.path.join(data_dir, "odd", "erc20_transfers.parquet")
     folders = _split_files(spark, src, os.path.join(scratch_dir, "split"), 3)
     inbox = os.path.join(scratch_dir, "inbox")
@@ -179,3 +179,16 @@ def test_many_files_make_few_activity_batches(spark, scratch_dir):
     assert got == {(w, 1 + i, kind): 2 if kind == "erc1155" else 1
                    for w in (a, b) for i in range(10) for _, kind, _, _ in ACTIVITY_STREAMS}
     assert 1 < _batches(store) <= 4
+
+
+def test_many_files_make_few_token_flow_batches(spark, scratch_dir):
+    a, b = b"\x01" * 20, b"\x02" * 20
+    rows = [{"evt_tx_hash": bytes([i]) * 32, "evt_index": 0, "contract_address": b"\x09" * 20, "from": a, "to": b,
+             "evt_block_time": _noon(i % 5), "value": Decimal(1 + i)} for i in [*range(10), 0, 1]]
+    folder, store = _one_file_per_row(spark, "erc20_transfers", rows, f"{scratch_dir}/in"), f"{scratch_dir}/store"
+    got = {(bytes(r.wallet), r.day.day): (r.transfers_in, r.transfers_out, int(r.net_amount))
+           for r in stream_token_flows(spark, folder, store).collect()}
+    # Day i has the transfers i and i + 5.
+    assert got == {key: value for i in range(5) for key, value in
+                   (((a, 1 + i), (0, 2, -(2 * i + 7))), ((b, 1 + i), (2, 0, 2 * i + 7)))}
+    assert 1 < _batches(store) <= 4
