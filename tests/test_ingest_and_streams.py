@@ -192,3 +192,14 @@ def test_many_files_make_few_token_flow_batches(spark, scratch_dir):
     assert got == {key: value for i in range(5) for key, value in
                    (((a, 1 + i), (0, 2, -(2 * i + 7))), ((b, 1 + i), (2, 0, 2 * i + 7)))}
     assert 1 < _batches(store) <= 4
+
+
+def test_many_files_make_few_outflow_batches(spark, scratch_dir):
+    a, b = b"\x01" * 20, b"\x02" * 20
+    rows = [{"evt_tx_hash": bytes([i]) * 32, "evt_index": 0, "from": a, "to": b, "evt_block_time": _noon(i % 5)}
+            for i in [*range(10), 0, 1]]
+    folders = [_one_file_per_row(spark, name, rows, f"{scratch_dir}/{name}") for name in ("erc721_transfers", "erc1155_single")]
+    store = f"{scratch_dir}/store"
+    got = {(bytes(r.wallet), r.day.day): r.nfts_out for r in stream_nft_outflow(spark, *folders, store).collect()}
+    assert got == {(a, 1 + i): 4 for i in range(5)}
+    assert 1 < _batches(store) <= 4
