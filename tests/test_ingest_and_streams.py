@@ -203,3 +203,16 @@ def test_many_files_make_few_outflow_batches(spark, scratch_dir):
     got = {(bytes(r.wallet), r.day.day): r.nfts_out for r in stream_nft_outflow(spark, *folders, store).collect()}
     assert got == {(a, 1 + i): 4 for i in range(5)}
     assert 1 < _batches(store) <= 4
+
+
+def _gas_rows():
+    """Two transactions on each of five days, the first two delivered twice."""
+    return [{"hash": bytes([i]) * 32, "from": b"\x01" * 20, "block_time": _noon(i % 5), "gas_used": 10, "gas_price": i}
+            for i in [*range(10), 0, 1]]
+
+
+def test_many_files_make_few_gas_batches(spark, scratch_dir):
+    folder, store = _one_file_per_row(spark, "transactions", _gas_rows(), f"{scratch_dir}/in"), f"{scratch_dir}/store"
+    got = {r.day.day: (r.tx_count, int(r.fee_wei)) for r in stream_daily_gas(spark, folder, store).collect()}
+    assert got == {1 + i: (2, 10 * (2 * i + 5)) for i in range(5)}
+    assert 1 < _batches(store) <= 4
