@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from chainlens.plans import jobs
 from chainlens.plans.requests import daily_fees
 from chainlens.sources.ingest import ingest, read_clean, read_raw
 from chainlens.sources.tables import SCHEMAS, load_tables
@@ -216,3 +217,12 @@ def test_many_files_make_few_gas_batches(spark, scratch_dir):
     got = {r.day.day: (r.tx_count, int(r.fee_wei)) for r in stream_daily_gas(spark, folder, store).collect()}
     assert got == {1 + i: (2, 10 * (2 * i + 5)) for i in range(5)}
     assert 1 < _batches(store) <= 4
+
+
+def test_many_files_make_few_merges(spark, scratch_dir, monkeypatch):
+    _one_file_per_row(spark, "transactions", _gas_rows(), f"{scratch_dir}/transactions.parquet")
+    store = f"{scratch_dir}/store"
+    monkeypatch.setattr(jobs, "run_folder", lambda spark, kind: store)
+    got = {r.day.day: (r.tx_count, int(r.fee_wei)) for r in jobs.daily_gas_merge_job(spark, scratch_dir).collect()}
+    assert got == {1 + i: (2, 10 * (2 * i + 5)) for i in range(5)}
+    assert 1 < _batches(store) <= 4
