@@ -226,3 +226,13 @@ def test_many_files_make_few_merges(spark, scratch_dir, monkeypatch):
     got = {r.day.day: (r.tx_count, int(r.fee_wei)) for r in jobs.daily_gas_merge_job(spark, scratch_dir).collect()}
     assert got == {1 + i: (2, 10 * (2 * i + 5)) for i in range(5)}
     assert 1 < _batches(store) <= 4
+
+
+def test_many_files_make_few_valuation_batches(spark, scratch_dir):
+    rows = [{"blockchain": "base", "tx_hash": bytes([i]) * 32, "sub_tx_trade_id": 1, "block_time": _noon(i), "amount_usd": 10.0 * i}
+            for i in [*range(10), 0, 1]]
+    folder, store = _one_file_per_row(spark, "nft_trades", rows, f"{scratch_dir}/in"), f"{scratch_dir}/store"
+    prices = spark.createDataFrame([("base", b"\x07" * 20, "WETH", 18, _noon(i), 10.0) for i in range(10)], SCHEMAS["prices"])
+    valued = stream_trade_valuation(spark, folder, prices, spark.createDataFrame([], SCHEMAS["erc20_tokens"]), store)
+    assert sorted((r.tx_hash[0], r.amount_eth) for r in valued.collect()) == [(i, float(i)) for i in range(10)]
+    assert 1 < spark.read.parquet(f"{store}/valued").select("version").distinct().count() <= 4
