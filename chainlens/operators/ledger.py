@@ -4,6 +4,9 @@ Rows come from :func:`chainlens.operators.trades.trade_sides`, narrowed to the
 wallets and period of interest, with ``__start`` (timestamp of the period's
 start) and any scope key columns. The fee of a transaction counts for a
 trade only when the wallet itself sent that transaction within the period.
+
+Many periods of the same wallets come as a table, the ``scope``. Trades are then valued once
+per wallet and only the finished rows are repeated for every period they belong to.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.operators.scope import broadcast_if_small
 from chainlens.operators.trades import (
     signed_amount, transaction_gas, usd_to_eth, weth_minute_prices, with_currency,
     with_minute_price)
@@ -52,34 +56,51 @@ def asof_minute_prices(minutes: DataFrame, prices: DataFrame) -> DataFrame:
         "__minute", "eth_usd_price")
 
 
+def _own_gas(rows: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Add ``gas_eth``, one row per transaction of the wallet that holds the trade and is not before ``__start``."""
+    gas = transaction_gas(transactions).alias("g")
+    cond = ((F.col("tx_hash") == F.col("g.hash")) & (F.col("wallet") == F.col("g.from"))
+            & (F.col("g.tx_time") >= F.col("__start")))
+    return rows.join(gas, cond, "left")
+
+
+def _own_gas_by_period(rows: DataFrame, transactions: DataFrame, scope: DataFrame) -> DataFrame:
+    """The same for every period of ``scope``, after looking up each wallet's transactions once."""
+    sent = transaction_gas(transactions).groupBy(F.col("hash").alias("__hash"), F.col("from").alias("__from")).agg(
+        F.collect_list(F.struct("tx_time", "gas_eth")).alias("__sent"))
+    rows = rows.join(sent, (F.col("tx_hash") == F.col("__hash")) & (F.col("wallet") == F.col("__from")), "left")
+    rows = rows.join(broadcast_if_small(scope), "wallet").where(F.col("block_time") >= F.col("__start"))
+    return rows.select("*", F.inline_outer(F.filter("__sent", lambda t: t["tx_time"] >= F.col("__start"))))
+
+
 def ledger_rows(sides: DataFrame, prices: DataFrame, tokens: DataFrame,
                 transactions: DataFrame, keys: Sequence[str] = (),
-                split_fee: bool = False, asof_price: bool = False) -> DataFrame:
+                split_fee: bool = False, asof_price: bool = False,
+                scope: DataFrame | None = None) -> DataFrame:
     """Value each side row and attach its own gas.
 
     ``split_fee`` divides a transaction's fee among the wallet's trade rows in
     it instead of charging it in full to each; ``asof_price`` uses the latest
     non-zero quote at or before the trade's minute instead of that minute's.
     Every matching price, token and transaction row yields its own row.
+    With ``scope`` (``wallet``, ``__start`` and the ``keys``) the sides have no ``__start``
+    and are returned for each of its rows that they belong to.
     """
     keys = list(keys)
     rows = sides
     if split_fee:
         rows = rows.withColumn(
-            "__share", F.count(F.lit(1)).over(Window.partitionBy(*keys, "wallet", "tx_hash")))
+            "__times", F.collect_list("block_time").over(Window.partitionBy("wallet", "tx_hash")))
     if asof_price:
         rows = rows.withColumn("__minute", F.date_trunc("minute", F.col("block_time")))
         rows = rows.join(asof_minute_prices(rows, prices), "__minute", "left").drop("__minute")
     else:
         rows = with_minute_price(rows, weth_minute_prices(prices))
     rows = with_currency(rows, tokens)
-    gas = transaction_gas(transactions).alias("g")
-    cond = ((F.col("tx_hash") == F.col("g.hash")) & (F.col("wallet") == F.col("g.from"))
-            & (F.col("g.tx_time") >= F.col("__start")))
-    rows = rows.join(gas, cond, "left")
-    gas_eth = F.coalesce(F.col("g.gas_eth"), F.lit(0.0))
+    rows = _own_gas(rows, transactions) if scope is None else _own_gas_by_period(rows, transactions, scope)
+    gas_eth = F.coalesce(F.col("gas_eth"), F.lit(0.0))
     if split_fee:
-        gas_eth = gas_eth / F.col("__share")
+        gas_eth = gas_eth / F.size(F.filter("__times", lambda t: t >= F.col("__start")))
     amount = signed_amount(usd_to_eth(F.col("amount_usd"), F.col("eth_usd_price")),
                            F.col("direction"))
     return rows.select(
@@ -97,7 +118,8 @@ def with_ledger_totals(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Both skip NULL nets and are NULL when every net in range is NULL; rows
     with equal times share one running total.
     """
-    keys = list(keys)
-    rows = rows.withColumn("daily_eth_pnl",
-                           F.sum("net_eth_flow").over(Window.partitionBy(*keys, "day")))
-    return running_sums(rows, keys, "time", {"cumulative_eth_pnl": "net_eth_flow"})
+    if keys:
+        return running_sums(rows, keys, "time", {"cumulative_eth_pnl": "net_eth_flow"},
+                            date_totals={"daily_eth_pnl": ("net_eth_flow", "day")})
+    rows = rows.withColumn("daily_eth_pnl", F.sum("net_eth_flow").over(Window.partitionBy("day")))
+    return running_sums(rows, [], "time", {"cumulative_eth_pnl": "net_eth_flow"})

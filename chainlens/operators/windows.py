@@ -4,7 +4,8 @@ A plain ``sum(...) over (partition by key order by time)`` puts every row of a
 key into one task. Here the running sum is split by UTC day: a small per-day
 aggregate carries the sum of all earlier days, and a window partitioned by
 (key, day) adds the part within the day. The rows are shuffled once, by
-(key, day), which also serves the join back and the in-day window.
+(key, day), which also serves the join back and the in-day window; the sums per day
+are combined before they are shuffled.
 """
 
 from __future__ import annotations
@@ -19,21 +20,24 @@ _T = "__t"
 
 
 def running_sums(df: DataFrame, keys: Sequence[str], time_col: str,
-                 values: dict[str, str], strict: bool = False) -> DataFrame:
+                 values: dict[str, str], strict: bool = False,
+                 date_totals: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Add, for each ``out: value`` pair, the sum of ``value`` over the rows
     of the same ``keys`` whose time is at or before this row's time
     (strictly before with ``strict``). Rows with equal times share a total.
     NULL values are skipped; the result is NULL when no non-NULL value is in
     range. Keys must not be NULL.
+
+    ``date_totals`` maps further columns to (value, date column): the sum of all rows of the same keys
+    and date. A date that is not the UTC day of its time keeps its own total, and the rows are not shuffled again for it.
     """
     keys = list(keys)
-    base = (df.withColumn(_DAY, F.to_date(time_col))
-            .withColumn(_T, F.unix_micros(F.col(time_col)))
-            .repartition(*keys, _DAY))
+    rows = df.withColumn(_DAY, F.to_date(time_col)).withColumn(_T, F.unix_micros(F.col(time_col)))
+    base = rows.repartition(*keys, _DAY)
     daily_aggs = []
     for out, value in values.items():
         daily_aggs += [F.sum(value).alias(f"__ds_{out}"), F.count(value).alias(f"__dn_{out}")]
-    daily = base.groupBy(*keys, _DAY).agg(*daily_aggs)
+    daily = rows.groupBy(*keys, _DAY).agg(*daily_aggs)
     earlier_days = Window.partitionBy(*keys).orderBy(_DAY).rowsBetween(
         Window.unboundedPreceding, -1)
     prior = daily.select(
@@ -41,6 +45,13 @@ def running_sums(df: DataFrame, keys: Sequence[str], time_col: str,
         *[F.sum(f"__ds_{out}").over(earlier_days).alias(f"__ps_{out}") for out in values],
         *[F.sum(f"__dn_{out}").over(earlier_days).alias(f"__pn_{out}") for out in values])
     joined = base.join(prior, on=[*keys, _DAY], how="inner")
+    for out, (value, date) in (date_totals or {}).items():
+        dates = rows.groupBy(*keys, _DAY, date).agg(F.sum(value).alias("__sum"))
+        dates = dates.select(*keys, _DAY, F.struct(F.col(date).alias("date"), F.sum("__sum").over(
+            Window.partitionBy(*keys, date)).alias("total")).alias("__date"))
+        joined = joined.join(dates.groupBy(*keys, _DAY).agg(F.collect_list("__date").alias("__dates")), [*keys, _DAY])
+        own = F.filter("__dates", lambda d: d["date"].eqNullSafe(F.col(date)))
+        joined = joined.withColumn(out, own[0]["total"]).drop("__dates")
     upper = -1 if strict else Window.currentRow
     in_day = Window.partitionBy(*keys, _DAY).orderBy(_T).rangeBetween(
         Window.unboundedPreceding, upper)

@@ -173,16 +173,17 @@ def period_gas_totals(tables, requests: DataFrame, today: dt.date | None = None)
 
 # --- trades ----------------------------------------------------------------
 
-def _request_sides(tables, scope: DataFrame, start_col: str, first: dt.date | None,
-                   wallets: DataFrame | None = None) -> DataFrame:
+def _wallet_sides(tables, wallets: DataFrame, first: dt.date | None) -> DataFrame:
+    """Side rows of the requested wallets' base trades from ``first`` on."""
+    return _requested(trade_sides(on_chain(_recent(tables, tables.nft_trades, "block_time", first))), "wallet", wallets)
+
+
+def _request_sides(tables, scope: DataFrame, start_col: str, first: dt.date | None) -> DataFrame:
     """Side rows of base trades for every request, from its start on.
 
-    ``first`` is the earliest of these starts; ``wallets`` is the requested-wallet set
-    when the caller already built it.
+    ``first`` is the earliest of these starts.
     """
-    sides = trade_sides(on_chain(_recent(tables, tables.nft_trades, "block_time", first)))
-    sides = _requested(sides, "wallet", wallets if wallets is not None else _wallet_set(scope))
-    joined = sides.join(scope, "wallet")
+    joined = _wallet_sides(tables, _wallet_set(scope), first).join(scope, "wallet")
     start = F.to_timestamp(F.col(start_col))
     return joined.where(F.col("block_time") >= start).withColumn("__start", start)
 
@@ -191,18 +192,20 @@ def trade_ledger_by_request(tables, requests: DataFrame, today: dt.date | None =
                             split_fee: bool = False, asof_price: bool = False) -> DataFrame:
     """The per-trade ledger for every valid request; totals are per request.
 
+    Trades are valued once per wallet and repeated for its requests only then.
     Running totals are split by day (see ``operators.windows``), so a very
     active wallet neither lands in one task nor touches other requests' rows.
     """
     scope = valid_requests(requests, today).select("request_id", "wallet", "calendar_start")
     wallets = _wallet_set(scope)
     first = _first_start(scope, "calendar_start")
-    sides = _request_sides(tables, scope, "calendar_start", first, wallets)
+    sides = _wallet_sides(tables, wallets, first)
     txs = _requested(_recent(tables, tables.transactions, "block_time", first), "from", wallets)
     txs = txs.join(sides.select("tx_hash").distinct(), F.col("hash") == F.col("tx_hash"),
                    "left_semi")
+    periods = scope.select("request_id", "wallet", F.to_timestamp("calendar_start").alias("__start"))
     rows = ledger_rows(sides, tables.prices, tables.erc20_tokens, txs, ["request_id"],
-                       split_fee=split_fee, asof_price=asof_price)
+                       split_fee=split_fee, asof_price=asof_price, scope=periods)
     return with_ledger_totals(rows, ["request_id"]).select("request_id", *LEDGER_COLUMNS)
 
 

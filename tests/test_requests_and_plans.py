@@ -2,13 +2,14 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from chainlens.functions.periods import calendar_start, fixed_start
 from chainlens.plans import jobs, reports, requests
-from chainlens.sources.tables import SCHEMAS, load_tables
+from chainlens.sources.tables import SCHEMAS, load_tables, tables_from_frames
 from tests import golden as g
 
 TODAY = dt.date(2024, 12, 31)
@@ -102,3 +103,31 @@ def test_plans_avoid_nested_loops_and_python(spark, data_dir, name):
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
                 "ArrowEvalPython", "FlatMapGroupsInPandas"):
         assert bad not in text, (name, bad)
+
+
+def test_request_ledger_shuffles_its_rows_once(spark):
+    wallet, other, noon = b"\x01" * 20, b"\x02" * 20, dt.datetime(2024, 1, 5, 12, tzinfo=dt.timezone.utc)
+
+    def table(name, *rows):
+        schema = SCHEMAS[name]
+        return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+
+    # The second sale's date is not the day of its time: it has a day total of its own.
+    sales = [dict(blockchain="base", tx_hash=bytes([i]) * 32, sub_tx_trade_id=1, seller=wallet, buyer=other, token_id=str(i),
+                  block_time=noon + dt.timedelta(hours=i), block_date=dt.date(2024, 1, day), amount_usd=usd)
+             for i, day, usd in ((1, 5, 20.0), (2, 6, 40.0), (3, 5, 60.0))]
+    prices = [dict(blockchain="base", symbol="WETH", contract_address=b"\x03" * 20, minute=s["block_time"], price=10.0) for s in sales]
+    # The first sale's transaction stands twice, once long before: a request that starts between them sees one.
+    gas = [{"hash": sales[0]["tx_hash"], "from": wallet, "block_time": t, "gas_used": 10**9, "gas_price": 10**9}
+           for t in (noon, noon - dt.timedelta(days=60))]
+    asked = table("report_requests", *[dict(request_id=i, wallet_text=wallet.hex(), period=period, as_of=dt.date(2024, 1, 10))
+                                          for i, period in ((1, "Past Month"), (2, "All Time"))])
+    tables = tables_from_frames(spark, {"nft_trades": table("nft_trades", *sales), "prices": table("prices", *prices),
+                                        "transactions": table("transactions", *gas)})
+    out = requests.trade_ledger_by_request(tables, asked)
+    plan = spark._jvm.PythonSQLUtils.explainString(out._jdf.queryExecution(), "formatted")
+    wide = [part for part in plan.split("\n\n") if re.match(r"\(\d+\) Exchange\n", part) and "request_id" in part and "token_id" in part]
+    assert len(wide) == 1
+    got = sorted((r.request_id, r.token_id, r.gas_eth_spent, r.daily_eth_pnl, r.cumulative_eth_pnl) for r in out.collect())
+    assert got == [(1, "1", 1.0, 7.0, 1.0), (1, "2", 0.0, 4.0, 5.0), (1, "3", 0.0, 7.0, 11.0),
+                   (2, "1", 1.0, 8.0, 2.0), (2, "1", 1.0, 8.0, 2.0), (2, "2", 0.0, 4.0, 6.0), (2, "3", 0.0, 8.0, 12.0)]
