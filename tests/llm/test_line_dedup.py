@@ -5,7 +5,9 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from chainlens.llm import links
 from chainlens.llm.line_dedup import _lines, drop_lines, repeated_lines, within_edits
+from chainlens.llm.staging import stage
 from chainlens.llm.textarrays import Hasher, chunks
 
 SCHEMA = "id long, text string, line_id string"
@@ -93,3 +95,27 @@ def test_common_line_in_many_documents(spark):
     got = {tuple(r) for r in repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert {(i, 0) for i in range(1, 500)} <= got and (0, 0) not in got
     assert np.mean([n == 0 for _, n in got]) > 0.5
+
+
+def test_large_group_of_lines_too_different_to_match(spark, monkeypatch):
+    """Made-up edits of one line: few pairs are within two edits, and few may be compared."""
+    rng = random.Random(10)
+    base = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(400))
+
+    lines = []
+    for at in rng.sample(range(20, 380), 300):
+        lines.append(base[:at] + "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(4)) + base[at:])
+    lines += [edited(rng, lines[i], 2) for i in range(0, 300, 10)]  # these match what they were made from
+    rows = [(i, line, "") for i, line in enumerate(lines)]
+    compared = []
+
+    def counted(df, name):
+        out = stage(df, name)
+        if name == "pairs":
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(links, "stage", counted)
+    got = {tuple(r) for r in repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {(i, 0) for i in range(300, 330)}
+    assert sum(compared) < len(rows) ** 2 / 4
