@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from chainlens.operators import graph
 from chainlens.operators.graph import connected_components
 from chainlens.plans import network, wallets
 from chainlens.sources.tables import load_tables
@@ -41,12 +42,16 @@ def test_linked_trader_groups(spark, data_dir, folder):
     assert got == want
 
 
-def test_components_of_many_random_graphs(spark):
+@pytest.mark.parametrize("task_edges, rounds", [(graph.TASK_EDGES, 0), (50, graph.MAX_ROUNDS)])
+def test_components_of_many_random_graphs(spark, monkeypatch, task_edges, rounds):
+    """Few edges need no round over the whole graph; more than a task joins at a time give the same components."""
+    monkeypatch.setattr(graph, "TASK_EDGES", task_edges)
+    monkeypatch.setattr(graph, "MAX_ROUNDS", rounds)
     rng = random.Random(11)
     edges, nodes = [], []
-    for graph in range(400):
+    for number in range(400):
         size = rng.randint(2, 12)
-        ids = [graph * 100 + i for i in rng.sample(range(100), size)]
+        ids = [number * 100 + i for i in rng.sample(range(100), size)]
         nodes += ids
         edges += [(rng.choice(ids), rng.choice(ids)) for _ in range(rng.randint(1, size + 2))]
     got = connected_components(spark.createDataFrame([(n,) for n in nodes], "node long"),
