@@ -33,6 +33,37 @@ AMOUNT = "decimal(28,18)"
 TOTAL = "decimal(38,17)"
 
 
+def _pair_stats(sides: DataFrame, keys: list[str], amount_col: str, own: str) -> DataFrame:
+    """Per row of direction ``own``, the totals over its pairs; see :func:`sell_pair_stats`.
+
+    A SELL has its pairs before it and a BUY after it, so BUYs are summed up with the clock running backwards.
+    """
+    is_other = F.col("direction") != own
+    amount = F.col(amount_col)
+    clock = F.col("block_time") if own == "SELL" else F.timestamp_micros(-F.unix_micros("block_time"))
+    ev = sides.select(
+        *keys, *TOKEN, "block_time", clock.alias("__clock"), "direction", amount.alias("__amt"),
+        F.when(is_other, F.lit(1)).alias("__other"),
+        F.when(is_other & amount.isNotNull(), F.lit(1)).alias("__other_nn"),
+        F.when(is_other & (F.abs(amount) < EXACT_BELOW), amount).cast(AMOUNT).alias("__other_amt"),
+        F.when(is_other & (F.abs(amount) >= EXACT_BELOW), amount).cast("double").alias("__other_large"))
+    ev = running_sums(ev, [*keys, *TOKEN], "__clock",
+                      {"__pairs": "__other", "__nn": "__other_nn",
+                       "__sum_amt": "__other_amt", "__sum_large": "__other_large"}, strict=True)
+    nn = F.coalesce(F.col("__nn"), F.lit(0))
+    small = F.abs(F.col("__amt")) < EXACT_BELOW
+    mine = F.when(small, F.col("__amt")).otherwise(0.0).cast(AMOUNT) * nn.cast("decimal(9,0)")
+    others = F.coalesce("__sum_amt", F.lit(0))
+    mine_large = F.when(small, 0.0).otherwise(F.col("__amt") * nn)
+    others_large = F.coalesce(F.col("__sum_large"), F.lit(0.0))
+    exact, large = (mine - others, mine_large - others_large) if own == "SELL" else (others - mine, others_large - mine_large)
+    priced = F.when(F.col("__amt").isNotNull(), nn).otherwise(F.lit(0))
+    return ev.where(F.col("direction") == own).select(
+        *keys, *TOKEN, "block_time", F.coalesce(F.col("__pairs"), F.lit(0)).cast("long").alias("pairs"),
+        F.when(priced > 0, exact.cast(TOTAL)).alias("exact_profit"), F.when(priced > 0, large).alias("large_profit"),
+        priced.cast("long").alias("priced_pairs"))
+
+
 def sell_pair_stats(sides: DataFrame, keys: Sequence[str] = ("wallet",),
                     amount_col: str = "amount_original") -> DataFrame:
     """Per SELL row, the totals over its pairs with earlier BUYs of the token.
@@ -43,29 +74,25 @@ def sell_pair_stats(sides: DataFrame, keys: Sequence[str] = ("wallet",),
     have both amounts) and the sum of sell - buy over those, NULL if there are none,
     in two parts: ``exact_profit`` and ``large_profit`` of the large amounts.
     """
-    keys = list(keys)
-    is_buy = F.col("direction") == "BUY"
-    amount = F.col(amount_col)
-    ev = sides.select(
-        *keys, *TOKEN, "block_time", "direction", amount.alias("__amt"),
-        F.when(is_buy, F.lit(1)).alias("__buy"),
-        F.when(is_buy & amount.isNotNull(), F.lit(1)).alias("__buy_nn"),
-        F.when(is_buy & (F.abs(amount) < EXACT_BELOW), amount).cast(AMOUNT).alias("__buy_amt"),
-        F.when(is_buy & (F.abs(amount) >= EXACT_BELOW), amount).cast("double").alias("__buy_large"))
-    ev = running_sums(ev, [*keys, *TOKEN], "block_time",
-                      {"__before": "__buy", "__nn_before": "__buy_nn",
-                       "__amt_before": "__buy_amt", "__large_before": "__buy_large"}, strict=True)
-    nn = F.coalesce(F.col("__nn_before"), F.lit(0))
-    small = F.abs(F.col("__amt")) < EXACT_BELOW
-    sold = F.when(small, F.col("__amt")).otherwise(0.0).cast(AMOUNT) * nn.cast("decimal(9,0)")
-    exact = (sold - F.coalesce("__amt_before", F.lit(0))).cast(TOTAL)
-    large = F.when(small, 0.0).otherwise(F.col("__amt") * nn) - F.coalesce("__large_before", F.lit(0.0))
-    priced = F.when(F.col("__amt").isNotNull(), nn).otherwise(F.lit(0))
-    return ev.where(F.col("direction") == "SELL").select(
-        *keys, *TOKEN, F.col("block_time").alias("sell_time"),
-        F.coalesce(F.col("__before"), F.lit(0)).cast("long").alias("pairs"),
-        F.when(priced > 0, exact).alias("exact_profit"), F.when(priced > 0, large).alias("large_profit"),
-        priced.cast("long").alias("priced_pairs"))
+    return _pair_stats(sides, list(keys), amount_col, "SELL").withColumnRenamed("block_time", "sell_time")
+
+
+def buy_pair_stats(sides: DataFrame, keys: Sequence[str] = ("wallet",),
+                   amount_col: str = "amount_original") -> DataFrame:
+    """The same pairs per BUY: one row for each BUY with later SELLs of the token.
+
+    ``buy_time`` is its own time and ``sell_time`` that of the last of these SELLs.
+    """
+    group = [*keys, *TOKEN]
+    buys = _pair_stats(sides, list(keys), amount_col, "BUY").withColumnRenamed("block_time", "buy_time")
+    last = sides.where(F.col("direction") == "SELL").groupBy(*group).agg(F.max("block_time").alias("sell_time"))
+    return buys.where(F.col("pairs") > 0).join(last, group)
+
+
+def daily_pair_stats(buys: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Sum :func:`buy_pair_stats` rows per ``group`` and ``day`` of the BUY, ready for :func:`pair_totals`."""
+    return buys.groupBy(*group, F.to_date("buy_time").alias("day")).agg(
+        *[F.sum(c).alias(c) for c in ("pairs", "exact_profit", "large_profit")], F.max("sell_time").alias("sell_time"))
 
 
 def total_profit() -> Column:
@@ -74,7 +101,7 @@ def total_profit() -> Column:
 
 
 def pair_totals(stats: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Sum :func:`sell_pair_stats` rows per ``group``; groups without pairs vanish.
+    """Sum :func:`sell_pair_stats` or :func:`daily_pair_stats` rows per ``group``; groups without pairs vanish.
 
     ``total_profit_eth`` is NULL when no pair has both amounts;
     ``last_sale_time`` is the latest SELL that closed a pair.

@@ -26,7 +26,7 @@ from chainlens.functions.periods import (
     PERIOD_LABELS, calendar_start_col, fixed_start_col, today_utc)
 from chainlens.operators.activity import KINDS, activity_sources, kind_counts, tagged_union
 from chainlens.operators.ledger import LEDGER_COLUMNS, ledger_rows, with_ledger_totals
-from chainlens.operators.pairs import pair_totals, sell_pair_stats
+from chainlens.operators.pairs import buy_pair_stats, daily_pair_stats, pair_totals
 from chainlens.operators.scope import broadcast_if_small, on_chain, parties, since
 from chainlens.operators.trades import trade_sides
 from chainlens.plans.reports import (
@@ -178,22 +178,12 @@ def _wallet_sides(tables, wallets: DataFrame, first: dt.date | None) -> DataFram
     return _requested(trade_sides(on_chain(_recent(tables, tables.nft_trades, "block_time", first))), "wallet", wallets)
 
 
-def _request_sides(tables, scope: DataFrame, start_col: str, first: dt.date | None) -> DataFrame:
-    """Side rows of base trades for every request, from its start on.
-
-    ``first`` is the earliest of these starts.
-    """
-    joined = _wallet_sides(tables, _wallet_set(scope), first).join(scope, "wallet")
-    start = F.to_timestamp(F.col(start_col))
-    return joined.where(F.col("block_time") >= start).withColumn("__start", start)
-
-
 def trade_ledger_by_request(tables, requests: DataFrame, today: dt.date | None = None,
                             split_fee: bool = False, asof_price: bool = False) -> DataFrame:
     """The per-trade ledger for every valid request; totals are per request.
 
-    Trades are valued once per wallet and repeated for its requests only then.
-    Running totals are split by day (see ``operators.windows``), so a very
+    Trades are valued and shuffled once per wallet and repeated for its requests
+    only in the finished table. Running totals are split by day, so a very
     active wallet neither lands in one task nor touches other requests' rows.
     """
     scope = valid_requests(requests, today).select("request_id", "wallet", "calendar_start")
@@ -203,10 +193,10 @@ def trade_ledger_by_request(tables, requests: DataFrame, today: dt.date | None =
     txs = _requested(_recent(tables, tables.transactions, "block_time", first), "from", wallets)
     txs = txs.join(sides.select("tx_hash").distinct(), F.col("hash") == F.col("tx_hash"),
                    "left_semi")
-    periods = scope.select("request_id", "wallet", F.to_timestamp("calendar_start").alias("__start"))
-    rows = ledger_rows(sides, tables.prices, tables.erc20_tokens, txs, ["request_id"],
-                       split_fee=split_fee, asof_price=asof_price, scope=periods)
-    return with_ledger_totals(rows, ["request_id"]).select("request_id", *LEDGER_COLUMNS)
+    rows = ledger_rows(sides, tables.prices, tables.erc20_tokens, txs,
+                       split_fee=split_fee, asof_price=asof_price, any_start=True)
+    periods = scope.withColumnRenamed("calendar_start", "__start")
+    return with_ledger_totals(rows, periods).select("request_id", *LEDGER_COLUMNS)
 
 
 def top_collections_by_request(tables, requests: DataFrame,
@@ -215,16 +205,21 @@ def top_collections_by_request(tables, requests: DataFrame,
 
     ``rank`` is the position 1, 2, ... by total profit descending, then
     contract ascending; ranks above the request's top_n are dropped.
+
+    A pair lies in a period if its BUY does. So pairs are totalled once per wallet, collection and
+    day of the BUY, and a period adds up its days. Requests for the same period share one ranking.
     """
     scope = (valid_requests(requests, today).where("top_n_ok")
              .select("request_id", "wallet", "fixed_start", "top_n"))
-    sides = _request_sides(tables, scope.drop("top_n"), "fixed_start", _first_start(scope, "fixed_start"))
-    totals = pair_totals(sell_pair_stats(sides, ["request_id"]),
-                         ["request_id", "nft_contract_address"])
-    positive = named(totals, tables.nft_collections).where(F.col("total_profit_eth") > 0)
-    order = Window.partitionBy("request_id").orderBy(F.col("total_profit_eth").desc(),
-                                                     "nft_contract_address")
+    sides = _wallet_sides(tables, _wallet_set(scope), _first_start(scope, "fixed_start"))
+    collection = ["wallet", "nft_contract_address"]
+    daily = daily_pair_stats(buy_pair_stats(sides).repartition(*collection), collection)
+    periods = broadcast_if_small(scope.select("wallet", "fixed_start").distinct())
+    per = daily.join(periods, "wallet").where(F.col("day") >= F.col("fixed_start"))
+    totals = pair_totals(per, [*collection, "fixed_start"])
+    positive = named(totals.where(F.col("total_profit_eth") > 0), tables.nft_collections)
+    order = Window.partitionBy("wallet", "fixed_start").orderBy(F.col("total_profit_eth").desc(),
+                                                                "nft_contract_address")
     ranked = positive.withColumn("rank", F.row_number().over(order))
-    limits = scope.select("request_id", "top_n")
-    kept = ranked.join(limits, "request_id").where(F.col("rank") <= F.col("top_n"))
+    kept = ranked.join(broadcast_if_small(scope), ["wallet", "fixed_start"]).where(F.col("rank") <= F.col("top_n"))
     return with_links(kept).select("request_id", "rank", *TOP_COLUMNS)

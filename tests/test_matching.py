@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from chainlens.operators.pairs import fifo_matches, pair_totals, sell_pair_stats
+from chainlens.operators.pairs import buy_pair_stats, daily_pair_stats, fifo_matches, pair_totals, sell_pair_stats
 from chainlens.operators.trades import trade_sides
 from chainlens.plans import reports, wallets
 from chainlens.sources.tables import load_tables
@@ -77,6 +77,9 @@ def test_pair_totals_match_explicit_pairs(spark, data_dir):
         assert (na, ma) == (nb, mb)
         assert (pa is None and pb is None) or abs(pa - pb) <= 1e-9 * max(1.0, abs(pb))
 
+    by_buy = pair_totals(daily_pair_stats(buy_pair_stats(sides), ["wallet", "nft_contract_address"]), ["wallet", "nft_contract_address"])
+    assert {(r[0], r[1]): (r[2], r[3], r[4]) for r in by_buy.collect()} == a
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_holding_periods_match_python_queue(spark, data_dir, folder):

@@ -105,12 +105,21 @@ def test_plans_avoid_nested_loops_and_python(spark, data_dir, name):
         assert bad not in text, (name, bad)
 
 
+def made_up(spark, name, *rows):
+    schema = SCHEMAS[name]
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+
+
+def shuffles_with(spark, df, *columns):
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [part for part in plan.split("\n\n") if re.match(r"\(\d+\) Exchange\n", part) and all(c in part for c in columns)]
+
+
 def test_request_ledger_shuffles_its_rows_once(spark):
     wallet, other, noon = b"\x01" * 20, b"\x02" * 20, dt.datetime(2024, 1, 5, 12, tzinfo=dt.timezone.utc)
 
     def table(name, *rows):
-        schema = SCHEMAS[name]
-        return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+        return made_up(spark, name, *rows)
 
     # The second sale's date is not the day of its time: it has a day total of its own.
     sales = [dict(blockchain="base", tx_hash=bytes([i]) * 32, sub_tx_trade_id=1, seller=wallet, buyer=other, token_id=str(i),
@@ -125,9 +134,28 @@ def test_request_ledger_shuffles_its_rows_once(spark):
     tables = tables_from_frames(spark, {"nft_trades": table("nft_trades", *sales), "prices": table("prices", *prices),
                                         "transactions": table("transactions", *gas)})
     out = requests.trade_ledger_by_request(tables, asked)
-    plan = spark._jvm.PythonSQLUtils.explainString(out._jdf.queryExecution(), "formatted")
-    wide = [part for part in plan.split("\n\n") if re.match(r"\(\d+\) Exchange\n", part) and "request_id" in part and "token_id" in part]
-    assert len(wide) == 1
+    # Rows are shuffled once per wallet, never once more for every request.
+    assert len(shuffles_with(spark, out, "request_id", "token_id")) == 0
     got = sorted((r.request_id, r.token_id, r.gas_eth_spent, r.daily_eth_pnl, r.cumulative_eth_pnl) for r in out.collect())
     assert got == [(1, "1", 1.0, 7.0, 1.0), (1, "2", 0.0, 4.0, 5.0), (1, "3", 0.0, 7.0, 11.0),
                    (2, "1", 1.0, 8.0, 2.0), (2, "1", 1.0, 8.0, 2.0), (2, "2", 0.0, 4.0, 6.0), (2, "3", 0.0, 8.0, 12.0)]
+
+
+def test_requests_for_a_wallet_share_its_pairs(spark):
+    wallet, other = b"\x01" * 20, b"\x02" * 20
+
+    def trade(i, day, bought, contract, amount):
+        time = dt.datetime(2024, 1, day, 12, tzinfo=dt.timezone.utc)
+        return dict(blockchain="base", tx_hash=bytes([i]) * 32, sub_tx_trade_id=1, seller=other if bought else wallet, buyer=wallet if bought else other,
+                    nft_contract_address=contract * 20, token_id="1", block_time=time, block_date=time.date(), amount_original=amount)
+
+    trades = [trade(1, 1, True, b"\x0a", 1.0), trade(2, 6, True, b"\x0a", 2.0), trade(3, 7, False, b"\x0a", 4.0), trade(4, 8, False, b"\x0a", None),
+              trade(5, 6, True, b"\x0b", 0.1), trade(6, 9, False, b"\x0b", 3e10), trade(7, 9, True, b"\x0b", 5.0)]
+    asked = [dict(request_id=i, wallet_text=wallet.hex(), period=period, as_of=dt.date(2024, 1, 12), top_n=n)
+             for i, period, n in ((1, "Past Week", 5), (2, "All Time", 5), (3, "All Time", 1), (4, "All Time", None))]
+    tables = tables_from_frames(spark, {"nft_trades": made_up(spark, "nft_trades", *trades)})
+    out = requests.top_collections_by_request(tables, made_up(spark, "report_requests", *asked))
+    assert not shuffles_with(spark, out, "request_id")
+    got = sorted((r.request_id, r["rank"], r.total_profit_eth, r.items_sold, r.last_sale_time.day) for r in out.collect())
+    large = 3e10 - 0.1
+    assert got == [(1, 1, large, 1, 9), (1, 2, 2.0, 2, 8), (2, 1, large, 1, 9), (2, 2, 5.0, 4, 8), (3, 1, large, 1, 9)]
