@@ -5,7 +5,7 @@ files handed to a merge run) and may repeat earlier events or belong to old
 days. For every batch, with a version number that grows from batch to batch,
 the store
 
-1. appends the batch's events under ``events/version=<v>``, in files of neighbouring days;
+1. appends the batch's events under ``events/version=<v>``, each file sorted by day;
 2. recomputes the aggregates of every group the batch touched (groups include
    the day) from all stored events of those days, each distinct event once,
    and appends them to ``daily`` tagged with the version.
@@ -59,34 +59,46 @@ def files_per_batch(spark: SparkSession, path: str) -> int:
     return max(1, -(-len(files) // BACKLOG_BATCHES))
 
 
+def _filesystem(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    files, hpath = _filesystem(spark, path)
+    return files.exists(hpath)
+
+
+def _stored_batches(spark: SparkSession, store: str) -> int:
+    files, hpath = _filesystem(spark, f"{store}/events")
+    return len(files.listStatus(hpath))
 
 
 def apply_batch(batch: DataFrame, version: int, store: str, spec: DailySpec) -> None:
     """Fold one batch of raw rows into the store at ``store``.
 
     The batch's events are computed once: later steps read back the files
-    just written rather than recomputing the batch. The days a batch touches
-    are collected to the driver to skip stored files of other days; a
-    batch spans at most the chain's history in days. Events without a wallet or
-    another part of their group belong to no group and are left out.
+    just written rather than recomputing the batch. Only a store with other batches
+    is searched for earlier events. The days a batch touches are then collected to the
+    driver to skip stored events of other days; a batch spans at most the chain's
+    history in days. Events without a wallet or another part of their group
+    belong to no group and are left out.
     """
     spark = batch.sparkSession
     group, key = list(spec.group), list(spec.event_key)
     written = f"{store}/events/version={version}"
-    (spec.events(batch).dropna(subset=group).repartitionByRange("day", F.xxhash64(*key))
+    (spec.events(batch).dropna(subset=group).hint("rebalance", "day")
      .sortWithinPartitions("day").write.mode("append").parquet(written))
-    events = spark.read.parquet(written)
-    days = [r["day"] for r in events.select("day").distinct().collect()]
-    if not days:
+    stored = events = spark.read.parquet(written)
+    if events.isEmpty():
         return
-    earlier = (spark.read.parquet(f"{store}/events")
-               .where((F.col("version") != version) & F.col("day").isin(days))
-               .join(events.select(*group).distinct(), group, "left_semi"))
-    stored = events.unionByName(earlier.select(events.columns)).dropDuplicates(key)
+    if _stored_batches(spark, store) > 1:
+        days = [r["day"] for r in events.select("day").distinct().collect()]
+        earlier = (spark.read.parquet(f"{store}/events")
+                   .where((F.col("version") != version) & F.col("day").isin(days))
+                   .join(events.select(*group).distinct(), group, "left_semi"))
+        stored = events.unionByName(earlier.select(events.columns))
+    stored = stored.dropDuplicates(key)
     daily = stored.groupBy(*group).agg(*spec.aggregates())
     daily.withColumn("version", F.lit(version).cast("long")).write.mode("append").parquet(
         f"{store}/daily")

@@ -5,6 +5,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chainlens.plans import jobs
@@ -182,6 +183,23 @@ def test_many_files_make_few_activity_batches(spark, scratch_dir):
     assert 1 < _batches(store) <= 4
 
 
+def test_a_batch_is_read_once_and_only_searched_for_in_other_batches(spark, scratch_dir, monkeypatch):
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return parquet(writer, path)
+
+    folder, store = _one_file_per_row(spark, "transactions", _gas_rows(), f"{scratch_dir}/in"), f"{scratch_dir}/store"
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    for _ in range(2):
+        got = {r.day.day: (r.tx_count, int(r.fee_wei)) for r in merge_daily_gas(spark, [folder], store).collect()}
+        assert got == {1 + i: (2, 10 * (2 * i + 5)) for i in range(5)}
+    events, daily, _, daily_again = plans
+    assert "rangepartitioning" not in events  # a range needs one more reading to find its bounds
+    assert [p.count("FileScan parquet") for p in (events, daily, daily_again)] == [1, 1, 3]
+
+
 def test_many_files_make_few_token_flow_batches(spark, scratch_dir):
     a, b = b"\x01" * 20, b"\x02" * 20
     rows = [{"evt_tx_hash": bytes([i]) * 32, "evt_index": 0, "contract_address": b"\x09" * 20, "from": a, "to": b,
